@@ -3,6 +3,7 @@ over the same Parquet tables (used by the test suite)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -50,6 +51,8 @@ def _key(row: tuple) -> tuple:
             out.append((1, round(v, 6)))
         elif isinstance(v, (int, bool)):
             out.append((1, float(v)))
+        elif isinstance(v, dt.date):
+            out.append((2, str(pd.Timestamp(v))))
         else:
             out.append((2, str(v)))
     return tuple(out)
@@ -60,7 +63,7 @@ def _same(a, b, rel: float, abs_: float) -> bool:
         return a is None and b is None
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "date") and hasattr(b, "date") and type(a) is not type(b):
+    if isinstance(a, (dt.date, pd.Timestamp)) and isinstance(b, (dt.date, pd.Timestamp)):
         return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
