@@ -173,3 +173,4 @@ SELECT a.fips, a.democrat AS democrat_2008, a.independent AS independent_2008, a
 FROM p a JOIN p b ON a.fips = b.fips AND b.year = 2012 JOIN p c ON a.fips = c.fips AND c.year = 2016
 WHERE a.year = 2008
 """
+VOTE_SHARES_BY_YEAR_SQL = VOTE_SHARES_SQL
