@@ -58,9 +58,15 @@ def solve_ols(stats: Row, terms: list[str], intercept: str | None = "intercept")
             v = stats[f"xx_{a}__{terms[j]}"] or 0.0
             xtx[i, j] = xtx[j, i] = v
         xty[i] = stats[f"xy_{a}"] or 0.0
-    if np.linalg.matrix_rank(xtx) < p:
+    # Rank and inverse on the unit-diagonal scaling, so columns of very
+    # different magnitude (populations next to 0/1 indicators) stay well posed.
+    scale = np.sqrt(np.diag(xtx))
+    if np.any(scale <= 0):
         return None
-    inv = np.linalg.inv(xtx)
+    scaled = xtx / np.outer(scale, scale)
+    if np.linalg.matrix_rank(scaled) < p:
+        return None
+    inv = np.linalg.inv(scaled) / np.outer(scale, scale)
     beta = inv @ xty
     sy, syy = float(stats["_sy"]), float(stats["_syy"])
     rss = max(syy - 2.0 * beta @ xty + beta @ xtx @ beta, 0.0)
@@ -80,9 +86,9 @@ def solve_ols(stats: Row, terms: list[str], intercept: str | None = "intercept")
     r2 = 1.0 - rss / tss if tss > 0 else float("nan")
     adj = 1.0 - (1.0 - r2) * (n - 1) / df_resid if has_const else 1.0 - (1.0 - r2) * n / df_resid
     f_stat = ((tss - rss) / df_model) / sigma2 if df_model > 0 and sigma2 > 0 else float("nan")
-    fit = {"n": n, "df_model": df_model, "df_resid": df_resid, "r2": r2, "adj_r2": adj,
-           "residual_se": math.sqrt(sigma2), "f_stat": f_stat,
-           "f_p_value": f_upper_p(f_stat, df_model, df_resid) if df_model > 0 else float("nan")}
+    fit = {"n": n, "df_model": df_model, "df_resid": df_resid, "r2": float(r2), "adj_r2": float(adj),
+           "residual_se": math.sqrt(sigma2), "f_stat": float(f_stat),
+           "f_p_value": float(f_upper_p(f_stat, df_model, df_resid)) if df_model > 0 else float("nan")}
     return {"coefficients": coefs, "fit": fit}
 
 
