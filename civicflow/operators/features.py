@@ -8,6 +8,8 @@ computed per row on the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +92,9 @@ def encode_codes(df: DataFrame, vocab: DataFrame, columns: list[str]) -> DataFra
 
 
 def indicator_name(column: str, level: str) -> str:
-    return f"{column}_{level}"
+    """``<column>_<level>`` with characters other than letters, digits and '_'
+    replaced by '_', so the name needs no quoting downstream."""
+    return re.sub(r"[^0-9A-Za-z_]", "_", f"{column}_{level}")
 
 
 def one_hot(df: DataFrame, levels: dict[str, list[str]], drop_source: bool = False) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.operators import metrics as M
-from civicflow.operators.features import (bin_by_edges, column_medians, fill_from, holdout_role, levels_of,
-                                          one_hot, quantile_edges)
+from civicflow.operators.features import (bin_by_edges, column_medians, fill_from, holdout_role, indicator_name,
+                                          levels_of, one_hot, quantile_edges)
 from civicflow.operators.profile import correlation_matrix, histograms, summary_stats
 from civicflow.operators.regression import logistic_l2
 from civicflow.sources.tables import read_table
@@ -119,7 +119,7 @@ def credit_model(credit: DataFrame, seed: int = 0) -> DataFrame:
     levels = levels_of(binned.filter(F.col("role") == "train"), ["zipcode"])
     encoded = one_hot(binned, levels)
     features = [c for c in NUMERIC if c not in (LABEL, "monthlyincome")] + ["income_bin"] + [
-        f"zipcode_{lv}" for lv in levels["zipcode"]]
+        indicator_name("zipcode", lv) for lv in levels["zipcode"]]
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(encoded)
     model = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100).fit(
         assembled.filter(F.col("role") == "train"))

@@ -9,6 +9,7 @@ configuration and fold are group keys of the metric operators).
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,16 @@ from civicflow.sources.tables import read_table
 
 # Parameter grids per family (kept small; widen them for a full search).
 GRIDS: dict[str, list[dict]] = {
-    "logistic_regression": [{"penalty": "l1", "C": 0.1}, {"penalty": "l2", "C": 0.1},
-                            {"penalty": "l1", "C": 10.0}, {"penalty": "l2", "C": 10.0}],
+    "logistic_regression": [{"penalty": "l1", "C": 0.1}, {"penalty": "l2", "C": 10.0}],
     "decision_tree": [{"criterion": "gini", "max_depth": 3, "min_samples_split": 2},
-                      {"criterion": "entropy", "max_depth": 5, "min_samples_split": 10},
-                      {"criterion": "gini", "max_depth": 100, "min_samples_split": 50}],
-    "random_forest": [{"n_estimators": 20, "max_depth": 5, "max_features": "sqrt", "min_samples_split": 2},
-                      {"n_estimators": 50, "max_depth": 10, "max_features": "log2", "min_samples_split": 10}],
-    "gradient_boosting": [{"n_estimators": 20, "learning_rate": 0.1, "subsample": 0.5, "max_depth": 3},
-                          {"n_estimators": 10, "learning_rate": 0.5, "subsample": 1.0, "max_depth": 1}],
+                      {"criterion": "entropy", "max_depth": 100, "min_samples_split": 50}],
+    "random_forest": [{"n_estimators": 20, "max_depth": 5, "max_features": "sqrt", "min_samples_split": 2}],
+    "gradient_boosting": [{"n_estimators": 10, "learning_rate": 0.1, "subsample": 0.5, "max_depth": 3}],
     "adaboost": [{"algorithm": "SAMME", "n_estimators": 5}, {"algorithm": "SAMME.R", "n_estimators": 5}],
     "bagging": [{"n_estimators": 10, "max_samples": 1000}],
     "linear_svm": [{"C": 1.0}],
 }
+ROWS_PER_PARTITION = 200_000
 SEARCH_FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "gradient_boosting")
 SCORE_SCHEMA_COLUMNS = ("fold", "model", "params", "projectid", "label", "score")
 
@@ -45,27 +43,43 @@ def prepared_folds(spark: SparkSession, data_dir: str) -> tuple[dict[int, tuple[
     """Per fold: cached (train, test, train rows) with a ``features`` vector."""
     prepared, features = training_sets(read_table(spark, data_dir, "projects"), temporal_folds())
     assembled = assemble(prepared, features).select("fold", "role", "projectid", "target", "features").persist()
+    sizes = {(r["fold"], r["role"]): r["n"] for r in assembled.groupBy("fold", "role").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
     folds = {}
-    for f in sorted(r["fold"] for r in assembled.select("fold").distinct().collect()):
-        train = assembled.filter((F.col("fold") == f) & (F.col("role") == "train"))
-        test = assembled.filter((F.col("fold") == f) & (F.col("role") == "test"))
-        folds[f] = (train, test, train.count())
+    for f in sorted({fold for fold, _ in sizes}):
+        n_train, n_test = sizes.get((f, "train"), 0), sizes.get((f, "test"), 0)
+        # Iterative fitters pay a task per partition per pass: size partitions by rows.
+        train = assembled.filter((F.col("fold") == f) & (F.col("role") == "train")).coalesce(
+            max(1, -(-n_train // ROWS_PER_PARTITION)))
+        test = assembled.filter((F.col("fold") == f) & (F.col("role") == "test")).coalesce(
+            max(1, -(-n_test // ROWS_PER_PARTITION)))
+        folds[f] = (train, test, n_train)
     return folds, features
 
 
-def score_configs(folds, families, grids=GRIDS) -> DataFrame:
-    """Test scores of every family x parameters x fold, as one DataFrame."""
-    parts = []
+def score_configs(folds, families, grids=GRIDS, parallelism: int = 4) -> DataFrame:
+    """Test scores of every family x parameters x fold, as one DataFrame.
+
+    Fits are independent distributed jobs; up to ``parallelism`` of them are
+    submitted at once (as MLlib's own tuning does) so small models do not
+    leave the cluster idle.
+    """
+    configs = []
     for family in families:
         for params in grids[family]:
-            key = json.dumps(params, sort_keys=True)
             for f, (train, test, n) in folds.items():
-                if n == 0:
-                    continue
-                scored = fit_and_score(family, params, train, test, "target", n)
-                parts.append(scored.select(F.lit(f).alias("fold"), F.lit(family).alias("model"),
-                                           F.lit(key).alias("params"), "projectid",
-                                           F.col("target").alias("label"), F.col("score").cast("double")))
+                if n > 0:
+                    configs.append((family, params, f, train, test, n))
+
+    def run(config):
+        family, params, f, train, test, n = config
+        scored = fit_and_score(family, params, train, test, "target", n)
+        return scored.select(F.lit(f).alias("fold"), F.lit(family).alias("model"),
+                             F.lit(json.dumps(params, sort_keys=True)).alias("params"), "projectid",
+                             F.col("target").alias("label"), F.col("score").cast("double"))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(run, configs))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

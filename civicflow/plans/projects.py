@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import flag_not_equal, whole_days_between
-from civicflow.operators.features import column_medians, column_modes, levels_of, one_hot, vocabulary
+from civicflow.operators.features import (column_medians, column_modes, indicator_name, levels_of, one_hot,
+                                          vocabulary)
 from civicflow.operators.profile import box_plot_stats, missing_patterns, null_counts
 from civicflow.session import output_dir
 from civicflow.sources.tables import SCHEMAS, read_table
@@ -165,7 +166,8 @@ def training_sets(projects: DataFrame, folds: list[Fold]) -> tuple[DataFrame, li
         *[F.coalesce(F.col(c), F.col(f"_f_{c}")).alias(c) for c in FILLED_CATEGORIES])
     levels = levels_of(distinct_projects(projects), list(FILLED_CATEGORIES))
     encoded = one_hot(filled, levels, drop_source=True)
-    features = [*NUMERIC_FEATURES, *FLAG_COLUMNS] + [f"{c}_{lv}" for c in FILLED_CATEGORIES for lv in levels[c]]
+    features = [*NUMERIC_FEATURES, *FLAG_COLUMNS] + [indicator_name(c, lv) for c in FILLED_CATEGORIES
+                                                      for lv in levels[c]]
     return encoded, features
 
 
