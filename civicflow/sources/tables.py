@@ -79,10 +79,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a folder of Parquet files of table ``name`` as a stream, in file order."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1,
+                file_glob: str | None = None) -> DataFrame:
+    """Read the Parquet files of table ``name`` in ``folder`` as a stream, oldest
+    file first; ``file_glob`` restricts which file names belong to the table."""
+    reader = (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+              .option("latestFirst", "false"))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
