@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState
 from civicflow.functions.columns import week_ending_monday
 from civicflow.operators.dedup import latest_version
 from civicflow.operators.joins import checked_broadcast
-from civicflow.plans.incidents import enrich, fill_weeks, match_block_groups, point_columns, with_community
+from civicflow.plans.incidents import FEED_END, FEED_START, enrich, fill_weeks, match_block_groups, point_columns, with_community
 from civicflow.session import output_dir
 from civicflow.sources.tables import read_stream, read_table
 
@@ -64,8 +64,10 @@ def upsert_current_incidents(spark: SparkSession, source: str, areas: DataFrame,
                              files_per_batch: int = 1, file_glob: str | None = None) -> DataFrame:
     """Maintain the current-incident table from a stream of incident files.
 
+    Records dated outside the feed's range are ignored, as in the batch ingest.
     Returns the maintained table (one row per id, newest ``updated_on``)."""
-    stream = read_stream(spark, source, "incidents", files_per_batch, file_glob)
+    stream = read_stream(spark, source, "incidents", files_per_batch, file_glob).filter(
+        F.col("date").between(F.lit(FEED_START).cast("timestamp_ntz"), F.lit(FEED_END).cast("timestamp_ntz")))
     log = f"{root}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -172,7 +174,7 @@ _ENRICHED_TYPES = (("id", "bigint"), ("bgid", "string"), ("date", "timestamp_ntz
 
 # Jobs over a folder of input tables: the incidents file is the stream source.
 
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 # The incident files of a data folder, which also holds other tables.
 SOURCE_GLOB = "incidents*.parquet"
 
