@@ -236,12 +236,18 @@ def enrichment_drops(current: DataFrame, polygons: DataFrame, bg_census: DataFra
     pts = point_columns(current).select("id", "date", "primary_type", "x", "y")
     located = pts.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     matched = match_block_groups(located.select("id", "x", "y"), polygons)
+    return _drops_from_matches(pts, matched, bg_census)
+
+
+def _drops_from_matches(points: DataFrame, matched: DataFrame, bg_census: DataFrame) -> DataFrame:
+    """Reasons for the incidents of ``points`` that have no enriched row, given
+    their block-group matches."""
     demo = census_key(bg_census).filter(F.col("total_population").isNotNull()).select(
         "bgid", F.lit(True).alias("_has_demo"))
-    per_id = matched.join(checked_broadcast(demo), "bgid", "left").groupBy("id").agg(
+    per_id = matched.select("id", "bgid").join(checked_broadcast(demo), "bgid", "left").groupBy("id").agg(
         F.max(F.col("bgid").isNotNull()).alias("_in_bg"),
         F.max(F.coalesce(F.col("_has_demo"), F.lit(False))).alias("_demo"))
-    status = pts.join(per_id, "id", "left")
+    status = points.select("id", "date", "primary_type", "x", "y").join(per_id, "id", "left")
     reason = (F.when(F.col("x").isNull() | F.col("y").isNull(), F.lit("no_location"))
               .when(~F.col("_in_bg"), F.lit("no_block_group"))
               .when(~F.col("_demo"), F.lit("no_demographics")))
@@ -280,11 +286,12 @@ def demographic_median_profile(enriched: DataFrame, approximate: bool = False,
     """
     long = enriched.select("primary_type", event_year().alias("year"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("demographic"), F.col(c).cast("double").alias("value")) for c in DEMOGRAPHICS])))
-    groups = long.select("primary_type", "year", "demographic").distinct()
     if approximate:
         med = long.groupBy("primary_type", "year", "demographic").agg(
             F.percentile_approx("value", 0.5, accuracy).alias("median"))
         return med.select("primary_type", "year", "demographic", "median")
+    long = cut_lineage(long)
+    groups = long.select("primary_type", "year", "demographic").distinct()
     med = exact_quantiles(long, ["primary_type", "year", "demographic"], "value", [0.5]).withColumnRenamed(
         "quantile", "median").drop("q")
     return groups.join(med, ["primary_type", "year", "demographic"], "left")
@@ -383,18 +390,27 @@ def incident_block_groups_job(spark, data_dir):
 
 
 def incident_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Enriched incident table, written with its quarantine rows and drop counts."""
+    """Enriched incident table, written with its quarantine rows and drop counts.
+
+    The spatial match is computed once and materialised in the checkpoint
+    folder; the enriched table and the quarantine are both derived from it.
+    """
     current = _current(spark, data_dir)
     polygons = read_table(spark, data_dir, "block_groups")
     census = read_table(spark, data_dir, "bg_census")
-    enriched = incident_enrichment(current, polygons, census, _areas(spark, data_dir))
-    drops = enrichment_drops(current, polygons, census)
+    points = point_columns(current).select(
+        "id", "x", "y", "community_area", "block", "date", "description", "district",
+        "location_description", "primary_type", "ward", F.col("location").isNotNull().alias("_located"))
+    located = points.filter(F.col("_located"))
+    matched = cut_lineage(match_block_groups(located.drop("_located"), polygons))
+    enriched = enrich(matched, census, _areas(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    drops = _drops_from_matches(points, matched, census)
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
     root = out_dir or output_dir(spark, f"incident_enrichment/{tag}")
     enriched.write.mode("overwrite").parquet(f"{root}/enriched")
     drops.write.mode("overwrite").parquet(f"{root}/quarantine")
-    drops.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-        f"{root}/drop_counts")
+    spark.read.parquet(f"{root}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).write.mode(
+        "overwrite").parquet(f"{root}/drop_counts")
     return spark.read.parquet(f"{root}/enriched").select(*ENRICHED_COLUMNS)
 
 

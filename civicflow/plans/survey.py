@@ -220,7 +220,8 @@ def survey_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_change_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = region_hierarchy(read_table(spark, data_dir, "region_outline"))
-    return region_change_summary(survey_change(survey_rollup(spark, data_dir)), regions)
+    change = survey_change(survey_rollup(spark, data_dir), measures=("polling_locations",))
+    return region_change_summary(change, regions)
 
 
 def region_density_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
