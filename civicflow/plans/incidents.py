@@ -28,6 +28,9 @@ DEMOGRAPHICS = ("total_population", "white_alone", "black_alone", "asian_alone",
 RACE_COUNTS = ("white_alone", "black_alone", "asian_alone", "hispanic_latino")
 FEED_START = dt.datetime(2017, 1, 1, 0, 0, 0)
 FEED_END = dt.datetime(2018, 12, 31, 23, 59, 59)
+# Incident columns the enrichment reads.
+ENRICHMENT_INPUTS = ("location", "community_area", "block", "date", "description", "district",
+                     "location_description", "primary_type", "ward")
 INGEST_COLUMNS = ("id", "case_number", "date", "year", "primary_type", "description", "location_description",
                   "arrest", "domestic", "district", "ward", "community_area", "community", "block",
                   "updated_on", "x", "y")
@@ -35,8 +38,15 @@ INGEST_COLUMNS = ("id", "case_number", "date", "year", "primary_type", "descript
 
 # Building blocks.
 
-def current_incidents(incidents: DataFrame) -> DataFrame:
-    """The latest version of every incident id (exact repeats collapse)."""
+def current_incidents(incidents: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest version of every incident id (exact repeats collapse).
+
+    Pass the ``columns`` a report needs: the version pick carries whole rows,
+    so naming them keeps the Parquet scan to those columns.
+    """
+    if columns is not None:
+        keep = [c for c in dict.fromkeys(["id", "updated_on", *columns])]
+        incidents = incidents.select(*keep)
     return latest_version(incidents, "id", "updated_on")
 
 
@@ -337,8 +347,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 # Jobs over a folder of input tables.
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_incidents(read_table(spark, data_dir, "incidents"))
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return current_incidents(read_table(spark, data_dir, "incidents"), list(columns))
 
 
 def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,47 +356,47 @@ def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_areas_by_year_job(spark, data_dir):
-    return top_areas_by_year(_current(spark, data_dir), _areas(spark, data_dir))
+    return top_areas_by_year(_current(spark, data_dir, "date", "community_area"), _areas(spark, data_dir))
 
 
 def yearly_type_counts_job(spark, data_dir):
-    return yearly_type_counts(_current(spark, data_dir))
+    return yearly_type_counts(_current(spark, data_dir, "date", "description"))
 
 
 def top_descriptions_per_year_job(spark, data_dir):
-    return top_descriptions_per_year(_current(spark, data_dir))
+    return top_descriptions_per_year(_current(spark, data_dir, "date", "description"))
 
 
 def top_types_per_area_job(spark, data_dir):
-    return top_types_per_area(_current(spark, data_dir), _areas(spark, data_dir))
+    return top_types_per_area(_current(spark, data_dir, "date", "community_area", "description"), _areas(spark, data_dir))
 
 
 def area_year_change_job(spark, data_dir):
-    return area_year_change(_current(spark, data_dir), _areas(spark, data_dir))
+    return area_year_change(_current(spark, data_dir, "date", "community_area"), _areas(spark, data_dir))
 
 
 def same_window_change_job(spark, data_dir):
-    return same_window_change(_current(spark, data_dir))
+    return same_window_change(_current(spark, data_dir, "date", "primary_type", "description"))
 
 
 def year_to_date_change_job(spark, data_dir):
-    return year_to_date_change(_current(spark, data_dir))
+    return year_to_date_change(_current(spark, data_dir, "date", "description"))
 
 
 def area_share_gap_job(spark, data_dir):
-    return area_share_gap(_current(spark, data_dir))
+    return area_share_gap(_current(spark, data_dir, "primary_type", "community_area"))
 
 
 def area_type_posterior_job(spark, data_dir):
-    return area_type_posterior(_current(spark, data_dir))
+    return area_type_posterior(_current(spark, data_dir, "community_area", "primary_type"))
 
 
 def weekly_counts_job(spark, data_dir):
-    return weekly_counts(_current(spark, data_dir))
+    return weekly_counts(_current(spark, data_dir, "date"))
 
 
 def incident_block_groups_job(spark, data_dir):
-    return incident_block_groups(_current(spark, data_dir), read_table(spark, data_dir, "block_groups"))
+    return incident_block_groups(_current(spark, data_dir, "location"), read_table(spark, data_dir, "block_groups"))
 
 
 def incident_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -395,7 +405,7 @@ def incident_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | N
     The spatial match is computed once and materialised in the checkpoint
     folder; the enriched table and the quarantine are both derived from it.
     """
-    current = _current(spark, data_dir)
+    current = _current(spark, data_dir, *ENRICHMENT_INPUTS)
     polygons = read_table(spark, data_dir, "block_groups")
     census = read_table(spark, data_dir, "bg_census")
     points = point_columns(current).select(
@@ -415,22 +425,23 @@ def incident_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def enrichment_drops_job(spark, data_dir):
-    return enrichment_drops(_current(spark, data_dir), read_table(spark, data_dir, "block_groups"),
+    return enrichment_drops(_current(spark, data_dir, "date", "primary_type", "location"), read_table(spark, data_dir, "block_groups"),
                             read_table(spark, data_dir, "bg_census"))
 
 
 def block_group_rates_job(spark, data_dir):
-    return block_group_rates(_current(spark, data_dir), read_table(spark, data_dir, "block_groups"),
+    return block_group_rates(_current(spark, data_dir, "location", "date"), read_table(spark, data_dir, "block_groups"),
                              read_table(spark, data_dir, "bg_census"))
 
 
 def block_group_type_distribution_job(spark, data_dir):
-    return block_group_type_distribution(_current(spark, data_dir), read_table(spark, data_dir, "block_groups"))
+    return block_group_type_distribution(_current(spark, data_dir, "location", "primary_type"), read_table(spark, data_dir, "block_groups"))
 
 
 def _enriched(spark, data_dir):
-    return incident_enrichment(_current(spark, data_dir), read_table(spark, data_dir, "block_groups"),
-                               read_table(spark, data_dir, "bg_census"), _areas(spark, data_dir))
+    return incident_enrichment(_current(spark, data_dir, *ENRICHMENT_INPUTS),
+                               read_table(spark, data_dir, "block_groups"), read_table(spark, data_dir, "bg_census"),
+                               _areas(spark, data_dir))
 
 
 def demographic_median_profile_job(spark, data_dir):
