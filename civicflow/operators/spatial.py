@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from civicflow.operators.joins import checked_broadcast
 
+# Polygon-cell rows (each carrying its polygon's edges) shipped whole to every task at most.
+POLYGON_CELL_LIMIT = 500_000
+
 
 def ring_edges(rings: Column) -> Column:
     """All edges of all rings as structs (x1, y1, x2, y2)."""
@@ -92,5 +95,5 @@ def point_in_polygon_join(points: DataFrame, x: str, y: str, polygons: DataFrame
     cond = ((pts["_pcx"] == cells["_cx"]) & (pts["_pcy"] == cells["_cy"])
             & (px >= cells["_minx"]) & (px <= cells["_maxx"]) & (py >= cells["_miny"]) & (py <= cells["_maxy"])
             & point_in_edges(px, py, cells["_edges"]))
-    joined = pts.join(checked_broadcast(cells), cond, "left")
+    joined = pts.join(checked_broadcast(cells, POLYGON_CELL_LIMIT), cond, "left")
     return joined.select(*[pts[col] for col in points.columns], cells[key])

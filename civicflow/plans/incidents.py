@@ -161,21 +161,23 @@ def area_share_gap(current: DataFrame, primary_type: str = "THEFT", group_a=("3"
 
 
 def area_type_posterior(current: DataFrame) -> DataFrame:
-    """P(area | type) by Bayes' rule from table counts.  The windows run over
-    the aggregated (area x type) table, which is bounded by the dimensions."""
+    """P(area | type) by Bayes' rule from table counts.
+
+    The pair counts are partially aggregated; the per-area and per-type totals
+    are grouped sums over that (area x type) table, and the grand total is a
+    single number."""
     rows = current.filter(F.col("community_area").isNotNull() & F.col("primary_type").isNotNull())
     pairs = rows.groupBy("community_area", "primary_type").agg(F.count(F.lit(1)).alias("incidents"))
-    n_a = F.sum("incidents").over(Window.partitionBy("community_area"))
-    n_t = F.sum("incidents").over(Window.partitionBy("primary_type"))
-    total = F.sum("incidents").over(Window.partitionBy())
-    out = pairs.select("community_area", "primary_type", "incidents",
-                       n_a.alias("_na"), n_t.alias("_nt"), total.alias("_n"))
-    return out.select(
-        "community_area", "primary_type", "incidents",
-        (F.col("incidents") / F.col("_na")).alias("likelihood"), (F.col("_na") / F.col("_n")).alias("prior"),
-        (F.col("_nt") / F.col("_n")).alias("evidence"),
-        ((F.col("incidents") / F.col("_na")) * (F.col("_na") / F.col("_n")) / (F.col("_nt") / F.col("_n")))
-        .alias("posterior"))
+    pairs = cut_lineage(pairs)
+    total = pairs.agg(F.sum("incidents")).first()[0] or 0
+    n_a = pairs.groupBy("community_area").agg(F.sum("incidents").alias("_na"))
+    n_t = pairs.groupBy("primary_type").agg(F.sum("incidents").alias("_nt"))
+    out = pairs.join(n_a, "community_area").join(n_t, "primary_type")
+    n = F.lit(float(total))
+    likelihood, prior, evidence = F.col("incidents") / F.col("_na"), F.col("_na") / n, F.col("_nt") / n
+    return out.select("community_area", "primary_type", "incidents", likelihood.alias("likelihood"),
+                      prior.alias("prior"), evidence.alias("evidence"),
+                      (likelihood * prior / evidence).alias("posterior"))
 
 
 def weekly_counts(current: DataFrame, after: dt.datetime = dt.datetime(2017, 2, 1)) -> DataFrame:
