@@ -30,8 +30,8 @@ def blank_to_null(c: str | Column) -> Column:
 def parse_numeric(c: str | Column) -> Column:
     """Parse text as a double when, trimmed, it is a plain decimal number.
 
-    Anything else ('N/A', '1,204', '12d') is NULL.  The regex guard matters:
-    a bare cast would accept Java suffixes such as '12d'.
+    Anything else ('N/A', '1,204', '12d', blank) is NULL.  The regex guard
+    matters: a bare cast would accept Java suffixes such as '12d'.
     """
     t = F.trim(col_(c))
     return F.when(t.rlike(NUMERIC_TEXT), t.try_cast("double"))

@@ -93,7 +93,7 @@ def cleaned_jurisdictions(stacked: DataFrame) -> DataFrame:
     key = pad_key(blank_to_null("key"), 9)
     return stacked.filter(keep).select(
         "year", F.substring(key, 1, 5).alias("fips"),
-        *[parse_numeric(blank_to_null(m)).alias(m) for m in MEASURES])
+        *[parse_numeric(m).alias(m) for m in MEASURES])
 
 
 def rollup(cleaned: DataFrame, mask_negative: bool = True) -> DataFrame:

@@ -58,13 +58,23 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_root(spark)
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder itself (the context adds a per-run subfolder for its
+    own checkpoints; job outputs live beside those, so a new session finds them)."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return checkpoint_root(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def output_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A folder for a job's written tables, below the shared checkpoint folder.
 
-    With ``fresh`` the folder is unique to this call; otherwise it is stable so a
-    rerun or restart finds the state it left.
+    With ``fresh`` the folder is unique to this call; otherwise it is stable
+    across sessions, so a rerun or restart finds the state it left.
     """
-    root = checkpoint_root(spark).rstrip("/")
+    checkpoint_root(spark)
+    root = shared_root(spark)
     if fresh:
         return f"{root}/civicflow-out/{name}-{uuid.uuid4().hex[:12]}"
     return f"{root}/civicflow-out/{name}"
