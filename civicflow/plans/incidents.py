@@ -303,7 +303,8 @@ def demographic_median_profile(enriched: DataFrame, approximate: bool = False,
             F.percentile_approx("value", 0.5, accuracy).alias("median"))
         return med.select("primary_type", "year", "demographic", "median")
     long = cut_lineage(long)
-    groups = long.select("primary_type", "year", "demographic").distinct()
+    groups = long.select("primary_type", "year").distinct().select(
+        "primary_type", "year", F.explode(F.array(*[F.lit(c) for c in DEMOGRAPHICS])).alias("demographic"))
     med = exact_quantiles(long, ["primary_type", "year", "demographic"], "value", [0.5]).withColumnRenamed(
         "quantile", "median").drop("q")
     return groups.join(med, ["primary_type", "year", "demographic"], "left")
