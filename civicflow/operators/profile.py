@@ -66,15 +66,26 @@ def column_quantiles(df: DataFrame, columns: list[str], quantiles: list[float])
     return exact_quantiles(long_values(df, columns), ["column"], "value", quantiles)
 
 
-def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max per column."""
+def summary_stats(df: DataFrame, columns: list[str], approximate: bool = False,
+                  accuracy: int = 100_000) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max per column.
+
+    Quartiles are exact by default; ``approximate`` takes them from a
+    fixed-size sketch per task instead (rank error about 1/accuracy), for very
+    large, high-cardinality columns."""
     aggs = []
     for c in columns:
         v = F.col(c).cast("double")
         aggs.append(F.struct(F.lit(c).alias("column"), F.count(v).alias("count"), F.avg(v).alias("mean"),
                              F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")))
     moments = df.agg(F.array(*aggs).alias("_s")).select(F.inline("_s"))
-    quart = column_quantiles(df, columns, [0.25, 0.5, 0.75])
+    if approximate:
+        qs = F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])
+        quart = long_values(df, columns).groupBy("column").agg(
+            F.percentile_approx("value", qs, accuracy).alias("_q")).select(
+            "column", F.inline(F.arrays_zip(qs.alias("q"), F.col("_q").alias("quantile"))))
+    else:
+        quart = column_quantiles(df, columns, [0.25, 0.5, 0.75])
     wide_q = quart.groupBy("column").agg(*[
         F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(n)
         for q, n in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])

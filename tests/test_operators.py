@@ -196,3 +196,17 @@ def test_distribution_tails():
     assert math.isclose(t_quantile(0.975, 20), 2.0859634472658, rel_tol=1e-8)
     # With 2 numerator degrees of freedom the tail has the closed form (1 + 2f/d2)^(-d2/2).
     assert math.isclose(f_upper_p(3.0, 2, 20), (1 + 2 * 3.0 / 20) ** -10, rel_tol=1e-10)
+
+
+def test_approximate_summary_is_close(spark):
+    rng = np.random.default_rng(11)
+    df = spark.createDataFrame([(float(v),) for v in rng.normal(size=3000)], "v double")
+    from civicflow.operators.profile import summary_stats
+
+    exact = summary_stats(df, ["v"]).first()
+    approx = summary_stats(df, ["v"], approximate=True).first()
+    values = np.sort(np.array([r[0] for r in df.collect()]))
+    for name in ("p25", "p50", "p75"):
+        rank_exact = np.searchsorted(values, exact[name])
+        rank_approx = np.searchsorted(values, approx[name])
+        assert abs(rank_exact - rank_approx) <= 3000 * 0.01 + 1
