@@ -1,6 +1,6 @@
 """Student t and F tail probabilities for regression reports.
 
-Small scalar helpers evaluated on the driver for a handful of model terms;
+Small scalar helpers evaluated on the Spark driver for a handful of model terms;
 they use the regularized incomplete beta function (continued fraction, modified
 Lentz method) so no statistics package is needed.
 """

@@ -3,7 +3,7 @@ quantile bins, category vocabularies, indicator columns and repeatable splits.
 
 Fitted state (medians, modes, edges, vocabularies) is small and bounded by the
 schema or the number of levels; it is joined back by broadcast, never
-computed per row on the driver.
+computed per row on the Spark driver.
 """
 
 from __future__ import annotations

@@ -86,3 +86,25 @@ def forward_fill_bounded(df: DataFrame, columns: list[str], order: str,
     for c in columns:
         df = df.withColumn(c, F.last(F.col(c), ignorenulls=True).over(w))
     return df
+
+
+def forward_fill(df: DataFrame, columns: list[str], order: list[Column]) -> DataFrame:
+    """Fill NULLs with the last earlier non-NULL value over a global order.
+
+    No single task sees the whole table: rows are range-sorted once, each
+    sorted partition reports its last non-NULL value per column (a table
+    bounded by the partition count), the value carried into each partition is
+    taken from the partitions before it, and the fill inside a partition is a
+    window over that partition only.
+    """
+    tagged = _sorted_and_tagged(df, order)
+    lasts = tagged.groupBy("_part").agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_mid"))).alias(f"_last_{c}") for c in columns])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.broadcast(lasts.select("_part", *[
+        F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns]))
+    within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(carried, "_part")
+    for c in columns:
+        out = out.withColumn(c, F.coalesce(F.last(F.col(c), ignorenulls=True).over(within), F.col(f"_carry_{c}")))
+    return out.drop("_mid", "_part", *[f"_carry_{c}" for c in columns])

@@ -2,7 +2,7 @@
 
 The data never leaves the executors: one aggregation per group produces the
 cross-product matrix X'X, X'y and y'y (partially aggregated in every task),
-so the driver only solves p x p systems, where p is the number of terms.
+so the Spark driver only solves p x p systems, where p is the number of terms.
 Groups (for example regions) are fitted in the same single pass.
 """
 
@@ -132,7 +132,7 @@ def logistic_l2(df: DataFrame, features: list[str], label: str, inverse_strength
 
     Damped Newton steps; each step is one aggregation of the gradient, Hessian
     and loss over the data, so the cost per step is one distributed pass and
-    the driver holds only p x p numbers.  Returns term -> coefficient.
+    the Spark driver holds only p x p numbers.  Returns term -> coefficient.
     """
     cols = [F.col(c).cast("double").alias(c) for c in features]
     data = df.select(*cols, F.col(label).cast("double").alias("_y")).na.drop().persist()

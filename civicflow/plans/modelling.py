@@ -1,6 +1,6 @@
 """Model search over the prepared project folds.
 
-The driver enumerates (family, parameters, fold) configurations; each fit is
+The Spark driver enumerates (family, parameters, fold) configurations; each fit is
 a distributed MLlib job over the fold's cached training rows, and the test
 scores of every configuration are evaluated together in one grouped job (the
 configuration and fold are group keys of the metric operators).

@@ -9,6 +9,8 @@ county key instead of one aggregation and join per year.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from civicflow.functions.columns import blank_to_null, cap_upper, is_blank, pad_
 from civicflow.functions.columns import NUMERIC_TEXT
 from civicflow.operators.joins import lookup_join
 from civicflow.plans.regions import REGION_HIERARCHY_SQL, region_hierarchy
+from civicflow.session import output_dir
 from civicflow.sources.tables import read_table
 
 YEARS = (2008, 2012, 2016)
@@ -200,10 +203,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 # Jobs over a folder of input tables.
 
-def survey_rollup_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Rolled-up county survey table; written to ``out_path`` when given."""
-    rolled = survey_rollup(spark, data_dir)
-    return write_table(rolled, out_path) if out_path else rolled
+def survey_rollup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and roll up the survey files, write the county table together with
+    the per-year parse-failure report, and return the written county table."""
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
+    root = out_dir or output_dir(spark, f"survey_rollup/{tag}")
+    stacked = stacked_survey(spark, data_dir)
+    parse_failures(stacked).write.mode("overwrite").parquet(f"{root}/parse_failures")
+    return write_table(rollup(cleaned_jurisdictions(stacked)), f"{root}/county_survey")
 
 
 def survey_parse_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:

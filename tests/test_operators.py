@@ -210,3 +210,18 @@ def test_approximate_summary_is_close(spark):
         rank_exact = np.searchsorted(values, exact[name])
         rank_approx = np.searchsorted(values, approx[name])
         assert abs(rank_exact - rank_approx) <= 3000 * 0.01 + 1
+
+
+def test_distributed_forward_fill_matches_pandas(spark):
+    from civicflow.operators.ordered import forward_fill
+
+    rng = np.random.default_rng(4)
+    values = [None if rng.random() < 0.6 else float(i) for i in range(400)]
+    values[0] = None
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line long, v double").repartition(6)
+    got = {r["line"]: r["v"] for r in forward_fill(df, ["v"], [F.col("line")]).collect()}
+    import pandas as pd
+
+    expected = pd.Series(values, dtype="float64").ffill()
+    for i, e in enumerate(expected):
+        assert (got[i] is None and np.isnan(e)) or got[i] == e
