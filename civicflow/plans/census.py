@@ -184,35 +184,43 @@ def _census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census band counts as percentages within the age, race, income and sex groups."""
     return demographic_shares(_census(spark, data_dir))
 
 
 def demographics_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per county present in every census year, with demographic shares and medians."""
     return demographics_by_year(_census(spark, data_dir))
 
 
 def demographics_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide demographics reshaped to one row per county and census year."""
     return demographics_panel(demographics_by_year(_census(spark, data_dir)))
 
 
 def census_panel_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year fractional change and difference of county income and population."""
     return census_panel_change(_census(spark, data_dir))
 
 
 def county_quantile_thresholds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map-class thresholds: interpolated quantiles of county median income per year."""
     return quantile_thresholds(_census(spark, data_dir))
 
 
 def county_choropleth_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map class of each county and year from its year's income thresholds."""
     census = _census(spark, data_dir)
     return choropleth_classes(census, quantile_thresholds(census))
 
 
 def county_correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlations among 2016 county demographics for a heat map."""
     return county_correlations(_census(spark, data_dir))
 
 
 def census_spot_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of ten county census rows per year for manual checks."""
     return spot_check(_census(spark, data_dir))
 
 

@@ -186,29 +186,36 @@ def _inputs(spark, data_dir):
 
 
 def vote_share_ols_job(spark, data_dir):
+    """Least-squares fit of 2016 Democratic vote share on race, Hispanic share and income."""
     votes, census, _ = _inputs(spark, data_dir)
     return vote_share_ols(votes, census)
 
 
 def regional_ols_job(spark, data_dir):
+    """The 2016 vote-share regression fitted separately within each region."""
     return regional_ols(*_inputs(spark, data_dir))
 
 
 def fixed_effects_ols_job(spark, data_dir):
+    """Pooled vote-share regression with region and year effects, term by term with stars."""
     return fixed_effects_ols(*_inputs(spark, data_dir))
 
 
 def regression_report_job(spark, data_dir):
+    """Model-level fit statistics of the pooled fixed-effects regression."""
     return regression_report(*_inputs(spark, data_dir))
 
 
 def county_master_job(spark, data_dir):
+    """The wide county table joining survey, changes, ratios, winners, shares, demographics and region."""
     return county_master(spark, data_dir)
 
 
 def county_panel_job(spark, data_dir):
+    """The county-year panel with fractional changes and differences."""
     return county_panel(spark, data_dir)
 
 
 def panel_regression_job(spark, data_dir):
+    """Polling locations on demographics, party share and income with region and year effects."""
     return panel_regression(spark, data_dir)

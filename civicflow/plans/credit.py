@@ -135,78 +135,97 @@ def _credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_metrics_job(spark, data_dir):
+    """Confusion counts, accuracy, precision and recall of the stand-in utilisation score at 0.5."""
     return confusion_metrics(scored_rows(_credit(spark, data_dir)))
 
 
 def threshold_sweep_job(spark, data_dir):
+    """Metrics of the stand-in score at seven cutoffs, including the AUC of the hard labels."""
     return threshold_sweep(scored_rows(_credit(spark, data_dir)))
 
 
 def flag_top_percent_job(spark, data_dir, k: float = 5):
+    """Flags the top k percent of borrowers by score (ties by id)."""
     return M.flag_top_percent(scored_rows(_credit(spark, data_dir)), k).select("id", "score", "label", "flagged")
 
 
 def metrics_at_k_job(spark, data_dir):
+    """Precision, recall and F1 when the top 1 to 50 percent of scores are flagged."""
     return M.metrics_at_k(scored_rows(_credit(spark, data_dir)))
 
 
 def roc_curve_job(spark, data_dir):
+    """False and true positive rates at every distinct score."""
     return M.roc_points(scored_rows(_credit(spark, data_dir)))
 
 
 def roc_auc_job(spark, data_dir):
+    """Area under the ROC curve of the stand-in score."""
     return M.roc_auc(scored_rows(_credit(spark, data_dir)))
 
 
 def precision_recall_by_population_job(spark, data_dir):
+    """Precision and recall against the share of borrowers flagged, per distinct score."""
     return M.precision_recall_by_population(scored_rows(_credit(spark, data_dir)))
 
 
 def scorer_results_job(spark, data_dir):
+    """Four stand-in scorers evaluated within every zipcode at seven top-k levels, with AUC."""
     return scorer_results(_credit(spark, data_dir))
 
 
 def results_summary_job(spark, data_dir):
+    """Mean and median of each scorer metric per k across zipcodes."""
     return results_summary(scorer_results(_credit(spark, data_dir)))
 
 
 def best_models_job(spark, data_dir):
+    """The five best scorer and zipcode combinations at five percent."""
     return best_models(scorer_results(_credit(spark, data_dir)))
 
 
 def credit_summary_stats_job(spark, data_dir):
+    """Count, mean, deviation, extremes and quartiles of every numeric credit column."""
     return summary_stats(_credit(spark, data_dir), list(NUMERIC))
 
 
 def credit_correlation_matrix_job(spark, data_dir):
+    """Pairwise Pearson correlations among the credit columns."""
     return correlation_matrix(_credit(spark, data_dir), list(NUMERIC))
 
 
 def credit_histograms_job(spark, data_dir):
+    """Ten equal-width bins per numeric credit column, empty bins included."""
     return histograms(_credit(spark, data_dir), list(NUMERIC))
 
 
 def credit_median_impute_job(spark, data_dir):
+    """Monthly income and dependents with missing values filled by the column medians."""
     return median_impute(_credit(spark, data_dir)).select("personid", *IMPUTED)
 
 
 def credit_income_quintiles_job(spark, data_dir):
+    """Monthly income discretised into quintile bins (right-closed)."""
     return income_quintiles(_credit(spark, data_dir))
 
 
 def credit_zipcode_dummies_job(spark, data_dir):
+    """The credit table with one 0/1 column per zipcode level."""
     return zipcode_dummies(_credit(spark, data_dir))
 
 
 def credit_holdout_split_job(spark, data_dir):
+    """A repeatable three-quarter / one-quarter train and test split of borrowers."""
     return holdout_split(_credit(spark, data_dir))
 
 
 def credit_logistic_regression_job(spark, data_dir):
+    """Coefficients of the L2-penalised delinquency logistic model on four features."""
     return logistic_coefficients(_credit(spark, data_dir))
 
 
 def credit_model_job(spark, data_dir):
+    """The credit job end to end: impute, bin, encode, fit on a holdout split, report test metrics."""
     return credit_model(_credit(spark, data_dir))
 
 

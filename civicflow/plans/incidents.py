@@ -359,46 +359,58 @@ def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_areas_by_year_job(spark, data_dir):
+    """The forty communities with the most current incidents in each year."""
     return top_areas_by_year(_current(spark, data_dir, "date", "community_area"), _areas(spark, data_dir))
 
 
 def yearly_type_counts_job(spark, data_dir):
+    """Current incidents per year and offence description."""
     return yearly_type_counts(_current(spark, data_dir, "date", "description"))
 
 
 def top_descriptions_per_year_job(spark, data_dir):
+    """The fifteen most frequent offence descriptions in each year."""
     return top_descriptions_per_year(_current(spark, data_dir, "date", "description"))
 
 
 def top_types_per_area_job(spark, data_dir):
-    return top_types_per_area(_current(spark, data_dir, "date", "community_area", "description"), _areas(spark, data_dir))
+    """The five most frequent offence descriptions per community and year."""
+    current = _current(spark, data_dir, "date", "community_area", "description")
+    return top_types_per_area(current, _areas(spark, data_dir))
 
 
 def area_year_change_job(spark, data_dir):
+    """Incidents per community in 2017 and 2018 side by side, with difference and percentage change."""
     return area_year_change(_current(spark, data_dir, "date", "community_area"), _areas(spark, data_dir))
 
 
 def same_window_change_job(spark, data_dir):
+    """Change in incidents per type between the same July window of 2017 and 2018, all and aggravated."""
     return same_window_change(_current(spark, data_dir, "date", "primary_type", "description"))
 
 
 def year_to_date_change_job(spark, data_dir):
+    """Change in incidents from 1 January to 26 July, 2017 against 2018."""
     return year_to_date_change(_current(spark, data_dir, "date", "description"))
 
 
 def area_share_gap_job(spark, data_dir):
+    """Share of thefts reported from two groups of community areas, and the gap between them."""
     return area_share_gap(_current(spark, data_dir, "primary_type", "community_area"))
 
 
 def area_type_posterior_job(spark, data_dir):
+    """P(community area | offence type) by Bayes' rule over table counts."""
     return area_type_posterior(_current(spark, data_dir, "community_area", "primary_type"))
 
 
 def weekly_counts_job(spark, data_dir):
+    """Current incidents per week ending Monday, with empty weeks as zero."""
     return weekly_counts(_current(spark, data_dir, "date"))
 
 
 def incident_block_groups_job(spark, data_dir):
+    """Every located current incident matched to the block groups containing it (unmatched kept)."""
     return incident_block_groups(_current(spark, data_dir, "location"), read_table(spark, data_dir, "block_groups"))
 
 
@@ -428,17 +440,23 @@ def incident_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def enrichment_drops_job(spark, data_dir):
-    return enrichment_drops(_current(spark, data_dir, "date", "primary_type", "location"), read_table(spark, data_dir, "block_groups"),
+    """Quarantine report: current incidents the enrichment leaves out, with the first reason."""
+    current = _current(spark, data_dir, "date", "primary_type", "location")
+    return enrichment_drops(current, read_table(spark, data_dir, "block_groups"),
                             read_table(spark, data_dir, "bg_census"))
 
 
 def block_group_rates_job(spark, data_dir):
-    return block_group_rates(_current(spark, data_dir, "location", "date"), read_table(spark, data_dir, "block_groups"),
+    """Incidents per thousand residents for every block group and year."""
+    current = _current(spark, data_dir, "location", "date")
+    return block_group_rates(current, read_table(spark, data_dir, "block_groups"),
                              read_table(spark, data_dir, "bg_census"))
 
 
 def block_group_type_distribution_job(spark, data_dir):
-    return block_group_type_distribution(_current(spark, data_dir, "location", "primary_type"), read_table(spark, data_dir, "block_groups"))
+    """Share of each block group's incidents that falls in each offence type."""
+    current = _current(spark, data_dir, "location", "primary_type")
+    return block_group_type_distribution(current, read_table(spark, data_dir, "block_groups"))
 
 
 def _enriched(spark, data_dir):
@@ -448,10 +466,12 @@ def _enriched(spark, data_dir):
 
 
 def demographic_median_profile_job(spark, data_dir):
+    """Exact median block-group demographics per offence type and year."""
     return demographic_median_profile(_enriched(spark, data_dir))
 
 
 def approx_demographic_profile_job(spark, data_dir):
+    """The same medians from a fixed-size quantile sketch, for very large inputs."""
     return demographic_median_profile(_enriched(spark, data_dir), approximate=True)
 
 

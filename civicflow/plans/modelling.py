@@ -143,50 +143,62 @@ def knn_fold_one(spark: SparkSession, data_dir: str, k: int = 5, approximate: bo
 
 
 def project_logistic_regression_job(spark, data_dir):
+    """Test-project scores of L1 and L2 logistic regressions fitted per fold."""
     return family_scores(spark, data_dir, "logistic_regression")
 
 
 def project_decision_tree_job(spark, data_dir):
+    """Test-project scores of decision trees fitted per fold."""
     return family_scores(spark, data_dir, "decision_tree")
 
 
 def project_random_forest_job(spark, data_dir):
+    """Test-project scores of random forests fitted per fold."""
     return family_scores(spark, data_dir, "random_forest")
 
 
 def project_gradient_boosting_job(spark, data_dir):
+    """Test-project scores of gradient-boosted trees fitted per fold."""
     return family_scores(spark, data_dir, "gradient_boosting")
 
 
 def project_adaboost_job(spark, data_dir):
+    """Test-project scores of boosted decision stumps (discrete and real) per fold."""
     return family_scores(spark, data_dir, "adaboost")
 
 
 def project_bagging_job(spark, data_dir):
+    """Test-project scores of bagged trees on bootstrap samples per fold."""
     return family_scores(spark, data_dir, "bagging")
 
 
 def project_linear_svm_job(spark, data_dir):
+    """Test-project scores of a calibrated linear SVM per fold."""
     return family_scores(spark, data_dir, "linear_svm")
 
 
 def threshold_search_job(spark, data_dir):
+    """Grid search over families, parameters and folds, evaluated at seven score cutoffs."""
     folds, _ = prepared_folds(spark, data_dir)
     return threshold_search(score_configs(folds, SEARCH_FAMILIES))
 
 
 def search_at_k_job(spark, data_dir):
+    """Grid search over families, parameters and folds, evaluated at the top 1 to 50 percent."""
     folds, _ = prepared_folds(spark, data_dir)
     return search_at_k(score_configs(folds, SEARCH_FAMILIES))
 
 
 def refit_best_job(spark, data_dir):
+    """The best configuration at five percent, refit on the last fold and scored on its test rows."""
     return refit_best(spark, data_dir)
 
 
 def project_knn_job(spark, data_dir):
+    """Exact five-nearest-neighbour late-funding scores of fold-1 test projects."""
     return knn_fold_one(spark, data_dir)
 
 
 def approx_project_knn_job(spark, data_dir):
+    """Approximate nearest-neighbour scores (nearby grid cells only) for very large training sets."""
     return knn_fold_one(spark, data_dir, approximate=True)

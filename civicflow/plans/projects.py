@@ -188,28 +188,34 @@ def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funding_label_job(spark, data_dir):
+    """Projects labelled 1 when full funding took more than sixty whole days."""
     return funding_label(distinct_projects(_projects(spark, data_dir))).select(
         "projectid", "date_posted", "datefullyfunded", "target")
 
 
 def project_folds_job(spark, data_dir):
+    """Expanding-window temporal folds with their training and test project counts."""
     return fold_counts(_projects(spark, data_dir), temporal_folds())
 
 
 def project_fold_assignment_job(spark, data_dir):
+    """The training or test side of each fold every project falls on, with its label."""
     labelled = funding_label(distinct_projects(_projects(spark, data_dir)))
     return assign_folds(labelled, temporal_folds()).select("projectid", "fold", "role", "target")
 
 
 def project_fill_values_job(spark, data_dir):
+    """Per fold, the medians and modes used to fill missing features, learnt on training rows."""
     return fill_values(prepared_projects(_projects(spark, data_dir), temporal_folds()))
 
 
 def project_category_codes_job(spark, data_dir):
+    """Integer codes of every categorical project column (sorted levels)."""
     return vocabulary(_projects(spark, data_dir), list(CODED_CATEGORIES))
 
 
 def project_dummies_job(spark, data_dir):
+    """Indicator columns for every categorical project column, one shared vocabulary."""
     projects = _projects(spark, data_dir)
     return one_hot(projects.select("projectid", *CODED_CATEGORIES), levels_of(projects, list(CODED_CATEGORIES)),
                    drop_source=True)
@@ -225,18 +231,22 @@ def project_training_sets_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def project_box_plot_stats_job(spark, data_dir):
+    """Box-and-whisker statistics of project price and students reached."""
     return box_plot_stats(_projects(spark, data_dir), [PRICE, STUDENTS])
 
 
 def project_null_counts_job(spark, data_dir):
+    """Missing values per projects column."""
     return null_counts(_projects(spark, data_dir))
 
 
 def project_missing_patterns_job(spark, data_dir):
+    """Row counts per combination of missing project columns."""
     return missing_patterns(_projects(spark, data_dir))
 
 
 def approx_price_quantiles_job(spark, data_dir):
+    """Approximate quintile edges of project price (exact minimum and maximum)."""
     return approx_quantiles(_projects(spark, data_dir))
 
 

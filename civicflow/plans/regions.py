@@ -31,6 +31,7 @@ def region_hierarchy(outline: DataFrame) -> DataFrame:
 
 
 def region_hierarchy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per state with its region and division names, from the outline file."""
     return region_hierarchy(read_table(spark, data_dir, "region_outline"))
 
 

@@ -214,29 +214,35 @@ def survey_rollup_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def survey_parse_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per survey year and measure: how many values are blank, not a number, or a negative sentinel."""
     return parse_failures(stacked_survey(spark, data_dir))
 
 
 def survey_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guarded change and percentage change of polling locations, poll workers and voters between election years."""
     return survey_change(survey_rollup(spark, data_dir))
 
 
 def survey_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five administrative ratios per county and election year (0 where the denominator is 0)."""
     return survey_ratios(survey_rollup(spark, data_dir))
 
 
 def region_change_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polling-location change between election years, summed and averaged by region."""
     regions = region_hierarchy(read_table(spark, data_dir, "region_outline"))
     change = survey_change(survey_rollup(spark, data_dir), measures=("polling_locations",))
     return region_change_summary(change, regions)
 
 
 def region_density_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean polling-location density per region and year, with its natural log for a trend line."""
     regions = region_hierarchy(read_table(spark, data_dir, "region_outline"))
     return region_density_trend(survey_rollup(spark, data_dir), regions)
 
 
 def complete_counties_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey measures for every census county, zero-filled where the survey has none."""
     return complete_counties(read_table(spark, data_dir, "county_census"), survey_rollup(spark, data_dir))
 
 

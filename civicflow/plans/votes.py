@@ -100,27 +100,33 @@ def _shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned presidential returns: summed votes and vote share per county, year and party."""
     return _shares(spark, data_dir)
 
 
 def vote_shares_by_year_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Vote shares written as one partition per election year and read back."""
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
     return write_by_year(_shares(spark, data_dir), out_path or output_dir(spark, f"vote_shares_by_year/{tag}"))
 
 
 def vote_share_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per county and year with each party's vote share in percent."""
     return vote_share_pivot(_shares(spark, data_dir))
 
 
 def county_winners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The party with the largest vote share per county and year (ties to the first party name)."""
     return county_winners(_shares(spark, data_dir))
 
 
 def winner_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning party per county key, one column per election year; ambiguous keys fail the job."""
     return winner_by_year(county_winners(_shares(spark, data_dir)))
 
 
 def vote_pct_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Party percentages of the three election years side by side, keyed by the padded county code."""
     return vote_pct_wide(vote_share_pivot(_shares(spark, data_dir)))
 
 

@@ -23,7 +23,8 @@ from pyspark.sql.streaming.state import GroupState
 from civicflow.functions.columns import week_ending_monday
 from civicflow.operators.dedup import latest_version
 from civicflow.operators.joins import checked_broadcast
-from civicflow.plans.incidents import FEED_END, FEED_START, enrich, fill_weeks, match_block_groups, point_columns, with_community
+from civicflow.plans.incidents import (FEED_END, FEED_START, enrich, fill_weeks, match_block_groups,
+                                       point_columns, with_community)
 from civicflow.session import output_dir
 from civicflow.sources.tables import read_stream, read_table
 
