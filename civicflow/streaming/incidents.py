@@ -181,8 +181,12 @@ SOURCE_GLOB = "incidents*.parquet"
 
 
 def _root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Stable state folder per data folder; a checkpoint is tied to its state
+    store provider, so the provider is part of the name."""
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
-    return output_dir(spark, f"{name}/{STATE_VERSION}-{tag}")
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") or ""
+    store = "rocksdb" if "RocksDB" in provider else "hdfs"
+    return output_dir(spark, f"{name}/{STATE_VERSION}-{store}-{tag}")
 
 
 def incident_stream_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
