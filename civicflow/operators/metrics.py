@@ -60,10 +60,15 @@ def confusion_at(df: DataFrame, cutoffs=CUTOFFS, group: list[str] | None = None,
 
 
 def ranks_in_group(df: DataFrame, group: list[str] | None = None, score: str = "score",
-                   id_col: str = "id", name: str = "rank") -> DataFrame:
-    """1-based rank by score descending, ties by id ascending, within each group."""
+                   id_col: str = "id", name: str = "rank", positives_first: bool = False) -> DataFrame:
+    """1-based rank by score descending, ties by id ascending, within each group.
+
+    ``positives_first`` puts label-1 rows first among equal scores (an
+    optimistic tie order some reports use) before the id tie-break."""
     df, keys = _groups(df, group)
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(score).desc_nulls_last(), F.col(id_col).asc()]
+    ties = [F.col("label").desc()] if positives_first else []
+    order = ([F.col(k).asc_nulls_first() for k in keys] + [F.col(score).desc_nulls_last()] + ties
+             + [F.col(id_col).asc()])
     numbered = global_row_number(df, order, "_grn")
     base = numbered.groupBy(*keys).agg(F.min("_grn").alias("_base"))
     out = numbered.join(checked_broadcast(base), keys).withColumn(
@@ -76,8 +81,9 @@ def top_count(n: Column, k: float) -> Column:
     return F.floor(n.cast("double") * F.lit(k / 100.0)).cast("long")
 
 
-def flag_top_percent(df: DataFrame, k: float, group: list[str] | None = None) -> DataFrame:
-    ranked = ranks_in_group(df, group)
+def flag_top_percent(df: DataFrame, k: float, group: list[str] | None = None,
+                     positives_first: bool = False) -> DataFrame:
+    ranked = ranks_in_group(df, group, positives_first=positives_first)
     ranked, keys = _groups(ranked, group)
     sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     out = ranked.join(checked_broadcast(sizes), keys).withColumn(
@@ -85,9 +91,10 @@ def flag_top_percent(df: DataFrame, k: float, group: list[str] | None = None) ->
     return out.drop(_ALL) if keys == [_ALL] else out
 
 
-def metrics_at_k(df: DataFrame, ks=TOP_PERCENTS, group: list[str] | None = None) -> DataFrame:
+def metrics_at_k(df: DataFrame, ks=TOP_PERCENTS, group: list[str] | None = None,
+                 positives_first: bool = False) -> DataFrame:
     """Precision, recall and F1 when the top k percent by score are flagged."""
-    ranked = ranks_in_group(df, group)
+    ranked = ranks_in_group(df, group, positives_first=positives_first)
     ranked, keys = _groups(ranked, group)
     sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == 1).alias("_p"))
     with_n = ranked.join(checked_broadcast(sizes), keys)

@@ -80,11 +80,13 @@ def distinct_projects(projects: DataFrame) -> DataFrame:
     return projects.dropDuplicates(["projectid"])
 
 
-def funding_label(projects: DataFrame, late_after: int = LATE_AFTER_DAYS) -> DataFrame:
+def funding_label(projects: DataFrame, late_after: int = LATE_AFTER_DAYS, unfunded: int | None = 0) -> DataFrame:
     """target = 1 when whole days from posting to full funding exceed ``late_after``;
-    a project never funded gets 0."""
+    a project never funded gets ``unfunded`` (0 by default, as if on time)."""
     elapsed = whole_days_between("date_posted", "datefullyfunded")
-    return projects.withColumn("target", F.when(elapsed > late_after, 1).otherwise(0).cast("int"))
+    target = (F.when(F.col("datefullyfunded").isNull(), F.lit(unfunded))
+              .when(elapsed > late_after, F.lit(1)).otherwise(F.lit(0)))
+    return projects.withColumn("target", target.cast("int"))
 
 
 def fold_roles(folds: list[Fold], ts: str = "date_posted") -> Column:

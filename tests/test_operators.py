@@ -225,3 +225,10 @@ def test_distributed_forward_fill_matches_pandas(spark):
     expected = pd.Series(values, dtype="float64").ffill()
     for i, e in enumerate(expected):
         assert (got[i] is None and np.isnan(e)) or got[i] == e
+
+
+def test_positives_first_tie_order(spark):
+    df = spark.createDataFrame([(1, 0.9, 1), (2, 0.5, 0), (3, 0.5, 1), (4, 0.1, 0)],
+                               "id long, score double, label int")
+    row = M.metrics_at_k(df, [50], positives_first=True).first()
+    assert (row["precision"], row["recall"]) == (1.0, 1.0)
