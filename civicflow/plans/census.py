@@ -32,32 +32,33 @@ def _age_count(b: int) -> Column:
     return F.col(f"b01001_{2 + b:03d}e") + F.col(f"b01001_{26 + b:03d}e")
 
 
+def _share_groups() -> dict[str, list[str]]:
+    """Band count expressions (SQL) of each group."""
+    return {
+        "age": [f"b01001_{2 + b:03d}e + b01001_{26 + b:03d}e" for b in range(1, AGE_BANDS + 1)],
+        "race": list(RACE_CODES),
+        "income": list(INCOME_CODES),
+        "sex": [MALE_TOTAL, FEMALE_TOTAL],
+    }
+
+
 def demographic_shares(census: DataFrame) -> DataFrame:
     """Long table of band counts and their percentage within each group.
 
     Totals are computed inside each wide row before the unpivot, so there is no
-    aggregation and no shuffle: a pure per-row projection.
+    aggregation and no shuffle: a pure per-row projection (written as SQL
+    expressions, so the whole projection is built in one call).
     """
-    groups = {
-        "age": [_age_count(b) for b in range(1, AGE_BANDS + 1)],
-        "race": [F.col(c) for c in RACE_CODES],
-        "income": [F.col(c) for c in INCOME_CODES],
-        "sex": [F.col(MALE_TOTAL), F.col(FEMALE_TOTAL)],
-    }
-    named, rows = [], []
-    for grp, counts in groups.items():
+    staged, rows = ["concat(state, county) AS fips", "year"], []
+    for grp, counts in _share_groups().items():
         names = [f"_{grp}_{band}" for band in range(1, len(counts) + 1)]
-        named += [c.cast("double").alias(n) for c, n in zip(counts, names)]
-        named.append(sum_present(counts).alias(f"_{grp}_total"))
-        total = F.col(f"_{grp}_total")
+        staged += [f"CAST({c} AS DOUBLE) AS {n}" for c, n in zip(counts, names)]
+        staged.append(" + ".join(f"coalesce(CAST({c} AS DOUBLE), 0D)" for c in counts) + f" AS _{grp}_total")
+        total = f"_{grp}_total"
         for band, n in enumerate(names, start=1):
-            count = F.col(n)
-            share = F.when(count.isNotNull() & (total != 0), F.lit(100.0) * count / total)
-            rows.append(F.struct(F.lit(grp).alias("grp"), F.lit(band).alias("band"), count.alias("count"),
-                                 total.alias("total"), share.alias("share")))
-    # Bands and totals are columns first, so the unpivot only references them.
-    staged = with_fips(census).select("fips", "year", *named)
-    return staged.select("fips", "year", F.inline(F.array(*rows)))
+            rows.append(f"named_struct('grp', '{grp}', 'band', {band}, 'count', {n}, 'total', {total}, "
+                        f"'share', CASE WHEN {n} IS NOT NULL AND {total} <> 0 THEN 100D * {n} / {total} END)")
+    return census.selectExpr(*staged).selectExpr("fips", "year", f"inline(array({', '.join(rows)}))")
 
 
 def _year_measures(y: int) -> dict[str, Column]:
