@@ -76,8 +76,28 @@ def upsert_current_incidents(spark: SparkSession, source: str, areas: DataFrame,
         _write_batch(named.select(*UPSERT_COLUMNS), log, batch_id)
 
     _run(_current_state(stream), sink, f"{root}/checkpoint")
-    changes = _read_log(spark, log, _UPSERT_SCHEMA)
-    return latest_version(changes.select(*UPSERT_COLUMNS), "id", "updated_on").select(*UPSERT_COLUMNS)
+    return compact_current(spark, root)
+
+
+def compact_current(spark: SparkSession, root: str) -> DataFrame:
+    """Write the maintained table: the newest snapshot merged with the change
+    batches logged after it, saved as a new snapshot folder ``through=<batch>``
+    (earlier snapshots and logs are left in place, so a failed write loses
+    nothing).  Returns the newest snapshot."""
+    log, snaps = f"{root}/changes", f"{root}/snapshot"
+    changes = _read_log(spark, log, _UPSERT_SCHEMA + ", batch int")
+    last_batch = changes.agg(F.max("batch")).first()[0] if "batch" in changes.columns else None
+    previous = _read_log(spark, snaps, _UPSERT_SCHEMA + ", through int")
+    through = previous.agg(F.max("through")).first()[0] if "through" in previous.columns else None
+    if last_batch is not None and (through is None or last_batch > through):
+        fresh = changes.filter(F.col("batch") > F.lit(-1 if through is None else through)).select(*UPSERT_COLUMNS)
+        if through is not None:
+            fresh = previous.filter(F.col("through") == through).select(*UPSERT_COLUMNS).unionByName(fresh)
+        latest_version(fresh, "id", "updated_on").write.mode("overwrite").parquet(f"{snaps}/through={last_batch}")
+        through = last_batch
+    if through is None:
+        return spark.createDataFrame([], _UPSERT_SCHEMA)
+    return spark.read.parquet(snaps).filter(F.col("through") == through).select(*UPSERT_COLUMNS)
 
 
 _UPSERT_SCHEMA = ("id bigint, case_number string, date timestamp_ntz, year int, primary_type string, "
