@@ -80,24 +80,32 @@ def upsert_current_incidents(spark: SparkSession, source: str, areas: DataFrame,
 
 
 def compact_current(spark: SparkSession, root: str) -> DataFrame:
-    """Write the maintained table: the newest snapshot merged with the change
-    batches logged after it, saved as a new snapshot folder ``through=<batch>``
-    (earlier snapshots and logs are left in place, so a failed write loses
-    nothing).  Returns the newest snapshot."""
+    """The maintained current-incident table (see ``_compact``)."""
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest_version(rows.select(*UPSERT_COLUMNS), "id", "updated_on").select(*UPSERT_COLUMNS)
+
+    return _compact(spark, root, _UPSERT_SCHEMA, list(UPSERT_COLUMNS), merge)
+
+
+def _compact(spark: SparkSession, root: str, schema: str, columns: list[str], merge) -> DataFrame:
+    """Write the maintained table: ``merge`` of the newest snapshot and the
+    change batches logged after it, saved as a new snapshot folder
+    ``through=<batch>`` (earlier snapshots and logs stay in place, so a failed
+    write loses nothing).  Returns the newest snapshot."""
     log, snaps = f"{root}/changes", f"{root}/snapshot"
-    changes = _read_log(spark, log, _UPSERT_SCHEMA + ", batch int")
+    changes = _read_log(spark, log, schema + ", batch int")
     last_batch = changes.agg(F.max("batch")).first()[0] if "batch" in changes.columns else None
-    previous = _read_log(spark, snaps, _UPSERT_SCHEMA + ", through int")
+    previous = _read_log(spark, snaps, schema + ", through int")
     through = previous.agg(F.max("through")).first()[0] if "through" in previous.columns else None
     if last_batch is not None and (through is None or last_batch > through):
-        fresh = changes.filter(F.col("batch") > F.lit(-1 if through is None else through)).select(*UPSERT_COLUMNS)
+        fresh = changes.filter(F.col("batch") > F.lit(-1 if through is None else through)).select(*columns)
         if through is not None:
-            fresh = previous.filter(F.col("through") == through).select(*UPSERT_COLUMNS).unionByName(fresh)
-        latest_version(fresh, "id", "updated_on").write.mode("overwrite").parquet(f"{snaps}/through={last_batch}")
+            fresh = previous.filter(F.col("through") == through).select(*columns).unionByName(fresh)
+        merge(fresh).write.mode("overwrite").parquet(f"{snaps}/through={last_batch}")
         through = last_batch
     if through is None:
-        return spark.createDataFrame([], _UPSERT_SCHEMA)
-    return spark.read.parquet(snaps).filter(F.col("through") == through).select(*UPSERT_COLUMNS)
+        return merge(spark.createDataFrame([], schema))
+    return spark.read.parquet(snaps).filter(F.col("through") == through).select(*columns)
 
 
 _UPSERT_SCHEMA = ("id bigint, case_number string, date timestamp_ntz, year int, primary_type string, "
@@ -179,12 +187,16 @@ def enrichment_stream(spark: SparkSession, source: str, areas: DataFrame, polygo
         _write_batch(enriched.unionByName(markers), log, batch_id)
 
     _run(_current_state(stream), sink, f"{root}/checkpoint")
-    changes = _read_log(spark, log, ", ".join(f"{c} {t}" for c, t in _ENRICHED_TYPES)
-                        + ", updated_on timestamp_ntz, _marker boolean")
-    newest = changes.groupBy("id").agg(F.max("updated_on").alias("_newest"))
-    rows = changes.join(newest, "id").filter((F.col("updated_on") == F.col("_newest")) & ~F.col("_marker"))
-    # A batch that only saw an older copy re-emits the unchanged current version.
-    return rows.dropDuplicates(["id", "bgid"]).select(*ENRICHED_STREAM_COLUMNS)
+    schema = ", ".join(f"{c} {t}" for c, t in _ENRICHED_TYPES) + ", updated_on timestamp_ntz, _marker boolean"
+    columns = [*ENRICHED_STREAM_COLUMNS, "updated_on", "_marker"]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("id").agg(F.max("updated_on").alias("_newest"))
+        kept = rows.join(newest, "id").filter((F.col("updated_on") == F.col("_newest")) & ~F.col("_marker"))
+        # A batch that only saw an older copy re-emits the unchanged current version.
+        return kept.dropDuplicates(["id", "bgid"]).select(*columns)
+
+    return _compact(spark, root, schema, columns, merge).select(*ENRICHED_STREAM_COLUMNS)
 
 
 _ENRICHED_TYPES = (("id", "bigint"), ("bgid", "string"), ("date", "timestamp_ntz"), ("primary_type", "string"),
