@@ -18,7 +18,6 @@ from civicflow.functions.columns import null_if_negative, percent, week_ending_m
 from civicflow.operators.dedup import latest_version
 from civicflow.operators.joins import checked_broadcast
 from civicflow.operators.ordered import top_n_per_group
-from civicflow.operators.profile import exact_quantiles
 from civicflow.operators.spatial import point_in_polygon_join
 from civicflow.session import cut_lineage, output_dir
 from civicflow.sources.tables import read_table
@@ -293,21 +292,16 @@ def demographic_median_profile(enriched: DataFrame, approximate: bool = False,
                                accuracy: int = 100_000) -> DataFrame:
     """Median of each demographic per offence type and year.
 
-    Exact by default (distributed order statistics); ``approximate`` uses a
-    fixed-size quantile sketch per group for very large inputs.
+    The values come from the block-group census, a fixed-size dimension, so a
+    group has at most as many distinct values as there are block groups: the
+    exact median (which keeps a count per distinct value, merged map-side) is
+    bounded however many incidents there are.  ``approximate`` uses a
+    fixed-size quantile sketch per group instead.
     """
     long = enriched.select("primary_type", event_year().alias("year"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("demographic"), F.col(c).cast("double").alias("value")) for c in DEMOGRAPHICS])))
-    if approximate:
-        med = long.groupBy("primary_type", "year", "demographic").agg(
-            F.percentile_approx("value", 0.5, accuracy).alias("median"))
-        return med.select("primary_type", "year", "demographic", "median")
-    long = cut_lineage(long)
-    groups = long.select("primary_type", "year").distinct().select(
-        "primary_type", "year", F.explode(F.array(*[F.lit(c) for c in DEMOGRAPHICS])).alias("demographic"))
-    med = exact_quantiles(long, ["primary_type", "year", "demographic"], "value", [0.5]).withColumnRenamed(
-        "quantile", "median").drop("q")
-    return groups.join(med, ["primary_type", "year", "demographic"], "left")
+    median = F.percentile_approx("value", 0.5, accuracy) if approximate else F.median("value")
+    return long.groupBy("primary_type", "year", "demographic").agg(median.cast("double").alias("median"))
 
 
 def ingest(incidents: DataFrame, areas: DataFrame, start: dt.datetime = FEED_START,
