@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from civicflow.operators import metrics as M
 from civicflow.operators.features import (bin_by_edges, column_medians, fill_from, holdout_role, indicator_name,
                                           levels_of, one_hot, quantile_edges)
-from civicflow.operators.profile import correlation_matrix, histograms, summary_stats
+from civicflow.operators.profile import box_plot_stats, correlation_matrix, histograms, null_counts, summary_stats
 from civicflow.operators.regression import logistic_l2
 from civicflow.sources.tables import read_table
 
@@ -400,3 +400,34 @@ SELECT col_a, col_b,
        ELSE 0.0 END AS corr
 FROM p GROUP BY col_a, col_b
 """
+
+
+BOX_PLOT_COLUMNS = ("monthlyincome", "debtratio")
+
+
+def credit_null_counts_job(spark, data_dir):
+    """Missing values per credit column."""
+    return null_counts(_credit(spark, data_dir))
+
+
+def credit_box_plot_stats_job(spark, data_dir):
+    """Box-and-whisker statistics of monthly income and debt ratio, with outlier counts."""
+    return box_plot_stats(_credit(spark, data_dir), list(BOX_PLOT_COLUMNS))
+
+
+CREDIT_NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM credit"
+    for c in ("personid", *NUMERIC[:3], "zipcode", *NUMERIC[3:]))
+
+CREDIT_BOX_PLOT_STATS_SQL = f"""
+WITH l AS (SELECT col AS "column", v FROM (SELECT CAST(monthlyincome AS DOUBLE) AS monthlyincome,
+                                                  CAST(debtratio AS DOUBLE) AS debtratio FROM credit)
+           UNPIVOT (v FOR col IN ({", ".join(BOX_PLOT_COLUMNS)}))),
+q AS (SELECT "column", quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM l GROUP BY "column")
+SELECT q."column", q1, median, q3, q3 - q1 AS iqr,
+  min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN l ON q."column" = l."column" GROUP BY q."column", q1, median, q3
+"""

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from civicflow.functions.columns import flag_not_equal, whole_days_between
 from civicflow.operators.features import (column_medians, column_modes, indicator_name, levels_of, one_hot,
                                           vocabulary)
-from civicflow.operators.profile import box_plot_stats, missing_patterns, null_counts
+from civicflow.operators.profile import (box_plot_stats, correlation_matrix, missing_patterns, null_counts,
+                                         summary_stats)
 from civicflow.session import output_dir
 from civicflow.sources.tables import SCHEMAS, read_table
 
@@ -332,3 +333,25 @@ SELECT concat_ws(',', {", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c i
        count(*) AS rows
 FROM projects GROUP BY pattern
 """
+
+
+PROFILED_NUMERIC = (PRICE, STUDENTS, "school_latitude", "school_longitude")
+
+
+def project_summary_stats_job(spark, data_dir):
+    """Count, mean, deviation, extremes and quartiles of the numeric project columns."""
+    return summary_stats(_projects(spark, data_dir), list(PROFILED_NUMERIC))
+
+
+def project_correlation_matrix_job(spark, data_dir):
+    """Pairwise Pearson correlations among the numeric project columns."""
+    return correlation_matrix(_projects(spark, data_dir), list(PROFILED_NUMERIC))
+
+
+PROJECT_SUMMARY_STATS_SQL = f"""
+SELECT "column", count(v) AS count, avg(v) AS mean, CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std,
+  min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+  max(v) AS max
+FROM projects UNPIVOT INCLUDE NULLS (v FOR "column" IN ({", ".join(PROFILED_NUMERIC)}))
+GROUP BY "column"
+"""
