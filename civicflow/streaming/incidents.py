@@ -153,8 +153,15 @@ def weekly_counts_stream(spark: SparkSession, source: str, root: str, files_per_
         _week_deltas, _DELTA_SCHEMA, _WEEK_STATE_SCHEMA, "append", "NoTimeout")
     log = f"{root}/week_changes"
 
+    updates = f"{root}/week_updates"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.groupBy("week").agg(F.sum("delta").alias("delta")), log, batch_id)
+        # The new totals of the weeks this batch touched (late records included).
+        logged = spark.read.parquet(log).filter(F.col("batch") <= batch_id)
+        touched = logged.filter(F.col("batch") == batch_id).select("week")
+        totals = logged.join(touched, "week", "left_semi").groupBy("week").agg(F.sum("delta").alias("incidents"))
+        _write_batch(totals, updates, batch_id)
 
     query = (deltas.writeStream.outputMode("append").foreachBatch(sink)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
