@@ -322,24 +322,41 @@ def merge_current(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_version(existing.select(*updates.columns).unionByName(updates), "id", "updated_on")
 
 
-def write_current_table(current: DataFrame, path: str) -> DataFrame:
-    """Replace the current table at ``path`` (partitioned by year) with ``current``.
+def committed_version(spark: SparkSession, root: str) -> int | None:
+    """Newest version of the current table whose write finished (see
+    ``write_current_table``), or None before the first one."""
+    try:
+        commits = spark.read.parquet(f"{root}/_commits")
+    except Exception:
+        return None
+    return commits.agg(F.max("version")).first()[0]
 
-    ``current`` may be derived from the table being replaced, so it is first
-    materialised in the checkpoint folder.
-    """
-    stable = cut_lineage(current)
-    stable.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("year").parquet(path)
-    back = current.sparkSession.read.parquet(path)
+
+def read_current_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current table as of its newest committed version (partitioned by year)."""
+    version = committed_version(spark, root)
+    if version is None:
+        return None
+    back = spark.read.parquet(f"{root}/data/version={version}")
     return back.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in INGEST_COLUMNS])
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+def write_current_table(current: DataFrame, root: str) -> DataFrame:
+    """Write ``current`` as the next version of the current table and return it.
+
+    Each version goes to its own folder, partitioned by year, and is recorded
+    in a commit folder only after the data write succeeds.  A stop in the
+    middle leaves the previous committed version as the table, so a rerun
+    neither loses versions nor sees a half-written one; nothing is
+    overwritten that a reader may be using.
+    """
+    spark = current.sparkSession
+    version = (committed_version(spark, root) or 0) + 1
+    (current.repartition("year").write.mode("overwrite").partitionBy("year")
+     .parquet(f"{root}/data/version={version}"))
+    spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
+        f"{root}/_commits/version={version}")
+    return read_current_table(spark, root)
 
 
 # Jobs over a folder of input tables.
@@ -472,9 +489,9 @@ def approx_demographic_profile_job(spark, data_dir):
 def incident_ingest_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the feed into the current-incident table (partitioned by year)."""
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
-    path = table_path or output_dir(spark, f"incident_current/{tag}")
+    path = table_path or output_dir(spark, f"incident_current/v2-{tag}")
     updates = ingest(read_table(spark, data_dir, "incidents"), _areas(spark, data_dir))
-    return write_current_table(merge_current(read_if_exists(spark, path), updates), path)
+    return write_current_table(merge_current(read_current_table(spark, path), updates), path)
 
 
 # Reference SQL (DuckDB, one view per input table).
