@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import metrics as M
-from civicflow.operators.classifiers import assemble, fit_and_score
+from civicflow.operators.classifiers import assemble, fit_and_score, settings_used
 from civicflow.operators.features import column_medians
 from civicflow.operators.knn import knn_scores
 from civicflow.plans.projects import (FLAG_COLUMNS, NUMERIC_FEATURES, PRICE, STUDENTS, assign_folds,
@@ -75,7 +75,8 @@ def score_configs(folds, families, grids=GRIDS, parallelism: int = 4) -> DataFra
         family, params, f, train, test, n = config
         scored = fit_and_score(family, params, train, test, "target", n)
         return scored.select(F.lit(f).alias("fold"), F.lit(family).alias("model"),
-                             F.lit(json.dumps(params, sort_keys=True)).alias("params"), "projectid",
+                             F.lit(json.dumps(settings_used(family, params), sort_keys=True)).alias("params"),
+                             "projectid",
                              F.col("target").alias("label"), F.col("score").cast("double"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -117,7 +118,7 @@ def refit_best(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
         F.desc("precision"), F.desc_nulls_last("auc"), "model", "params", "fold").first()
     last = max(folds)
     train, test, n = folds[last]
-    params = json.loads(best["params"])
+    params = {k: v for k, v in json.loads(best["params"]).items() if k != "max_depth_used"}
     scored = fit_and_score(best["model"], params, train, test, "target", n)
     return scored.select(F.lit(last).alias("fold"), F.lit(best["model"]).alias("model"),
                          F.lit(best["params"]).alias("params"), "projectid",
