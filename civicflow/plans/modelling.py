@@ -125,7 +125,8 @@ def refit_best(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
                          F.col("target").alias("label"), F.col("score").cast("double"))
 
 
-def knn_fold_one(spark: SparkSession, data_dir: str, k: int = 5, approximate: bool = False) -> DataFrame:
+def knn_fold_one(spark: SparkSession, data_dir: str, k: int = 5, approximate: bool = False,
+                 weights: str = "uniform") -> DataFrame:
     """Late-funding share among each fold-1 test project's k nearest training
     projects (price and students reached filled with the training median,
     three 0/1 flags; Euclidean; ties by projectid)."""
@@ -140,7 +141,7 @@ def knn_fold_one(spark: SparkSession, data_dir: str, k: int = 5, approximate: bo
         F.coalesce(F.col(c), F.lit(meds.get(c))).cast("double").alias(c) for c in NUMERIC_FEATURES])
     features = [PRICE, STUDENTS, *FLAG_COLUMNS]
     return knn_scores(filled.filter(F.col("role") == "train"), filled.filter(F.col("role") == "test"),
-                      features, "projectid", "target", k, (PRICE, STUDENTS), approximate)
+                      features, "projectid", "target", k, (PRICE, STUDENTS), approximate, weights=weights)
 
 
 def project_logistic_regression_job(spark, data_dir):

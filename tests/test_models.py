@@ -11,7 +11,7 @@ from civicflow.operators.knn import knn_scores
 from civicflow.operators.regression import logistic_l2, ols
 
 
-def _brute_knn(train, test, k):
+def _brute_knn(train, test, k, weights="uniform"):
     ids = np.array([r[0] for r in train])
     y = np.array([r[1] for r in train], dtype=float)
     x = np.array([r[2:] for r in train], dtype=float)
@@ -21,7 +21,11 @@ def _brute_knn(train, test, k):
     for row in test:
         d = ((x - np.array(row[1:], dtype=float)) ** 2).sum(axis=1)
         idx = np.lexsort((np.arange(len(d)), d))[:k]
-        out[row[0]] = y[idx].mean()
+        if weights == "distance":
+            dist = np.sqrt(d[idx])
+            out[row[0]] = y[idx][dist == 0].mean() if (dist == 0).any() else (y[idx] / dist).sum() / (1 / dist).sum()
+        else:
+            out[row[0]] = y[idx].mean()
     return out
 
 
@@ -46,6 +50,18 @@ def test_knn_matches_brute_force_with_ties_and_outliers(spark, approximate):
         assert same == 1.0
 
 
+def test_distance_weighted_knn(spark):
+    rng = np.random.default_rng(9)
+    train = [(f"t{i:03d}", int(rng.random() < 0.4), float(rng.integers(0, 20)), float(rng.integers(0, 20)))
+             for i in range(200)]
+    test = [(f"q{i:02d}", float(rng.integers(0, 20)), float(rng.integers(0, 20))) for i in range(40)]
+    tdf = spark.createDataFrame(train, "id string, y int, a double, b double")
+    qdf = spark.createDataFrame(test, "id string, a double, b double")
+    got = {r["id"]: r["score"] for r in knn_scores(tdf, qdf, ["a", "b"], "id", "y", 5, weights="distance").collect()}
+    expected = _brute_knn(train, test, 5, "distance")
+    assert all(math.isclose(got[i], expected[i], rel_tol=1e-9) for i in expected)
+
+
 def test_ols_matches_numpy(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(300, 2))
