@@ -99,12 +99,16 @@ def cleaned_jurisdictions(stacked: DataFrame) -> DataFrame:
         *[parse_numeric(m).alias(m) for m in MEASURES])
 
 
-def rollup(cleaned: DataFrame, mask_negative: bool = True) -> DataFrame:
+def rollup(cleaned: DataFrame, mask_negative: bool = True, mask_first: bool = False) -> DataFrame:
     """County sums per year, side by side; only counties present in every year.
 
     Sums skip NULLs (0 when a county has none).  Negative sums (sentinels) become
-    0 after summing, so a sentinel in one jurisdiction zeroes its county.
+    0 after summing, so a sentinel in one jurisdiction zeroes its county;
+    ``mask_first`` drops negative jurisdiction values before summing instead.
     """
+    if mask_first:
+        cleaned = cleaned.select(*[F.when(F.col(m) >= 0, F.col(m)).alias(m) if m in MEASURES else F.col(m)
+                                   for m in cleaned.columns])
     aggs = []
     for y in YEARS:
         aggs.append(F.count_if(F.col("year") == y).alias(f"_rows_{y}"))

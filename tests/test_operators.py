@@ -232,3 +232,15 @@ def test_positives_first_tie_order(spark):
                                "id long, score double, label int")
     row = M.metrics_at_k(df, [50], positives_first=True).first()
     assert (row["precision"], row["recall"]) == (1.0, 1.0)
+
+
+def test_sentinel_zeroes_county_unless_masked_first(spark):
+    from civicflow.plans.survey import MEASURES, rollup
+
+    rows = []
+    for year in (2008, 2012, 2016):
+        for v in (40.0, -999999.0):
+            rows.append((year, "01001", *[v] * len(MEASURES)))
+    df = spark.createDataFrame(rows, "year int, fips string, " + ", ".join(f"{m} double" for m in MEASURES))
+    assert rollup(df).first()["polling_locations_2008"] == 0.0
+    assert rollup(df, mask_first=True).first()["polling_locations_2008"] == 40.0
