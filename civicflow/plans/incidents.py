@@ -425,8 +425,9 @@ def incident_block_groups_job(spark, data_dir):
     return incident_block_groups(_current(spark, data_dir, "location"), read_table(spark, data_dir, "block_groups"))
 
 
-def incident_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Enriched incident table, written with its quarantine rows and drop counts.
+def enrich_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Write the enriched incident table, the quarantine of dropped incidents
+    beside it and the drop counts per reason; returns the folder holding them.
 
     The spatial match is computed once and materialised in the checkpoint
     folder; the enriched table and the quarantine are both derived from it.
@@ -447,14 +448,20 @@ def incident_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | N
     drops.write.mode("overwrite").parquet(f"{root}/quarantine")
     spark.read.parquet(f"{root}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).write.mode(
         "overwrite").parquet(f"{root}/drop_counts")
+    return root
+
+
+def incident_enrichment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Enriched incident table, written with its quarantine rows and drop counts."""
+    root = enrich_with_quarantine(spark, data_dir, out_dir)
     return spark.read.parquet(f"{root}/enriched").select(*ENRICHED_COLUMNS)
 
 
-def enrichment_drops_job(spark, data_dir):
-    """Quarantine report: current incidents the enrichment leaves out, with the first reason."""
-    current = _current(spark, data_dir, "date", "primary_type", "location")
-    return enrichment_drops(current, read_table(spark, data_dir, "block_groups"),
-                            read_table(spark, data_dir, "bg_census"))
+def enrichment_drops_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine report: current incidents the enrichment leaves out, with the
+    first reason; written beside the enriched table."""
+    root = enrich_with_quarantine(spark, data_dir, out_dir)
+    return spark.read.parquet(f"{root}/quarantine").select("id", "date", "primary_type", "reason")
 
 
 def block_group_rates_job(spark, data_dir):
