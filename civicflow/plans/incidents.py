@@ -188,10 +188,17 @@ def weekly_counts(current: DataFrame, after: dt.datetime = dt.datetime(2017, 2,
 
 
 def fill_weeks(counts: DataFrame) -> DataFrame:
-    """Add zero rows for the missing Mondays between the first and last week."""
-    bounds = counts.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
-    spine = bounds.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    """Add zero rows for the missing Mondays between the first and last week.
+
+    The weekly counts (one row per week) are materialised once, so the range
+    and the join read them instead of recomputing the incident pipeline."""
+    counts = cut_lineage(counts)
+    bounds = counts.agg(F.min("week").alias("lo"), F.max("week").alias("hi")).first()
+    spark = counts.sparkSession
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "week date, incidents bigint")
+    spine = spark.range(1).select(F.explode(F.sequence(
+        F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 7 DAYS"))).alias("week"))
     return spine.join(counts, "week", "left").select(
         "week", F.coalesce(F.col("incidents"), F.lit(0)).cast("long").alias("incidents"))
 
