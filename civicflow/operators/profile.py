@@ -104,17 +104,12 @@ def null_counts(df: DataFrame) -> DataFrame:
 def missing_patterns(df: DataFrame) -> DataFrame:
     """Row counts per combination of NULL columns.
 
-    Only columns that are NULL somewhere take part; a pattern names them in
-    table order, joined by ','.  The set of such columns is bounded by the
-    schema; the grouped count is partially aggregated per task.
+    A pattern names the NULL columns of a row in table order, joined by ','
+    (the empty string when none is NULL); columns that are never NULL never
+    appear, so one grouped pass over the table suffices, partially aggregated
+    in every task.
     """
-    counts = null_counts(df).filter(F.col("nulls") > 0).collect()
-    nullable = [r["column"] for r in counts]
-    if not nullable:
-        pattern = F.lit("")
-    else:
-        pattern = F.concat_ws(",", F.filter(
-            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in nullable]), lambda x: x.isNotNull()))
+    pattern = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in df.columns])
     return df.groupBy(pattern.alias("pattern")).agg(F.count(F.lit(1)).alias("rows"))
 
 
