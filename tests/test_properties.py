@@ -49,3 +49,22 @@ def test_auc_matches_pair_counting(spark, rows):
     else:
         wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
         assert abs(got[0]["auc"] - wins / (len(pos) * len(neg))) < 1e-12
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-5, 5)), min_size=1, max_size=50),
+       st.integers(1, 6))
+def test_running_sums_match_cumulative_sum(spark, rows, parts):
+    from pyspark.sql import functions as F
+
+    from civicflow.operators.ordered import global_running_sums
+
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)], "id long, g int, v long")
+    got = {r["id"]: r["run"] for r in global_running_sums(df.repartition(parts), [F.col("g"), F.col("id")],
+                                                          {"run": "v"}).collect()}
+    ordered = sorted(range(len(rows)), key=lambda i: (rows[i][0], i))
+    total, expected = 0, {}
+    for i in ordered:
+        total += rows[i][1]
+        expected[i] = total
+    assert got == expected
