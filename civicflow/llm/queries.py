@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import bpe, packing, personal_data, quality_classifier, quality_rules, simhash
+from civicflow.llm import (
+    bpe,
+    license_scan,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    vector_search,
+    web_archive,
+)
 from civicflow.sources.tables import read_table
 
 #: Texts with at least this probability of good quality are accepted.
@@ -80,3 +90,25 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.size(f"personal.{kind}").cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(personal_data.span_list(kinds), 256).alias("base_sha256"),
         personal_data.span_list((*kinds, "other")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by inner product."""
+    return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names in set phrases or quotes from their notices."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return license_scan.with_licenses(docs).drop("text")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives and reads every capture back through the index."""
+    pages = read_table(spark, data_dir, "pages")
+    archive = web_archive.write_archive(pages)
+    wanted = pages.select(web_archive.index_keys(F.col("url"), F.col("page_id")).alias("index_key"))
+    number = pages.schema["page_id"].dataType
+    return web_archive.read_captures(archive, wanted).select(
+        F.col("record_key").cast(number).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(number).alias("refers_to"))
