@@ -122,12 +122,14 @@ class WordEncoder:
     def encode(self, word: str) -> list[int]:
         symbols = self._symbols(word + self.end)
         last: list[tuple[int, int]] = []  # length and id of the last token of each prefix
+        follows, found, step = self.follows, self.automaton.found, self.automaton.next.get
         state = 0
         for end, symbol in enumerate(symbols):
-            state = self.automaton.step(state, symbol)
-            for length, token in self.automaton.found[state]:
+            # The usual step stays on one entry; the automaton falls back to shorter ones otherwise.
+            state = step((state, symbol)) or self.automaton.step(state, symbol)
+            for length, token in found[state]:
                 start = end + 1 - length
-                if start == 0 or self.follows(last[start - 1][1], token):
+                if start == 0 or follows(last[start - 1][1], token):
                     last.append((length, token))
                     break
             else:

@@ -1,6 +1,6 @@
 """Packs documents into fixed-length token sequences along a space-filling curve.
 
-Each text becomes a hashed word vector, projected to a few dimensions.  The cell
+Each text becomes a vector of hashed character sequences, projected to a few dimensions.  The cell
 it falls in has a place on a Hilbert curve, which passes neighbouring cells one
 after another, so sorting by that place brings related documents together.  The
 documents of each stretch of the curve are then laid end to end and cut every
@@ -25,12 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.bpe import codes_for, read_definition
-from civicflow.llm.hashing import TokenHashes
 
 SEQUENCE_LENGTH = 4096
 DIMENSIONS = 4
 CELL_BITS = 12
-VECTOR_SLOTS = 4096
+VECTOR_BITS = 12
 #: Rows handed back at once; bounds the memory that a task's output takes.
 OUTPUT_ROWS = 500
 
@@ -66,18 +65,23 @@ def hilbert_places(cells: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
     return places
 
 
+def hashed_vector(text: str | None) -> np.ndarray:
+    """How many four-byte sequences of the text fall into each slot."""
+    data = (text or "").encode("utf-8")
+    sequences = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)) if len(data) > 3 else np.zeros(0, "<u4")
+    slots = sequences * np.uint32(2654435761) >> np.uint32(32 - VECTOR_BITS)
+    return np.bincount(slots, minlength=1 << VECTOR_BITS)
+
+
 def curve_place(text: Column) -> Column:
     """Place of each text on the curve."""
     @F.pandas_udf("long")
     def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        projection = np.random.default_rng(17).standard_normal((VECTOR_SLOTS, DIMENSIONS))
-        hashes = TokenHashes()
+        projection = np.random.default_rng(17).standard_normal((1 << VECTOR_BITS, DIMENSIONS))
         for texts in batches:
             points = np.zeros((len(texts), DIMENSIONS))
             for i, value in enumerate(texts):
-                words = (value or "").lower().split()
-                slots = np.fromiter(map(hashes.__getitem__, words), np.int64, len(words)) % VECTOR_SLOTS
-                counts = np.bincount(slots, minlength=VECTOR_SLOTS)
+                counts = hashed_vector(value)
                 points[i] = counts @ projection / max(np.sqrt(counts @ counts), 1)
             cells = (1 << CELL_BITS) / (1 + np.exp(-1.7 * np.clip(points, -20, 20)))
             yield pd.Series(hilbert_places(np.minimum(cells, (1 << CELL_BITS) - 1)))
