@@ -22,8 +22,8 @@ import hashlib
 import json
 import re
 from array import array
-from collections.abc import Iterator
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,44 +32,47 @@ from pyspark.sql import functions as F
 from civicflow.llm.storage import without
 
 NEVER = float("inf")
-PLAIN_CHUNK = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+PLAIN_CHUNK = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
-class SuffixAutomaton:
-    """Finds, at each position of a word, every vocabulary entry that ends there."""
+class SuffixAutomaton(dict):
+    """Finds, at each position of a word, every vocabulary entry that ends there.
 
-    def __init__(self, entries: dict[str, int]):
-        self.next: dict[tuple[int, str], int] = {}
-        self.shorter = [0]  # state of the longest other suffix that starts an entry
+    A state stands for the longest beginning of an entry that the word so far
+    ends with.  ``self[state << 21 | symbol]`` is the next state; steps that fall
+    back to a shorter beginning are remembered, up to ``limit`` steps in all.
+    """
+
+    def __init__(self, entries: dict[str, int], limit: int = 500_000):
+        super().__init__()
+        self.limit = 0  # nothing is remembered before all entries are in
+        self.shorter = [0]  # state of the longest shorter beginning
         self.found: list[tuple[tuple[int, int], ...]] = [()]  # (length, token), longest first
+        by_depth: dict[int, list[tuple[int, int, int]]] = {}
         for text, token in entries.items():
             state = 0
-            for symbol in text:
-                if (state, symbol) not in self.next:
-                    self.next[state, symbol] = len(self.shorter)
+            for depth, symbol in enumerate(map(ord, text)):
+                step = state << 21 | symbol
+                if step not in self:
+                    by_depth.setdefault(depth, []).append((state, symbol, len(self.shorter)))
+                    self[step] = len(self.shorter)
                     self.shorter.append(0)
                     self.found.append(())
-                state = self.next[state, symbol]
+                state = self[step]
             self.found[state] = ((len(text), token),)
-        by_depth = sorted(self._depths().items(), key=lambda item: item[1][0])
-        for state, (depth, parent, symbol) in by_depth:
-            if depth > 1:
-                self.shorter[state] = self.step(self.shorter[parent], symbol)
-            self.found[state] += self.found[self.shorter[state]]
-
-    def _depths(self) -> dict[int, tuple[int, int, str]]:
-        # Parents are numbered before their children and entered in that order.
-        depths = {0: 0}
-        out = {}
-        for (parent, symbol), state in self.next.items():
-            depths[state] = depths[parent] + 1
-            out[state] = (depths[state], parent, symbol)
-        return out
-
-    def step(self, state: int, symbol: str) -> int:
-        while state and (state, symbol) not in self.next:
-            state = self.shorter[state]
-        return self.next.get((state, symbol), 0)
+        for depth in sorted(by_depth):
+            for parent, symbol, state in by_depth[depth]:
+                if depth:
+                    self.shorter[state] = self[self.shorter[parent] << 21 | symbol]
+                self.found[state] += self.found[self.shorter[state]]
+        self.limit = limit
+
+    def __missing__(self, step: int) -> int:
+        state, symbol = step >> 21, step & 0x1FFFFF
+        target = self[self.shorter[state] << 21 | symbol] if state else 0
+        if len(self) < self.limit:
+            self[step] = target
+        return target
 
 
 class WordEncoder:
@@ -87,7 +90,7 @@ class WordEncoder:
         self.right_edge = cache(lambda token: self._edge(token, parts, 1))
         entries = {self._symbols(text): token for text, token in vocab.items()}
         self.automaton = SuffixAutomaton({s: t for s, t in entries.items() if len(s) == 1 or t in parts})
-        self.follows = lru_cache(500_000)(self._follows)
+        self.pairs = PairTests(self._follows)
 
     def _symbols(self, text: str) -> str:
         """One character per symbol: the last letter of a word differs from the same letter within."""
@@ -121,27 +124,40 @@ class WordEncoder:
 
     def encode(self, word: str) -> list[int]:
         symbols = self._symbols(word + self.end)
-        last: list[tuple[int, int]] = []  # length and id of the last token of each prefix
-        follows, found, step = self.follows, self.automaton.found, self.automaton.next.get
+        tokens: list[int] = []  # last token of each prefix
+        lengths: list[int] = []  # and how many symbols it has
+        automaton, found, pairs = self.automaton, self.automaton.found, self.pairs
         state = 0
-        for end, symbol in enumerate(symbols):
-            # The usual step stays on one entry; the automaton falls back to shorter ones otherwise.
-            state = step((state, symbol)) or self.automaton.step(state, symbol)
+        for end, symbol in enumerate(map(ord, symbols), 1):
+            state = automaton[state << 21 | symbol]
             for length, token in found[state]:
-                start = end + 1 - length
-                if start == 0 or follows(last[start - 1][1], token):
-                    last.append((length, token))
+                if length == end or pairs[tokens[end - length - 1] << 32 | token]:
+                    tokens.append(token)
+                    lengths.append(length)
                     break
             else:
-                raise ValueError(f"the vocabulary has no token for {symbol!r}")
-        ids, at = [], len(symbols) - 1
-        while at >= 0:
-            length, token = last[at]
-            ids.append(token)
-            at -= length
+                raise ValueError(f"the vocabulary has no token for {chr(symbol)!r}")
+        ids, end = [], len(symbols)
+        while end:
+            ids.append(tokens[end - 1])
+            end -= lengths[end - 1]
         return ids[::-1]
 
 
+class PairTests(dict):
+    """Remembers which tokens may follow each other; a key holds the left token in its upper half."""
+
+    def __init__(self, follows: Callable[[int, int], bool], limit: int = 500_000):
+        super().__init__()
+        self.follows, self.limit = follows, limit
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[pair] = self.follows(pair >> 32, pair & 0xFFFFFFFF)
+        return value
+
+
 class ChunkCodes(dict):
     """Ids and token texts of chunks without white space, each as joined bytes.
 
@@ -150,7 +166,7 @@ class ChunkCodes(dict):
     are remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 500_000):
+    def __init__(self, definition: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -162,20 +178,25 @@ class ChunkCodes(dict):
         model = parsed["model"]
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.words = WordEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self.word_ids = lru_cache(limit)(lambda word: array("I", self.words.encode(word)).tobytes())
-        # Letters with closing marks are most chunks; their words are known without the tokenizer's
-        # own splitting if it lower-cases letters and keeps the marks together.
-        self.plain = [w for w, _ in self.split(self.normalize("Ab.,"))] == ["ab", ".,"]
+        # Most chunks are letters with closing marks.  If the tokenizer lower-cases letters and keeps
+        # the marks apart from them, such a chunk is made of the ids of its two parts.
+        self.plain = self._words("Éb.,") == self._words("éb") + self._words(".,") and self._words("ab") == ["ab"]
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.texts = {i: t.encode("utf-8") for t, i in {**model["vocab"], **self.special}.items()}
 
+    def _words(self, piece: str) -> list[str]:
+        return [word for word, _ in self.split(self.normalize(piece))]
+
     def __missing__(self, chunk: str) -> bytes:
-        if self.plain and (simple := PLAIN_CHUNK.fullmatch(chunk)):
-            ids = b"".join(self.word_ids(w) for w in (simple[1].lower(), simple[2]) if w)
+        simple = PLAIN_CHUNK.fullmatch(chunk) if self.plain else None
+        if simple and (letters := simple[1].lower()) != chunk:
+            ids = self[letters] + (self[simple[2]] if simple[2] else b"")
+        elif simple and chunk.isascii():
+            ids = array("I", self.words.encode(chunk)).tobytes()
         else:
-            ids = b"".join(map(self._piece_ids, self.special_pattern.split(chunk)
-                               if self.special_pattern else [chunk]))
+            pieces = self.special_pattern.split(chunk) if self.special_pattern else [chunk]
+            ids = b"".join(map(self._piece_ids, pieces))
         if len(self) >= self.limit:
             self.clear()
         self[chunk] = ids
@@ -185,7 +206,7 @@ class ChunkCodes(dict):
         """Ids of a special token or of text without one."""
         if piece in self.special:
             return array("I", [self.special[piece]]).tobytes()
-        return b"".join(self.word_ids(word) for word, _ in self.split(self.normalize(piece))) if piece else b""
+        return b"".join(array("I", self.words.encode(word)).tobytes() for word in self._words(piece)) if piece else b""
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text, four bytes each."""
