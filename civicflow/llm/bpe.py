@@ -166,7 +166,7 @@ class ChunkCodes(dict):
     are remembered.
     """
 
-    def __init__(self, definition: str, limit: int = 300_000):
+    def __init__(self, definition: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
