@@ -97,6 +97,21 @@ def indicator_name(column: str, level: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", f"{column}_{level}")
 
 
+def indicator_names(column: str, levels: list[str]) -> list[str]:
+    """Indicator column of each level; levels whose names would be equal, letter case aside, are numbered."""
+    taken: set[str] = set()
+    names = []
+    for level in levels:
+        name = base = indicator_name(column, level)
+        n = 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{base}_{n}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def one_hot(df: DataFrame, levels: dict[str, list[str]], drop_source: bool = False) -> DataFrame:
     """One 0/1 column ``<column>_<level>`` per level; NULL gives all zeros.
 
@@ -105,7 +120,8 @@ def one_hot(df: DataFrame, levels: dict[str, list[str]], drop_source: bool = Fal
     """
     new_cols = []
     for c, lv in levels.items():
-        new_cols += [F.col(c).eqNullSafe(F.lit(level)).cast("int").alias(indicator_name(c, level)) for level in lv]
+        new_cols += [F.col(c).eqNullSafe(F.lit(level)).cast("int").alias(name)
+                     for level, name in zip(lv, indicator_names(c, lv))]
     keep = [c for c in df.columns if not (drop_source and c in levels)]
     return df.select(*keep, *new_cols)
 

@@ -44,7 +44,8 @@ def confusion_at(df: DataFrame, cutoffs=CUTOFFS, group: list[str] | None = None,
         pred = F.col(score) > F.lit(float(c))
         aggs += [F.count_if(pred & y).alias(f"tp{i}"), F.count_if(pred & ~y).alias(f"fp{i}"),
                  F.count_if(~pred & ~y).alias(f"tn{i}"), F.count_if(~pred & y).alias(f"fn{i}")]
-    wide = df.groupBy(*keys).agg(*aggs)
+    # One group in all gives one row even for an empty table.
+    wide = df.agg(*aggs).withColumn(_ALL, F.lit(0)) if keys == [_ALL] else df.groupBy(*keys).agg(*aggs)
     rows = F.array(*[F.struct(F.lit(float(c)).alias("cutoff"), F.col(f"tp{i}").alias("tp"),
                               F.col(f"fp{i}").alias("fp"), F.col(f"tn{i}").alias("tn"),
                               F.col(f"fn{i}").alias("fn")) for i, c in enumerate(cutoffs)])
@@ -153,8 +154,10 @@ def roc_auc(df: DataFrame, group: list[str] | None = None) -> DataFrame:
     df, keys = _groups(df, group)
     run = _running_within(_score_counts(df, keys), keys, descending=False)
     below0 = F.col("_c0") - F.col("_n0")
-    contrib = F.col("_n1") * (below0 + F.lit(0.5) * F.col("_n0"))
-    agg = run.groupBy(*keys).agg(F.sum(contrib).alias("_s"), F.first("_p").alias("_p"), F.first("_q").alias("_q"))
-    auc = F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("_s") / (F.col("_p") * F.col("_q")))
+    # Products of counts pass the range of long on large tables, so they are taken in double.
+    contrib = F.col("_n1").cast("double") * (below0 + F.lit(0.5) * F.col("_n0"))
+    sums = [F.sum(contrib).alias("_s"), F.first("_p").alias("_p"), F.first("_q").alias("_q")]
+    agg = run.agg(*sums).withColumn(_ALL, F.lit(0)) if keys == [_ALL] else run.groupBy(*keys).agg(*sums)
+    auc = F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("_s") / (F.col("_p").cast("double") * F.col("_q")))
     out = agg.select(*keys, auc.alias("auc"))
     return out.drop(_ALL) if keys == [_ALL] else out

@@ -41,6 +41,9 @@ def cross_products(df: DataFrame, terms: list[str], y: str, group: list[str] | N
     return grouped.collect()
 
 
+RANK_TOLERANCE = 1e-11
+
+
 def solve_ols(stats: Row, terms: list[str], intercept: str | None = "intercept") -> dict | None:
     """Coefficients, classical errors and fit statistics from one group's sums.
 
@@ -64,7 +67,8 @@ def solve_ols(stats: Row, terms: list[str], intercept: str | None = "intercept")
     if np.any(scale <= 0):
         return None
     scaled = xtx / np.outer(scale, scale)
-    if np.linalg.matrix_rank(scaled) < p:
+    # Collinear columns leave a smallest eigenvalue of rounding size, which grows with the rows summed.
+    if np.linalg.eigvalsh(scaled)[0] <= RANK_TOLERANCE:
         return None
     inv = np.linalg.inv(scaled) / np.outer(scale, scale)
     beta = inv @ xty

@@ -94,8 +94,9 @@ def county_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per county key with winners driving left joins to the survey
     (sums, changes, ratios), vote percentages, demographics and region.
 
-    ``in_regression_subset`` marks counties whose polling-location counts are
-    non-zero in every year (the subset the regressions use)."""
+    ``in_regression_subset`` marks counties whose polling locations changed
+    between every two election years (the subset the regressions use); an unknown
+    change does not rule a county out."""
     votes = read_table(spark, data_dir, "county_votes")
     census = read_table(spark, data_dir, "county_census")
     regions = region_hierarchy(read_table(spark, data_dir, "region_outline"))
@@ -117,15 +118,17 @@ def county_master(spark: SparkSession, data_dir: str) -> DataFrame:
     out = (winners.join(rolled, "fips", "left").join(change_wide, "fips", "left").join(ratios_wide, "fips", "left")
            .join(pct, "fips", "left").join(demo, "fips", "left")
            .withColumn("_sf", F.substring("fips", 1, 2)).join(checked_broadcast(region), "_sf", "left").drop("_sf"))
-    nonzero = F.lit(True)
-    for y in S.YEARS:
-        nonzero = nonzero & F.coalesce(F.col(f"polling_locations_{y}") != 0, F.lit(False))
-    return out.withColumn("in_regression_subset", nonzero)
+    changed = F.lit(True)
+    for period, _, _ in S.PERIODS:
+        changed = changed & ~F.col(f"polling_locations_pct_{period}").eqNullSafe(0.0)
+    return out.withColumn("in_regression_subset", changed)
 
 
 PANEL_ALIAS = {2010: 2008}
-PANEL_CHANGE_MEASURES = ("polling_locations", "registered_voters", "num_voters", "poll_workers", "white", "black",
-                         "asian", "hispanic", "median_income", "total_popn", "democrat", "republican")
+PANEL_RATIOS = ("provisional_per_voters", "voters_per_location", "workers_per_location")
+PANEL_PARTIES = ("democrat", "independent", "republican")
+PANEL_CHANGE_MEASURES = (*S.MEASURES, *PANEL_RATIOS, "median_age", *C.RACE_NAMES, "hispanic", "median_income",
+                         "total_popn", *PANEL_PARTIES)
 
 
 def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,21 +140,24 @@ def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = read_table(spark, data_dir, "county_votes")
     regions = region_hierarchy(read_table(spark, data_dir, "region_outline"))
     rolled = S.survey_rollup(spark, data_dir)
-    measures = ("registered_voters", "polling_locations", "num_voters", "poll_workers")
+    measures = S.MEASURES
     entities = census.select(F.concat("state", "county").alias("fips")).distinct()
     complete = entities.join(rolled.select("fips", *[f"{m}_{y}" for y in S.YEARS for m in measures]), "fips", "left")
     survey_long = complete.select("fips", F.inline(F.array(*[
         F.struct(F.lit(y).alias("year"), *[F.coalesce(F.col(f"{m}_{y}"), F.lit(0.0)).alias(m) for m in measures])
-        for y in S.YEARS])))
+        for y in S.YEARS]))).join(S.survey_ratios(rolled).select("fips", "year", *PANEL_RATIOS), ["fips", "year"], "left"
+                                  ).fillna(0.0, subset=list(PANEL_RATIOS))
     demo = C.demographics_panel(C.demographics_by_year(census), alias=PANEL_ALIAS).drop("name")
     shares = V.vote_share_pivot(V.vote_shares(votes)).withColumn("fips", pad_key("fips", 4)).groupBy(
-        "fips", "year").agg(F.avg("democrat").alias("democrat"), F.avg("republican").alias("republican"))
+        "fips", "year").agg(*[F.avg(p).alias(p) for p in PANEL_PARTIES])
     winners = V.county_winners(V.vote_shares(votes)).withColumn("fips", pad_key("fips", 4)).groupBy(
         "fips", "year").agg(F.min("party").alias("party"))
     region = regions.select(F.col("state_fips").alias("_sf"), "region")
     panel = (survey_long.join(demo, ["fips", "year"], "left").join(shares, ["fips", "year"], "left")
              .join(winners, ["fips", "year"], "left")
              .withColumn("_sf", F.substring("fips", 1, 2)).join(checked_broadcast(region), "_sf", "left").drop("_sf"))
+    # Negative incomes are codes for missing values.
+    panel = panel.withColumn("median_income", null_if_negative("median_income"))
     return C.panel_changes(panel, "fips", "year", list(PANEL_CHANGE_MEASURES))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.operators import metrics as M
-from civicflow.operators.features import (bin_by_edges, column_medians, fill_from, holdout_role, indicator_name,
+from civicflow.operators.features import (bin_by_edges, column_medians, fill_from, holdout_role, indicator_names,
                                           levels_of, one_hot, quantile_edges)
 from civicflow.operators.profile import box_plot_stats, correlation_matrix, histograms, null_counts, summary_stats
 from civicflow.operators.regression import logistic_l2
@@ -118,8 +118,8 @@ def credit_model(credit: DataFrame, seed: int = 0) -> DataFrame:
     binned = filled.withColumn("income_bin", bin_by_edges(F.col("monthlyincome"), edges))
     levels = levels_of(binned.filter(F.col("role") == "train"), ["zipcode"])
     encoded = one_hot(binned, levels)
-    features = [c for c in NUMERIC if c not in (LABEL, "monthlyincome")] + ["income_bin"] + [
-        indicator_name("zipcode", lv) for lv in levels["zipcode"]]
+    features = [c for c in NUMERIC if c not in (LABEL, "monthlyincome")] + ["income_bin"] + indicator_names(
+        "zipcode", levels["zipcode"])
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(encoded)
     model = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100).fit(
         assembled.filter(F.col("role") == "train"))

@@ -19,7 +19,7 @@ from civicflow.operators.dedup import latest_version
 from civicflow.operators.joins import checked_broadcast
 from civicflow.operators.ordered import top_n_per_group
 from civicflow.operators.spatial import point_in_polygon_join
-from civicflow.session import cut_lineage, output_dir
+from civicflow.session import cut_lineage, output_dir, path_status
 from civicflow.sources.tables import read_table
 
 DEMOGRAPHICS = ("total_population", "white_alone", "black_alone", "asian_alone", "hispanic_latino",
@@ -257,6 +257,9 @@ def enrichment_drops(current: DataFrame, polygons: DataFrame, bg_census: DataFra
     return _drops_from_matches(pts, matched, bg_census)
 
 
+DROP_REASONS = ("no_location", "no_block_group", "no_demographics")
+
+
 def _drops_from_matches(points: DataFrame, matched: DataFrame, bg_census: DataFrame) -> DataFrame:
     """Reasons for the incidents of ``points`` that have no enriched row, given
     their block-group matches."""
@@ -332,11 +335,9 @@ def merge_current(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
 def committed_version(spark: SparkSession, root: str) -> int | None:
     """Newest version of the current table whose write finished (see
     ``write_current_table``), or None before the first one."""
-    try:
-        commits = spark.read.parquet(f"{root}/_commits")
-    except Exception:
+    if path_status(spark, f"{root}/_commits") is None:
         return None
-    return commits.agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()[0]
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame | None:
@@ -449,12 +450,14 @@ def enrich_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     matched = cut_lineage(match_block_groups(located.drop("_located"), polygons))
     enriched = enrich(matched, census, _areas(spark, data_dir)).select(*ENRICHED_COLUMNS)
     drops = _drops_from_matches(points, matched, census)
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
-    root = out_dir or output_dir(spark, f"incident_enrichment/{tag}")
-    enriched.write.mode("overwrite").parquet(f"{root}/enriched")
-    drops.write.mode("overwrite").parquet(f"{root}/quarantine")
-    spark.read.parquet(f"{root}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).write.mode(
-        "overwrite").parquet(f"{root}/drop_counts")
+    # Every run has a folder of its own, so results of earlier runs stay readable.
+    root = out_dir or output_dir(spark, "incident_enrichment", fresh=True)
+    enriched.write.parquet(f"{root}/enriched")
+    drops.write.parquet(f"{root}/quarantine")
+    counts = [F.count_if(F.col("reason") == r).alias(r) for r in DROP_REASONS]
+    spark.read.parquet(f"{root}/quarantine").agg(*counts).select(F.inline(F.array(*[
+        F.struct(F.lit(r).alias("reason"), F.col(r).alias("rows")) for r in DROP_REASONS]))).write.parquet(
+        f"{root}/drop_counts")
     return root
 
 

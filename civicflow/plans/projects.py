@@ -10,14 +10,13 @@ statistics are grouped aggregations keyed by fold.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import flag_not_equal, whole_days_between
-from civicflow.operators.features import (column_medians, column_modes, indicator_name, levels_of, one_hot,
+from civicflow.operators.features import (column_medians, column_modes, indicator_names, levels_of, one_hot,
                                           vocabulary)
 from civicflow.operators.profile import (box_plot_stats, correlation_matrix, missing_patterns, null_counts,
                                          summary_stats)
@@ -169,8 +168,8 @@ def training_sets(projects: DataFrame, folds: list[Fold]) -> tuple[DataFrame, li
         *[F.coalesce(F.col(c), F.col(f"_f_{c}")).alias(c) for c in FILLED_CATEGORIES])
     levels = levels_of(distinct_projects(projects), list(FILLED_CATEGORIES))
     encoded = one_hot(filled, levels, drop_source=True)
-    features = [*NUMERIC_FEATURES, *FLAG_COLUMNS] + [indicator_name(c, lv) for c in FILLED_CATEGORIES
-                                                      for lv in levels[c]]
+    features = [*NUMERIC_FEATURES, *FLAG_COLUMNS] + [name for c in FILLED_CATEGORIES
+                                                      for name in indicator_names(c, levels[c])]
     return encoded, features
 
 
@@ -227,9 +226,8 @@ def project_dummies_job(spark, data_dir):
 def project_training_sets_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepared train and test rows of every fold, written one folder per fold and role."""
     prepared, _ = training_sets(_projects(spark, data_dir), temporal_folds())
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
-    path = out_dir or output_dir(spark, f"project_training_sets/{tag}")
-    prepared.write.mode("overwrite").partitionBy("fold", "role").parquet(path)
+    path = out_dir or output_dir(spark, "project_training_sets", fresh=True)
+    prepared.write.partitionBy("fold", "role").parquet(path)
     return spark.read.parquet(path)
 
 

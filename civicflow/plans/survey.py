@@ -9,7 +9,6 @@ county key instead of one aggregation and join per year.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +90,8 @@ def cleaned_jurisdictions(stacked: DataFrame) -> DataFrame:
     """Parsed measures, padded keys and the state exclusions, one row per input row."""
     jurisdiction = blank_to_null("jurisdiction")
     state = blank_to_null("state")
-    keep = (state.isNull() | (state != EXCLUDED_STATE)) & ~(
-        (state == COUNTY_ONLY_STATE) & ~F.coalesce(jurisdiction.contains("COUNTY"), F.lit(False)))
+    keep = ~state.eqNullSafe(EXCLUDED_STATE) & ~(
+        state.eqNullSafe(COUNTY_ONLY_STATE) & ~F.coalesce(jurisdiction.contains("COUNTY"), F.lit(False)))
     key = pad_key(blank_to_null("key"), 9)
     return stacked.filter(keep).select(
         "year", F.substring(key, 1, 5).alias("fips"),
@@ -200,8 +199,8 @@ def complete_counties(census: DataFrame, rolled: DataFrame,
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet (replacing what was there) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to a new folder and read it back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -210,10 +209,10 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def survey_rollup_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and roll up the survey files, write the county table together with
     the per-year parse-failure report, and return the written county table."""
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
-    root = out_dir or output_dir(spark, f"survey_rollup/{tag}")
+    # Every run has a folder of its own, so results of earlier runs stay readable.
+    root = out_dir or output_dir(spark, "survey_rollup", fresh=True)
     stacked = stacked_survey(spark, data_dir)
-    parse_failures(stacked).write.mode("overwrite").parquet(f"{root}/parse_failures")
+    parse_failures(stacked).write.parquet(f"{root}/parse_failures")
     return write_table(rollup(cleaned_jurisdictions(stacked)), f"{root}/county_survey")
 
 
@@ -273,7 +272,8 @@ c AS (
   SELECT year, substr(CASE WHEN length(key) = 9 THEN '0' || key ELSE key END, 1, 5) AS fips,
          {", ".join(f"{_num_sql(m)} AS {m}" for m in MEASURES)}
   FROM s
-  WHERE state <> 'WI' AND NOT (state = 'VA' AND jurisdiction NOT LIKE '%COUNTY%')
+  WHERE state IS DISTINCT FROM 'WI'
+    AND NOT (state IS NOT DISTINCT FROM 'VA' AND coalesce(jurisdiction, '') NOT LIKE '%COUNTY%')
 ),
 g AS (
   SELECT year, fips, {", ".join(f"coalesce(sum({m}), 0) AS {m}" for m in MEASURES)}

@@ -66,10 +66,11 @@ def winner_by_year(winners: DataFrame, years=ELECTION_YEARS) -> DataFrame:
         aggs += [F.max(F.when(F.col("year") == y, F.col("party"))).alias(f"_w{y}"),
                  F.count_if(F.col("year") == y).alias(f"_n{y}")]
     per_fips = winners.groupBy("fips").agg(*aggs)
-    return per_fips.select("fips", *[
-        F.when(F.col(f"_n{y}") > 1,
-               F.raise_error(F.concat(F.lit("several winners for one county key in one year: "), F.col("fips"))))
-        .otherwise(F.col(f"_w{y}")).cast("string").alias(f"winner_{y}") for y in years])
+    most = F.greatest(*[F.col(f"_n{y}") for y in years], F.lit(0))
+    problem = F.concat(F.lit("several winners for one county key in one year: "), F.coalesce("fips", F.lit("none")))
+    # As a filter the check runs whichever columns are read later.
+    checked = per_fips.filter(F.when(most > 1, F.raise_error(problem).cast("boolean")).otherwise(F.lit(True)))
+    return checked.select("fips", *[F.col(f"_w{y}").alias(f"winner_{y}") for y in years])
 
 
 def vote_pct_wide(pivot: DataFrame, years=ELECTION_YEARS) -> DataFrame:

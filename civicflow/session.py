@@ -85,6 +85,13 @@ def output_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{root}/civicflow-out/{name}"
 
 
+def path_status(spark: SparkSession, path: str):
+    """The file system's entry for ``path``, or None when there is none; other errors are raised."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(location) if files.exists(location) else None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and drop its lineage.
 

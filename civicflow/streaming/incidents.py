@@ -25,8 +25,8 @@ from civicflow.operators.dedup import latest_version
 from civicflow.operators.joins import checked_broadcast
 from civicflow.plans.incidents import (FEED_END, FEED_START, enrich, fill_weeks, match_block_groups,
                                        point_columns, with_community)
-from civicflow.session import output_dir
-from civicflow.sources.tables import read_stream, read_table
+from civicflow.session import output_dir, path_status
+from civicflow.sources.tables import read_stream, read_table, table_path
 
 UPSERT_COLUMNS = ("id", "case_number", "date", "year", "primary_type", "description", "arrest", "community_area",
                   "community", "updated_on", "x", "y")
@@ -55,10 +55,9 @@ def _write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
 
 
 def _read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(log_path)
-    except Exception:
+    if path_status(spark, log_path) is None:
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(log_path)
 
 
 def upsert_current_incidents(spark: SparkSession, source: str, areas: DataFrame, root: str,
@@ -214,9 +213,19 @@ _ENRICHED_TYPES = (("id", "bigint"), ("bgid", "string"), ("date", "timestamp_ntz
 
 # Jobs over a folder of input tables: the incidents file is the stream source.
 
-STATE_VERSION = "v2"
-# The incident files of a data folder, which also holds other tables.
-SOURCE_GLOB = "incidents*.parquet"
+STATE_VERSION = "v3"
+
+
+def _source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """Folder to stream the incident table from, and the file name to pick there.
+
+    A table may be a folder of part files or a single file beside other tables.
+    """
+    path = table_path(data_dir, "incidents")
+    status = path_status(spark, path)
+    if status is not None and status.isDirectory():
+        return path, None
+    return data_dir, path.rsplit("/", 1)[1]
 
 
 def _root(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -229,16 +238,18 @@ def _root(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def incident_stream_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_current_incidents(spark, data_dir, read_table(spark, data_dir, "community_areas"),
-                                    _root(spark, "incident_stream_upsert", data_dir), file_glob=SOURCE_GLOB)
+    folder, name = _source(spark, data_dir)
+    return upsert_current_incidents(spark, folder, read_table(spark, data_dir, "community_areas"),
+                                    _root(spark, "incident_stream_upsert", data_dir), file_glob=name)
 
 
 def weekly_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weekly_counts_stream(spark, data_dir, _root(spark, "weekly_counts_stream", data_dir),
-                                file_glob=SOURCE_GLOB)
+    folder, name = _source(spark, data_dir)
+    return weekly_counts_stream(spark, folder, _root(spark, "weekly_counts_stream", data_dir), file_glob=name)
 
 
 def incident_enrichment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrichment_stream(spark, data_dir, read_table(spark, data_dir, "community_areas"),
+    folder, name = _source(spark, data_dir)
+    return enrichment_stream(spark, folder, read_table(spark, data_dir, "community_areas"),
                              read_table(spark, data_dir, "block_groups"), read_table(spark, data_dir, "bg_census"),
-                             _root(spark, "incident_enrichment_stream", data_dir), file_glob=SOURCE_GLOB)
+                             _root(spark, "incident_enrichment_stream", data_dir), file_glob=name)
