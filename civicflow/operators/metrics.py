@@ -161,3 +161,23 @@ def roc_auc(df: DataFrame, group: list[str] | None = None) -> DataFrame:
     auc = F.when((F.col("_p") > 0) & (F.col("_q") > 0), F.col("_s") / (F.col("_p").cast("double") * F.col("_q")))
     out = agg.select(*keys, auc.alias("auc"))
     return out.drop(_ALL) if keys == [_ALL] else out
+
+
+def score_deciles(df: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Rows, mean score and share of positives per score decile; decile 1 holds the lowest scores.
+
+    A row's decile follows from the number of strictly lower scores, so equal
+    scores always share one.  Only the counts per distinct score are sorted.
+    """
+    df, keys = _groups(df, group)
+    run = _running_within(_score_counts(df, keys), keys, descending=False)
+    n = F.col("_n1") + F.col("_n0")
+    below = F.col("_c1") + F.col("_c0") - n
+    tenths = below * F.lit(10)
+    total = F.col("_p") + F.col("_q")
+    # Whole-number division: a quotient in doubles could fall on the wrong side of a border.
+    decile = F.lit(1) + (tenths - tenths % total).cast("double") / total
+    out = run.withColumn("decile", decile.cast("int")).groupBy(*keys, "decile").agg(
+        F.sum(n).alias("rows"), (F.sum(F.col("score") * n) / F.sum(n)).alias("mean_score"),
+        (F.sum("_n1") / F.sum(n)).alias("positive_rate"))
+    return out.drop(_ALL) if keys == [_ALL] else out

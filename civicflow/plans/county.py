@@ -3,7 +3,7 @@ the vote-share and polling-location regressions built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import null_if_negative, pad_key, sum_present
@@ -161,6 +161,56 @@ def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.panel_changes(panel, "fips", "year", list(PANEL_CHANGE_MEASURES))
 
 
+def county_panel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel measure of every census county and election year, with its
+    fractional change since the election before.
+
+    A missing value or an income code counts as 0, and a change from or to 0 is unknown.
+    """
+    census = read_table(spark, data_dir, "county_census")
+    rolled = S.survey_rollup(spark, data_dir)
+    counties = S.complete_counties(census, rolled).select(
+        "fips", F.explode(F.array(*[F.lit(y) for y in S.YEARS])).alias("year"))
+    survey = rolled.select("fips", F.inline(F.array(*[
+        F.struct(F.lit(y).alias("year"), *[F.col(f"{m}_{y}").alias(m) for m in S.MEASURES]) for y in S.YEARS])))
+    ratios = S.survey_ratios(rolled).select("fips", "year", *PANEL_RATIOS)
+    people = C.demographics_panel(C.demographics_by_year(census), alias=PANEL_ALIAS).drop("name").withColumn(
+        "median_income", null_if_negative("median_income"))
+    shares = V.vote_pct_wide(V.vote_share_pivot(V.vote_shares(read_table(spark, data_dir, "county_votes"))))
+    parties = shares.groupBy("fips").agg(*[
+        F.avg(f"{p}_{y}").alias(f"{p}_{y}") for p in PANEL_PARTIES for y in S.YEARS]).select("fips", F.inline(F.array(*[
+            F.struct(F.lit(y).alias("year"), *[F.col(f"{p}_{y}").alias(p) for p in PANEL_PARTIES]) for y in S.YEARS])))
+    for part in (survey, ratios, people, parties):
+        counties = counties.join(part, ["fips", "year"], "left")
+    values = counties.select("fips", "year", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias("value"))
+        for m in PANEL_CHANGE_MEASURES])))
+    before = F.lag("value").over(Window.partitionBy("fips", "measure").orderBy("year"))
+    change = F.when((F.col("value") != 0) & (before != 0), F.col("value") / before - F.lit(1.0))
+    return values.withColumn("change", change)
+
+
+def county_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources have rows for a county in which year, for every county key found in any of them."""
+    census = read_table(spark, data_dir, "county_census").select(
+        F.lit("census").alias("source"), "year", F.concat("state", "county").alias("fips"))
+    votes = V.vote_shares(read_table(spark, data_dir, "county_votes")).select(
+        F.lit("votes").alias("source"), "year", pad_key("fips", 4).alias("fips"))
+    survey = S.cleaned_jurisdictions(S.stacked_survey(spark, data_dir)).select(
+        F.lit("survey").alias("source"), "year", "fips")
+    found = {f"{source}_{y}": (F.col("source") == source) & (F.col("year") == y)
+             for source, years in (("census", C.CENSUS_YEARS), ("votes", S.YEARS), ("survey", S.YEARS)) for y in years}
+    seen = F.lit(False)
+    for flag in found.values():
+        seen = seen | flag
+    rows = census.unionByName(votes).unionByName(survey).filter(F.col("fips").isNotNull() & seen)
+    flags = rows.groupBy("fips").agg(*[F.bool_or(flag).alias(name) for name, flag in found.items()])
+    complete = F.lit(True)
+    for name in found:
+        complete = complete & F.col(name)
+    return flags.withColumn("complete", complete)
+
+
 PANEL_REGRESSORS = ("black", "hispanic", "asian", "median_income", "democrat", "total_popn")
 
 
@@ -225,3 +275,57 @@ def county_panel_job(spark, data_dir):
 def panel_regression_job(spark, data_dir):
     """Polling locations on demographics, party share and income with region and year effects."""
     return panel_regression(spark, data_dir)
+
+
+def county_panel_changes_job(spark, data_dir):
+    """All changes between elections that the county panel reports, one row per county, year and measure."""
+    return county_panel_changes(spark, data_dir)
+
+
+def county_source_coverage_job(spark, data_dir):
+    """Which counties each source covers in each year, to trace those that joins lose."""
+    return county_source_coverage(spark, data_dir)
+
+
+# Reference SQL (DuckDB, one view per input table); the test suite compares the jobs with it.
+
+def _value_rows(source: str, measures, year: str = "year") -> str:
+    return " UNION ALL ".join(
+        f"SELECT fips, {year} AS year, '{m}' AS measure, CAST({m} AS DOUBLE) AS value FROM ({source})" for m in measures)
+
+
+_SURVEY_VALUES = " UNION ALL ".join(
+    f"SELECT fips, {y} AS year, '{m}' AS measure, {m}_{y} AS value FROM r" for y in S.YEARS for m in S.MEASURES)
+_PARTY_VALUES = " UNION ALL ".join(
+    f"SELECT fips, {y} AS year, '{p}' AS measure, avg({p}_{y}) AS value FROM v GROUP BY fips"
+    for y in S.YEARS for p in PANEL_PARTIES)
+
+COUNTY_PANEL_CHANGES_SQL = f"""
+WITH r AS ({S.SURVEY_ROLLUP_SQL}), q AS ({S.SURVEY_RATIOS_SQL}), d AS ({C.DEMOGRAPHICS_PANEL_SQL}),
+v AS ({V.VOTE_PCT_WIDE_SQL}),
+found AS ({_SURVEY_VALUES} UNION ALL {_PARTY_VALUES}
+  UNION ALL {_value_rows("SELECT * FROM q", PANEL_RATIOS)}
+  UNION ALL {_value_rows("SELECT * FROM d", ("median_age", *C.RACE_NAMES, "hispanic", "median_income", "total_popn"),
+                         "CASE WHEN year = 2010 THEN 2008 ELSE year END")}),
+every AS (SELECT c.fips, y.year, m.measure FROM (SELECT DISTINCT fips FROM ({S.COMPLETE_COUNTIES_SQL})) c,
+          (SELECT unnest({list(S.YEARS)}) AS year) y, (SELECT unnest({list(PANEL_CHANGE_MEASURES)}) AS measure) m),
+filled AS (SELECT fips, year, measure,
+             CASE WHEN value IS NULL OR measure = 'median_income' AND value < 0 THEN 0.0 ELSE value END AS value
+           FROM every LEFT JOIN found USING (fips, year, measure))
+SELECT *, value / nullif(lag(value) OVER (PARTITION BY fips, measure ORDER BY year), 0)
+          * CASE WHEN value <> 0 THEN 1 END - 1 AS change
+FROM filled
+"""
+
+_COVERED = {f"{source}_{y}": f"coalesce(bool_or(source = '{source}' AND year = {y}), false)"
+            for source, years in (("census", C.CENSUS_YEARS), ("votes", S.YEARS), ("survey", S.YEARS)) for y in years}
+
+COUNTY_SOURCE_COVERAGE_SQL = f"""
+WITH rows AS (
+  SELECT 'census' AS source, year, state || county AS fips FROM county_census WHERE year IN (2010, 2012, 2016)
+  UNION ALL SELECT 'votes', year, CASE WHEN length(fips) = 4 THEN '0' || fips ELSE fips END FROM ({V.VOTE_SHARES_SQL})
+  UNION ALL SELECT 'survey', year, fips FROM ({S.CLEANED_JURISDICTIONS_SQL}))
+SELECT fips, {", ".join(f"{flag} AS {name}" for name, flag in _COVERED.items())},
+       {" AND ".join(_COVERED.values())} AS complete
+FROM rows WHERE fips IS NOT NULL GROUP BY fips
+"""

@@ -64,6 +64,13 @@ def scorer_results(credit: DataFrame) -> DataFrame:
         "zipcode", "scorer", F.col("k").cast("int"), "precision", "recall", "f1", "auc")
 
 
+def scorer_calibration(credit: DataFrame) -> DataFrame:
+    """Observed delinquency rate beside the mean score in every score decile of each scorer."""
+    return M.score_deciles(scorer_grid(credit), ["scorer"]).select(
+        "scorer", "decile", F.col("rows").alias("borrowers"), "mean_score",
+        F.col("positive_rate").alias("delinquency_rate"))
+
+
 def results_summary(results: DataFrame) -> DataFrame:
     """Mean and median of each metric per scorer and k across zipcodes.
 
@@ -164,6 +171,11 @@ def roc_auc_job(spark, data_dir):
     return M.roc_auc(scored_rows(_credit(spark, data_dir)))
 
 
+def credit_scorer_calibration_job(spark, data_dir):
+    """How well the stand-in scores are calibrated: delinquency rate per scorer and score decile."""
+    return scorer_calibration(_credit(spark, data_dir))
+
+
 def precision_recall_by_population_job(spark, data_dir):
     """Precision and recall against the share of borrowers flagged, per distinct score."""
     return M.precision_recall_by_population(scored_rows(_credit(spark, data_dir)))
@@ -336,6 +348,14 @@ SELECT a.zipcode, a.scorer, a.k, a.precision, a.recall, a.f1, u.auc
 FROM a LEFT JOIN u ON a.zipcode = u.zipcode AND a.scorer = u.scorer
 """
 
+CREDIT_SCORER_CALIBRATION_SQL = f"""
+SELECT scorer, CAST(1 + 10 * lower // n AS INTEGER) AS decile, count(*) AS borrowers, avg(score) AS mean_score,
+       avg(label) AS delinquency_rate
+FROM (SELECT scorer, score, label, rank() OVER (PARTITION BY scorer ORDER BY score) - 1 AS lower,
+             count(*) OVER (PARTITION BY scorer) AS n FROM ({SCORER_GRID_SQL}))
+GROUP BY ALL
+"""
+
 RESULTS_SUMMARY_SQL = f"""
 SELECT scorer, k, count(DISTINCT zipcode) AS folds,
   avg(precision) AS precision_mean, median(precision) AS precision_median,

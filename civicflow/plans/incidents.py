@@ -115,6 +115,12 @@ def area_year_change(current: DataFrame, areas: DataFrame, first: int = 2017, se
                          F.try_divide(F.lit(100.0) * diff, F.col(f"n_{first}")).alias("pct_change"))
 
 
+def median_area_change(changes: DataFrame) -> DataFrame:
+    """The median community's change, each community counting once; one row even without communities."""
+    return changes.agg(F.count(F.lit(1)).alias("communities"), F.median("diff").alias("diff_median"),
+                       F.median("pct_change").alias("pct_change_median"))
+
+
 def _in_window(ts, year: int, start: tuple[int, int], end: tuple[int, int]):
     lo = dt.datetime(year, start[0], start[1])
     hi = dt.datetime(year, end[0], end[1])
@@ -249,6 +255,26 @@ def incident_enrichment(current: DataFrame, polygons: DataFrame, bg_census: Data
     return enrich(match_block_groups(points, polygons), bg_census, areas).select(*ENRICHED_COLUMNS)
 
 
+AREA_SUMS = ("total_population", *RACE_COUNTS)
+
+
+def incident_area_demographics(enriched: DataFrame, bg_census: DataFrame) -> DataFrame:
+    """People living in the block groups with incidents, summed per community.
+
+    A block group counts once in every community that has an incident in it.
+    Missing and negative counts are skipped.  The narrow spatial matches are
+    written once, as both the incident counts and the sums read them.
+    """
+    matches = cut_lineage(enriched.filter(F.col("community_area").isNotNull()).select(
+        F.col("community_area").alias("community"), "bgid", "id"))
+    incidents = matches.select("community", "id").distinct().groupBy("community").agg(
+        F.count(F.lit(1)).alias("incidents"))
+    people = census_key(bg_census).select("bgid", *[null_if_negative(c).cast("double").alias(c) for c in AREA_SUMS])
+    sums = matches.select("community", "bgid").distinct().join(checked_broadcast(people), "bgid", "left").groupBy(
+        "community").agg(F.countDistinct("bgid").alias("block_groups"), *[F.sum(c).alias(c) for c in AREA_SUMS])
+    return incidents.join(sums, "community").select("community", "incidents", "block_groups", *AREA_SUMS)
+
+
 def enrichment_drops(current: DataFrame, polygons: DataFrame, bg_census: DataFrame) -> DataFrame:
     """Every current incident the enrichment leaves out, with the first reason."""
     pts = point_columns(current).select("id", "date", "primary_type", "x", "y")
@@ -403,6 +429,19 @@ def area_year_change_job(spark, data_dir):
     return area_year_change(_current(spark, data_dir, "date", "community_area"), _areas(spark, data_dir))
 
 
+def median_area_change_job(spark, data_dir):
+    """How incidents changed in the median community between 2017 and 2018."""
+    return median_area_change(area_year_change_job(spark, data_dir))
+
+
+def incident_area_demographics_job(spark, data_dir):
+    """Per community, its incidents and the people living in the block groups where they happened."""
+    census = read_table(spark, data_dir, "bg_census")
+    enriched = incident_enrichment(_current(spark, data_dir, *ENRICHMENT_INPUTS),
+                                   read_table(spark, data_dir, "block_groups"), census, _areas(spark, data_dir))
+    return incident_area_demographics(enriched, census)
+
+
 def same_window_change_job(spark, data_dir):
     """Change in incidents per type between the same July window of 2017 and 2018, all and aggravated."""
     return same_window_change(_current(spark, data_dir, "date", "primary_type", "description"))
@@ -556,6 +595,11 @@ FROM (SELECT community, nullif(count(*) FILTER (WHERE year(date) = 2017), 0) AS
 WHERE n_2017 IS NOT NULL OR n_2018 IS NOT NULL
 """
 
+MEDIAN_AREA_CHANGE_SQL = f"""
+SELECT count(*) AS communities, median(diff) AS diff_median, median(pct_change) AS pct_change_median
+FROM ({AREA_YEAR_CHANGE_SQL})
+"""
+
 SAME_WINDOW_CHANGE_SQL = f"""
 WITH c AS ({CURRENT_SQL}),
 t AS (SELECT DISTINCT primary_type FROM c),
@@ -648,6 +692,16 @@ LEFT JOIN community_areas a ON c.community_area = a.area_numbe
 WHERE m.bgid IS NOT NULL AND d.total_population IS NOT NULL
 """
 
+INCIDENT_AREA_DEMOGRAPHICS_SQL = f"""
+WITH e AS ({INCIDENT_ENRICHMENT_SQL}),
+d AS (SELECT state || county || tract || block_group AS bgid, * FROM bg_census),
+n AS (SELECT community_area AS community, count(DISTINCT id) AS incidents, count(DISTINCT bgid) AS block_groups
+      FROM e WHERE community_area IS NOT NULL GROUP BY community_area),
+s AS (SELECT community, {", ".join(f"CAST(sum({c}) FILTER (WHERE {c} >= 0) AS DOUBLE) AS {c}" for c in AREA_SUMS)}
+      FROM (SELECT DISTINCT community_area AS community, bgid FROM e) JOIN d USING (bgid) GROUP BY community)
+SELECT * FROM n JOIN s USING (community)
+"""
+
 ENRICHMENT_DROPS_SQL = f"""
 WITH c AS ({CURRENT_SQL}), m AS ({MATCHES_SQL}),
 d AS (SELECT state || county || tract || block_group AS bgid FROM bg_census WHERE total_population IS NOT NULL),

@@ -266,15 +266,16 @@ def _num_sql(m: str) -> str:
             f"THEN TRY_CAST(trim({m}) AS DOUBLE) END")
 
 
+CLEANED_JURISDICTIONS_SQL = f"""
+SELECT year, substr(CASE WHEN length(key) = 9 THEN '0' || key ELSE key END, 1, 5) AS fips,
+       {", ".join(f"{_num_sql(m)} AS {m}" for m in MEASURES)}
+FROM ({_stacked_sql()})
+WHERE state IS DISTINCT FROM 'WI'
+  AND NOT (state IS NOT DISTINCT FROM 'VA' AND coalesce(jurisdiction, '') NOT LIKE '%COUNTY%')
+"""
+
 SURVEY_ROLLUP_SQL = f"""
-WITH s AS ({_stacked_sql()}),
-c AS (
-  SELECT year, substr(CASE WHEN length(key) = 9 THEN '0' || key ELSE key END, 1, 5) AS fips,
-         {", ".join(f"{_num_sql(m)} AS {m}" for m in MEASURES)}
-  FROM s
-  WHERE state IS DISTINCT FROM 'WI'
-    AND NOT (state IS NOT DISTINCT FROM 'VA' AND coalesce(jurisdiction, '') NOT LIKE '%COUNTY%')
-),
+WITH c AS ({CLEANED_JURISDICTIONS_SQL}),
 g AS (
   SELECT year, fips, {", ".join(f"coalesce(sum({m}), 0) AS {m}" for m in MEASURES)}
   FROM c GROUP BY year, fips

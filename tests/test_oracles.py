@@ -8,7 +8,7 @@ import pytest
 
 from civicflow.testing import compare_frames
 
-MODULES = ["survey", "regions", "votes", "census", "incidents", "credit", "projects"]
+MODULES = ["survey", "regions", "votes", "census", "county", "incidents", "credit", "projects"]
 
 
 def _pairs():
