@@ -4,7 +4,8 @@ Every function accepts optional group columns, so one job evaluates a whole
 result grid (folds x models x parameters) at once.  Ranks and cumulative
 counts never use an unpartitioned window: they come from the range-sorted
 helpers in ``ordered``, with per-group bases subtracted, so a large or hot
-group is spread over many tasks.  Undefined precision, recall or F1 is 0.
+group is spread over many tasks.  What can be told from the counts per distinct
+score is; only rows tied at a cut are ranked themselves.  Undefined precision, recall or F1 is 0.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civicflow.operators.joins import checked_broadcast
 from civicflow.operators.ordered import global_row_number, global_running_sums
+from civicflow.session import cut_lineage
 
 CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
 TOP_PERCENTS = (1, 2, 5, 10, 20, 30, 50)
@@ -74,7 +76,7 @@ def ranks_in_group(df: DataFrame, group: list[str] | None = None, score: str = "
     base = numbered.groupBy(*keys).agg(F.min("_grn").alias("_base"))
     out = numbered.join(checked_broadcast(base), keys).withColumn(
         name, F.col("_grn") - F.col("_base") + F.lit(1)).drop("_grn", "_base")
-    return out.drop(_ALL) if keys == [_ALL] else out
+    return out.drop(_ALL) if not group else out
 
 
 def top_count(n: Column, k: float) -> Column:
@@ -82,33 +84,86 @@ def top_count(n: Column, k: float) -> Column:
     return F.floor(n.cast("double") * F.lit(k / 100.0)).cast("long")
 
 
+def _cut_scores(df: DataFrame, ks, keys: list[str]) -> DataFrame:
+    """Per group and k, the score at which the top k percent end: the positives
+    and rows above it, and how many of the rows at it are still flagged.
+
+    Works on counts per distinct score, never on the scored rows themselves.
+    Groups whose top k percent hold no row have no such score.
+    """
+    known = df.withColumn("label", F.coalesce(F.col("label"), F.lit(0)))
+    run = _running_within(_score_counts(known, keys), keys, descending=True)
+    n = F.col("_n1") + F.col("_n0")
+    above = F.col("_c1") + F.col("_c0") - n
+    cuts = run.select(*keys, "score", n.alias("_tied"), "_n1", above.alias("_above"),
+                      (F.col("_c1") - F.col("_n1")).alias("_hits_above"), F.inline(F.array(*[
+                          F.struct(F.lit(float(k)).alias("k"), top_count(F.col("_p") + F.col("_q"), k).alias("m"))
+                          for k in ks])))
+    return cuts.filter((F.col("_above") < F.col("m")) & (F.col("m") <= F.col("_above") + F.col("_tied"))).withColumn(
+        "_take", F.col("m") - F.col("_above"))
+
+
+def _same_cut(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
+    match = left["score"].eqNullSafe(right["_cut"])
+    for key in keys:
+        match = match & (left[key] == right[f"_g_{key}"])
+    return match
+
+
 def flag_top_percent(df: DataFrame, k: float, group: list[str] | None = None,
                      positives_first: bool = False) -> DataFrame:
-    ranked = ranks_in_group(df, group, positives_first=positives_first)
-    ranked, keys = _groups(ranked, group)
-    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    out = ranked.join(checked_broadcast(sizes), keys).withColumn(
-        "flagged", (F.col("rank") <= top_count(F.col("_n"), k)).cast("int")).drop("_n")
+    """Every row with ``flagged`` = 1 for the top k percent of its group by score, ties by id.
+
+    Rows above the cut are flagged by comparison; only the rows tied at it are ranked."""
+    df, keys = _groups(df, group)
+    names = df.columns
+    cuts = checked_broadcast(_cut_scores(df, [k], keys).select(*keys, F.col("score").alias("_cut"), "_take"))
+    marked = df.join(cuts, keys, "left")
+    at_cut = F.col("_take").isNotNull() & F.col("score").eqNullSafe(F.col("_cut"))
+    higher = F.col("score") > F.col("_cut")
+    above = F.col("_take").isNotNull() & F.coalesce(higher, F.col("score").isNotNull())
+    clear = marked.filter(~at_cut).select(*names, above.cast("int").alias("flagged"))
+    tied = ranks_in_group(marked.filter(at_cut), keys, name="_rank", positives_first=positives_first)
+    out = clear.unionByName(tied.select(*names, (F.col("_rank") <= F.col("_take")).cast("int").alias("flagged")))
     return out.drop(_ALL) if keys == [_ALL] else out
 
 
 def metrics_at_k(df: DataFrame, ks=TOP_PERCENTS, group: list[str] | None = None,
                  positives_first: bool = False) -> DataFrame:
-    """Precision, recall and F1 when the top k percent by score are flagged."""
-    ranked = ranks_in_group(df, group, positives_first=positives_first)
-    ranked, keys = _groups(ranked, group)
-    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == 1).alias("_p"))
-    with_n = ranked.join(checked_broadcast(sizes), keys)
-    hits = with_n.groupBy(*keys, "_n", "_p").agg(*[
-        F.count_if((F.col("label") == 1) & (F.col("rank") <= top_count(F.col("_n"), k))).alias(f"_h{i}")
-        for i, k in enumerate(ks)])
-    rows = F.array(*[F.struct(F.lit(int(k)).alias("k"), top_count(F.col("_n"), k).alias("m"),
-                              F.col(f"_h{i}").alias("flagged_positives")) for i, k in enumerate(ks)])
-    long = hits.select(*keys, "_p", F.inline(rows))
+    """Precision, recall and F1 when the top k percent by score are flagged.
+
+    The counts per score give every hit above the cut; rows are ranked by id
+    only where both labels are tied at a cut that takes some of them."""
+    df, keys = _groups(df, group)
+    cuts = cut_lineage(_cut_scores(df, ks, keys))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == 1).alias("_p"))
+    long = sizes.select(*keys, "_p", F.inline(F.array(*[
+        F.struct(F.lit(float(k)).alias("k"), top_count(F.col("_n"), k).alias("m")) for k in ks])))
+    if positives_first:
+        hits = cuts.select(*keys, "k", "_hits_above", F.least("_take", "_n1").alias("_hits_at"))
+    else:
+        mixed = (F.col("_take") < F.col("_tied")) & (F.col("_n1") > 0) & (F.col("_n1") < F.col("_tied"))
+        split = cuts.filter(mixed)
+        places = checked_broadcast(split.select(*[F.col(c).alias(f"_g_{c}") for c in keys],
+                                                F.col("score").alias("_cut")).distinct())
+        tied = df.join(places, _same_cut(keys, df, places), "left_semi").select(*keys, "score", "id", "label")
+        ranked = ranks_in_group(tied.withColumn("_at", F.coalesce(F.col("score").cast("string"), F.lit(""))),
+                                [*keys, "_at"], name="_rank")
+        limits = split.select(*[F.col(c).alias(f"_g_{c}") for c in keys], F.col("score").alias("_cut"), "k", "_take")
+        found = ranked.filter(F.col("label") == 1).join(
+            checked_broadcast(limits), _same_cut(keys, ranked, limits) & (F.col("_rank") <= F.col("_take"))).groupBy(
+                *keys, "k").agg(F.count(F.lit(1)).alias("_found"))
+        whole = F.when(F.col("_n1") == 0, F.lit(0)).when(F.col("_n1") == F.col("_tied"), F.col("_take")).otherwise(
+            F.col("_n1"))
+        hits = cuts.join(found, [*keys, "k"], "left").select(
+            *keys, "k", "_hits_above", F.when(mixed, F.coalesce(F.col("_found"), F.lit(0))).otherwise(whole).alias(
+                "_hits_at"))
+    counted = long.join(hits, [*keys, "k"], "left").withColumn(
+        "flagged_positives", F.coalesce(F.col("_hits_above") + F.col("_hits_at"), F.lit(0)))
     precision = _ratio(F.col("flagged_positives"), F.col("m"))
     recall = _ratio(F.col("flagged_positives"), F.col("_p"))
-    out = long.select(*keys, "k", "m", "flagged_positives", precision.alias("precision"),
-                      recall.alias("recall"), _f1(precision, recall).alias("f1"))
+    out = counted.select(*keys, F.col("k").cast("int").alias("k"), "m", "flagged_positives",
+                         precision.alias("precision"), recall.alias("recall"), _f1(precision, recall).alias("f1"))
     return out.drop(_ALL) if keys == [_ALL] else out
 
 

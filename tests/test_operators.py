@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
@@ -244,3 +245,26 @@ def test_sentinel_zeroes_county_unless_masked_first(spark):
     df = spark.createDataFrame(rows, "year int, fips string, " + ", ".join(f"{m} double" for m in MEASURES))
     assert rollup(df).first()["polling_locations_2008"] == 0.0
     assert rollup(df, mask_first=True).first()["polling_locations_2008"] == 40.0
+
+
+def _top_by_sorting(rows, percent):
+    """Ids and labels of the top percent, from a plain sort."""
+    ranked = sorted(rows, key=lambda r: (r[3] is None, -(r[3] or 0.0), r[1]))
+    return ranked[:int(len(ranked) * (percent / 100.0))]
+
+
+def test_top_percent_matches_a_plain_sort(spark):
+    rng = random.Random(4)
+    rows = [("ab"[i % 5 == 0], i, rng.randint(0, 1), rng.choice([None, 0.1, 0.2, 0.2, 0.9, round(rng.random(), 2)]))
+            for i in range(400)] + [("tiny", 1000, 1, 0.5)]
+    df = spark.createDataFrame(rows, "g string, id long, label int, score double")
+    at_k = {(r["g"], r["k"]): r for r in M.metrics_at_k(df, group=["g"]).collect()}
+    flagged = {r["id"] for r in M.flag_top_percent(df, 20, ["g"]).collect() if r["flagged"]}
+    expected = set()
+    for g in ("a", "b", "tiny"):
+        members = [r for r in rows if r[0] == g]
+        for k in M.TOP_PERCENTS:
+            top = _top_by_sorting(members, k)
+            assert (at_k[g, k]["m"], at_k[g, k]["flagged_positives"]) == (len(top), sum(r[2] for r in top)), (g, k)
+        expected |= {r[1] for r in _top_by_sorting(members, 20)}
+    assert flagged == expected
