@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from civicflow.operators import metrics as M
 from civicflow.operators.classifiers import assemble, fit_and_score, settings_used
 from civicflow.operators.features import column_medians
-from civicflow.operators.knn import knn_scores
-from civicflow.plans.projects import (FLAG_COLUMNS, NUMERIC_FEATURES, PRICE, STUDENTS, assign_folds,
-                                      distinct_projects, funding_label, temporal_folds, training_sets)
+from civicflow.operators.knn import knn_scores, nearest_neighbours, vote
+from civicflow.plans.projects import (FILLED_CATEGORIES, FLAG_COLUMNS, NUMERIC_FEATURES, PRICE, STUDENTS,
+                                      assign_folds, distinct_projects, filled_projects, funding_label, temporal_folds,
+                                      training_sets)
 from civicflow.functions.columns import flag_not_equal
+from civicflow.session import cut_lineage
 from civicflow.sources.tables import read_table
 
 # Parameter grids per family (kept small; widen them for a full search).
@@ -36,7 +39,8 @@ GRIDS: dict[str, list[dict]] = {
 }
 ROWS_PER_PARTITION = 200_000
 SEARCH_FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "gradient_boosting")
-SCORE_SCHEMA_COLUMNS = ("fold", "model", "params", "projectid", "label", "score")
+NEIGHBOUR_COUNTS = (5, 10, 25, 50)
+VOTE_WEIGHTS = ("uniform", "distance")
 
 
 def prepared_folds(spark: SparkSession, data_dir: str) -> tuple[dict[int, tuple[DataFrame, DataFrame, int]], list[str]]:
@@ -87,6 +91,38 @@ def score_configs(folds, families, grids=GRIDS, parallelism: int = 4) -> DataFra
     return out
 
 
+def neighbour_scores(filled: DataFrame, counts=NEIGHBOUR_COUNTS, weights=VOTE_WEIGHTS) -> DataFrame:
+    """Late-funding share among the nearest training projects of every test
+    project: (fold, neighbours, weights, projectid, label, score).
+
+    One search per fold finds the neighbours for the largest count; the smaller
+    counts and both weightings vote on the same lists."""
+    configs = F.array(*[F.struct(F.lit(n).alias("neighbours"), F.lit(w).alias("weights"),
+                                 F.round(vote(F.col("near"), n, w), 6).alias("score")) for n in counts for w in weights])
+    rows = cut_lineage(filled)
+    parts = []
+    for r in rows.filter(F.col("role") == "test").select("fold").distinct().orderBy("fold").collect():
+        fold = rows.filter(F.col("fold") == r["fold"])
+        test = fold.filter(F.col("role") == "test")
+        near = nearest_neighbours(fold.filter(F.col("role") == "train"), test, [PRICE, STUDENTS, *FLAG_COLUMNS],
+                                  "projectid", "target", max(counts), (PRICE, STUDENTS),
+                                  categories=tuple(FILLED_CATEGORIES), decimals=4).withColumnRenamed("neighbours", "near")
+        parts.append(near.join(test.select("projectid", F.col("target").alias("label")), "projectid").select(
+            F.lit(r["fold"]).cast("int").alias("fold"), "projectid", "label", F.inline(configs)))
+    if not parts:
+        return rows.sparkSession.createDataFrame(
+            [], "fold int, projectid string, label int, neighbours int, weights string, score double")
+    return cut_lineage(reduce(DataFrame.unionByName, parts))
+
+
+def neighbour_search(scores: DataFrame) -> DataFrame:
+    """Nearest neighbours evaluated at the top 1 to 50 percent, per fold, count and weighting."""
+    keys = ["fold", "neighbours", "weights"]
+    evaluated = scores.withColumnRenamed("projectid", "id")
+    return M.metrics_at_k(evaluated, M.TOP_PERCENTS, keys).join(M.roc_auc(evaluated, keys), keys, "left").select(
+        *keys, "k", "precision", "recall", "f1", "auc")
+
+
 def family_scores(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     folds, _ = prepared_folds(spark, data_dir)
     return score_configs(folds, [family])
@@ -201,6 +237,12 @@ def project_knn_job(spark, data_dir):
     return knn_fold_one(spark, data_dir)
 
 
+def project_knn_search_job(spark, data_dir):
+    """Nearest neighbours on every fold, neighbour count and vote weighting, evaluated at the top 1 to 50 percent."""
+    projects = read_table(spark, data_dir, "projects")
+    return neighbour_search(neighbour_scores(filled_projects(projects, temporal_folds())))
+
+
 def approx_project_knn_job(spark, data_dir):
     """Approximate nearest-neighbour scores (nearby grid cells only) for very large training sets."""
     return knn_fold_one(spark, data_dir, approximate=True)

@@ -150,24 +150,28 @@ def prepared_projects(projects: DataFrame, folds: list[Fold]) -> DataFrame:
     return assign_folds(base, folds)
 
 
-def training_sets(projects: DataFrame, folds: list[Fold]) -> tuple[DataFrame, list[str]]:
-    """The full preparation: per fold, fill values learnt on its training rows
-    applied to both sides, then indicator columns over one shared vocabulary.
-
-    Returns the prepared rows (fold, role, projectid, target, features...) and
-    the feature column names.
-    """
+def filled_projects(projects: DataFrame, folds: list[Fold]) -> DataFrame:
+    """Fold rows with missing features filled by values learnt on the fold's training rows."""
     assigned = prepared_projects(projects, folds)
     fills = fill_values(assigned)
     wide_fill = fills.groupBy("fold").agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(f"_f_{c}")
                                            for c in [*NUMERIC_FEATURES, *FILLED_CATEGORIES]])
     joined = assigned.join(F.broadcast(wide_fill), "fold", "left")
-    filled = joined.select(
+    return joined.select(
         "fold", "role", "projectid", "target", *FLAG_COLUMNS,
         *[F.coalesce(F.col(c), F.col(f"_f_{c}").cast("double")).alias(c) for c in NUMERIC_FEATURES],
         *[F.coalesce(F.col(c), F.col(f"_f_{c}")).alias(c) for c in FILLED_CATEGORIES])
+
+
+def training_sets(projects: DataFrame, folds: list[Fold]) -> tuple[DataFrame, list[str]]:
+    """The full preparation: per fold, fill values learnt on its training rows
+    applied to both sides, then indicator columns over one shared vocabulary.
+
+    Returns the prepared rows (fold, role, projectid, target, features...) and
+    the feature column names.
+    """
     levels = levels_of(distinct_projects(projects), list(FILLED_CATEGORIES))
-    encoded = one_hot(filled, levels, drop_source=True)
+    encoded = one_hot(filled_projects(projects, folds), levels, drop_source=True)
     features = [*NUMERIC_FEATURES, *FLAG_COLUMNS] + [name for c in FILLED_CATEGORIES
                                                       for name in indicator_names(c, levels[c])]
     return encoded, features

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators.classifiers import assemble, fit_and_score
-from civicflow.operators.knn import knn_scores
+from civicflow.operators.knn import knn_scores, nearest_neighbours, vote
 from civicflow.operators.regression import logistic_l2, ols
 
 
@@ -136,3 +136,27 @@ def test_families_learn_a_planted_signal(spark, family, params):
     assert auc > 0.8
     again = fit_and_score(family, params, train, test, "target", 600).select("score").toPandas()
     assert np.allclose(np.sort(again["score"]), np.sort(scored["score"]))
+
+
+def test_neighbours_with_categories_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    def rows(first, n):
+        return [(first + i, float(rng.integers(0, 30)), float(rng.integers(0, 30)), [None, "a", "b"][rng.integers(3)],
+                 int(rng.integers(2))) for i in range(n)]
+    train, test = rows(0, 300), rows(1000, 40) + [(2000, 5000.0, 0.0, "new", 1)]
+    schema = "id long, x double, y double, c string, label int"
+    near = nearest_neighbours(spark.createDataFrame(train, schema), spark.createDataFrame(test, schema), ["x", "y"],
+                              "id", "label", 25, categories=("c",), decimals=4, target_per_cell=8)
+    got = {r["id"]: r for r in near.select("*", vote(F.col("neighbours"), 5).alias("share"), vote(
+        F.col("neighbours"), 25, "distance").alias("weighted")).collect()}
+    for i, x, y, c, _ in test:
+        def apart(t):
+            levels = 0 if t[3] == c else (t[3] is not None) + (c is not None)
+            return (x - t[1]) ** 2 + (y - t[2]) ** 2 + levels
+        best = sorted(train, key=lambda t: (apart(t), t[0]))[:25]
+        assert [n["id"] for n in got[i]["neighbours"]] == [t[0] for t in best]
+        assert math.isclose(got[i]["share"], sum(t[4] for t in best[:5]) / 5)
+        same = [t[4] for t in best if apart(t) == 0]
+        pull = [1 / math.sqrt(apart(t)) for t in best if apart(t)]
+        expected = sum(same) / len(same) if same else sum(p * t[4] for p, t in zip(pull, best)) / sum(pull)
+        assert math.isclose(got[i]["weighted"], expected, abs_tol=1e-12)
