@@ -1,12 +1,15 @@
 """Personal data in texts: fixed patterns plus spans learned by weak supervision.
 
 Email addresses, IP addresses, payment cards and international phone numbers are
-found by pattern and arithmetic checks.  Further candidates, digit groups and
-name pairs, have no certain pattern: several labelers vote on each one by its
-form, by a list of given names and by the words before it.  Expectation
-maximisation estimates from their agreement how reliable each labeler is, and
-the resulting probabilities train a logistic classifier of spans, which decides
-by the candidate's features also where every labeler abstains.
+found by pattern and arithmetic checks.  Further candidates have no certain
+pattern: digit groups, and pairs of capitalised words that start with a common
+given name or follow a word like "Mr." or "name:".  Several labelers vote on each
+one by its form, by lists of given names and of common words, and by the words
+before it.  Expectation maximisation estimates from their agreement how reliable
+each labeler is, and the resulting probabilities train a logistic classifier of
+spans, which decides by the candidate's features also where every labeler
+abstains.  Numbers and names are estimated apart, so the more frequent kind does
+not decide on the other.
 
 Everything that touches rows is a Spark SQL expression.  The fit needs only the
 number of candidates per vote and feature pattern, a table of bounded size.
@@ -50,9 +53,25 @@ GIVEN_NAMES = ("Anna", "Antonio", "Carlos", "Carmen", "Charles", "Claire", "Davi
 # Words that announce personal data.
 CUES = ("account", "appelez", "born", "call", "contact", "dr", "fax", "llame", "mr", "mrs", "ms", "name", "nom",
         "nombre", "passport", "phone", "señor", "ssn", "tel", "telefon", "teléfono", "téléphone")
-
+# Capitalised words of places, organisations, forms and headings, which a person's name seldom holds.
+COMMON_WORDS = ("Academy", "Address", "Agency", "And", "Association", "Avenue", "Bank", "Board", "Calle", "Center",
+                "Centre", "Church", "City", "Club", "College", "Committee", "Company", "Corporation", "Council",
+                "County", "Customer", "Date", "Department", "Desk", "Email", "First", "For", "Foundation", "Group",
+                "Help", "Hospital", "Hotel", "House", "Information", "Institute", "International", "Lake", "Last",
+                "Line", "Museum", "National", "New", "North", "Now", "Number", "Of", "Office", "Our", "Park", "Place",
+                "Police", "Press", "River", "Road", "Rue", "Sales", "School", "Service", "Services", "South", "Station",
+                "Store", "Street", "Support", "Team", "The", "This", "Today", "United", "University", "Us", "Your")
+
+NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
+# The look ahead comes first: two capitalised words in a row are rare, and the look back is dear.
+AFTER_CUE = rf"(?=\p{{Lu}}[\p{{L}}'’-]*+ \p{{Lu}})(?<=(?<!\p{{L}})(?i:{'|'.join(CUES)})[ .:#]{{1,3}})"
 CANDIDATE = (r"(?<![0-9A-Za-z+.@-])\(?[0-9]{2,4}\)?(?:[ -][0-9]{2,4}){1,3}(?![0-9A-Za-z@-]|\.[0-9])"
-             rf"|(?<![A-Za-z])(?:{'|'.join(GIVEN_NAMES)}) [A-Z][a-zà-ÿ]+")
+             rf"|(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)}) {NAME_WORD}|{AFTER_CUE}{NAME_WORD} {NAME_WORD}")
+GIVEN = rf"^(?:{'|'.join(GIVEN_NAMES)}) "
+COMMON = rf"(?:^| )(?:{'|'.join(COMMON_WORDS)})(?: |$)"
+TITLE = r"(?i)(?:^|[^\p{L}])(?:dr|mrs?|ms|name|nom|nombre|señor)[ .:#]*$"
+# Words that stand before places and things rather than before people.
+ARTICLE = r"(?i)(?:^|[^\p{L}])(?:at|the|in|near|on|la|el|le|der|die|das) $"
 CONTEXT_CHARS = 24
 
 
@@ -96,16 +115,22 @@ def _labelers(span: Column, before: Column) -> list[Column]:
     """Votes on one candidate: 1 personal, 0 not, -1 abstains."""
     content = span["text"]
     number = content.rlike("^[(0-9]")
+    common = content.rlike(COMMON)
     cue = before.rlike(rf"(?i)(?:^|[^\p{{L}}])(?:{'|'.join(CUES)})[ .:#]*$")
 
     def vote(personal: Column, harmless: Column) -> Column:
         return F.when(personal, 1).when(harmless, 0).otherwise(-1)
 
     return [
-        vote(content.rlike(r"^(\([0-9]{3}\)|[0-9]{3})[ -][0-9]{3}[ -][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"),
-             number & ~F.length(_digits(content)).between(7, 15)),
-        vote(content.rlike(rf"^(?:{'|'.join(GIVEN_NAMES)}) "), F.lit(False)),
-        vote(cue, number & before.rlike(r"(?i)(?:page|figure|table|version|isbn|item|no)[ .:]*$")),
+        vote(content.rlike(r"^(\([0-9]{3}\)|[0-9]{3})[ -][0-9]{3}[ -][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$")
+             | (~number & ~common),
+             F.when(number, ~F.length(_digits(content)).between(7, 15)).otherwise(common)),
+        vote(content.rlike(GIVEN), F.lit(False)),
+        # Nearly every name that is not on the list was found by its cue, which then tells only for numbers and
+        # listed names; a title or the word for "name" tells for all.
+        vote(cue & (number | content.rlike(GIVEN) | before.rlike(TITLE)),
+             F.when(number, before.rlike(r"(?i)(?:page|figure|table|version|isbn|item|no)[ .:]*$"))
+             .otherwise(before.rlike(ARTICLE))),
         vote(F.lit(False), content.rlike(r"^(?:19|20)[0-9]{2}[ -][0-9]{2,4}([ -][0-9]{2})?$")),
     ]
 
@@ -115,7 +140,9 @@ def _features(span: Column, before: Column) -> list[Column]:
     content = span["text"]
     digits = F.length(_digits(content))
     return [digits == 0, digits.between(7, 15), digits == 10, content.rlike("[(-]"),
-            before.rlike(r"[:#] ?$"), before.rlike(rf"(?i)(?:^|[^\p{{L}}])(?:{'|'.join(CUES)})[ .:#]*$")]
+            before.rlike(r"[:#] ?$"), before.rlike(rf"(?i)(?:^|[^\p{{L}}])(?:{'|'.join(CUES)})[ .:#]*$"),
+            content.rlike(GIVEN), content.rlike(COMMON), (digits == 0) & before.rlike(TITLE),
+            (digits == 0) & before.rlike(ARTICLE)]
 
 
 def candidates(text: Column) -> Column:
@@ -131,10 +158,10 @@ def candidates(text: Column) -> Column:
     return F.transform(find_spans(text, CANDIDATE), describe)
 
 
-class SpanModel(NamedTuple):
-    """Reliabilities of the labelers and weights of the span classifier."""
+class KindModel(NamedTuple):
+    """Reliabilities of the labelers and weights of the span classifier, for numbers or for names."""
 
-    personal: float  # estimated share of candidates that are personal data
+    personal: float  # share of candidates that are personal data
     outcomes: list[list[list[float]]]  # [labeler][truth][vote + 1]
     weights: list[float]  # the intercept, then one per feature
 
@@ -146,27 +173,50 @@ class SpanModel(NamedTuple):
         return logit > 0
 
 
-def estimate_reliability(counts: dict[str, int], rounds: int = 100) -> tuple[float, list, dict[str, float]]:
+class SpanModel(NamedTuple):
+    """One model for each kind of candidate."""
+
+    numbers: KindModel
+    names: KindModel
+
+    def accepts(self, features: Column) -> Column:
+        """Whether a candidate with these features is personal data."""
+        return F.when(features.startswith("1"), self.names.accepts(features)).otherwise(self.numbers.accepts(features))
+
+
+def estimate_reliability(counts: dict[str, int], rounds: int = 100,
+                         selected: bool = False) -> tuple[float, list, dict[str, float]]:
     """Expectation maximisation over the number of candidates per vote pattern.
 
     Gives the share of personal candidates, each labeler's vote probabilities
     under both truths, and the probability that each pattern is personal.
+
+    ``selected`` candidates were found by the very words that labelers look for.
+    An abstention then tells how a candidate was found, not whether it is
+    personal: only votes count, the share stays at one half, and the expectation
+    that labelers are right weighs as much as their votes.
     """
     # Start from the vote of the majority; a tie is a coin toss.
     belief = {p: (1 + p.count("2")) / (2 + p.count("2") + p.count("1")) for p in counts}
     total, share, outcomes = sum(counts.values()), 0.5, []
     for _ in range(rounds):
-        share = (1 + sum(n * belief[p] for p, n in counts.items())) / (2 + total)
+        if not selected:
+            share = (1 + sum(n * belief[p] for p, n in counts.items())) / (2 + total)
         outcomes = []
         for labeler in range(len(next(iter(counts)))):
-            tallies = [[1.0, 4.0, 1.0], [1.0, 1.0, 4.0]]  # labelers are expected to be right rather than wrong
-            for p, n in counts.items():
+            voted = {p: n for p, n in counts.items() if not selected or p[labeler] != "0"}
+            trust = max(1.0, sum(voted.values())) if selected else 1.0
+            # Labelers are expected to be right rather than wrong.
+            tallies = [[trust, 4 * trust, trust], [trust, trust, 4 * trust]]
+            for p, n in voted.items():
                 tallies[0][int(p[labeler])] += n * (1 - belief[p])
                 tallies[1][int(p[labeler])] += n * belief[p]
             outcomes.append([[x / sum(row) for x in row] for row in tallies])
         for p in counts:
             odds = share / (1 - share)
             for labeler, vote in enumerate(p):
+                if selected and vote == "0":
+                    continue
                 odds *= outcomes[labeler][1][int(vote)] / outcomes[labeler][0][int(vote)]
             belief[p] = odds / (1 + odds)
     return share, outcomes, belief
@@ -187,18 +237,26 @@ def train_span_classifier(examples: list[tuple[str, float, float]], rounds: int
     return weights
 
 
-def fit(docs: DataFrame, text_col: str = "text") -> SpanModel:
-    """Estimate the labelers and train the span classifier on all candidates of ``docs``."""
-    found = (docs.select(F.explode(candidates(F.coalesce(F.col(text_col), F.lit("")))).alias("c"))
-             .groupBy("c.votes", "c.features").count().collect())  # at most 3^4 * 2^6 patterns
+def _fit_kind(found: list, selected: bool) -> KindModel:
     if not found:
-        return SpanModel(0.0, [], [-1.0])
+        return KindModel(0.0, [], [-1.0])
     counts: dict[str, int] = {}
     for row in found:
         counts[row["votes"]] = counts.get(row["votes"], 0) + row["count"]
-    share, outcomes, belief = estimate_reliability(counts)
-    examples = [(r["features"], float(r["count"]), r["count"] * belief[r["votes"]]) for r in found]
-    return SpanModel(share, outcomes, train_span_classifier(examples))
+    share, outcomes, belief = estimate_reliability(counts, selected=selected)
+    # Among selected candidates one form can outnumber all others; each then weighs the same.
+    weighted = [(r, 1.0 if selected else float(r["count"])) for r in found]
+    examples = [(r["features"], n, n * belief[r["votes"]]) for r, n in weighted]
+    return KindModel(share, outcomes, train_span_classifier(examples))
+
+
+def fit(docs: DataFrame, text_col: str = "text") -> SpanModel:
+    """Estimate the labelers and train the span classifiers on all candidates of ``docs``."""
+    found = (docs.select(F.explode(candidates(F.coalesce(F.col(text_col), F.lit("")))).alias("c"))
+             .groupBy("c.votes", "c.features").count().collect())  # at most 3^4 * 2^10 patterns
+    names = [row for row in found if row["features"].startswith("1")]
+    numbers = [row for row in found if not row["features"].startswith("1")]
+    return SpanModel(_fit_kind(numbers, selected=False), _fit_kind(names, selected=True))
 
 
 def with_spans(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:

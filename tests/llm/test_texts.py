@@ -152,6 +152,19 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[1].startswith("é mail <email><email> and <ip>, 10.0.0.256; card <card> or <phone>.") and clean[2] is None
 
 
+@pytest.mark.parametrize("more", [[], ["Mary Jones " * 500], ["Call Customer Service " * 500]])
+def test_names_outside_the_list_are_put_to_the_vote(spark, more):
+    # Made-up people and places; the numbers are there to outweigh the names.
+    people = ["Mr. Ahmed Hassan", "Name: Ngozi O'Brien", "contact Jean-Luc Şahin", "Dr. Mei McAllister", "Mary Jones"]
+    others = ["Call Customer Service", "at Charles University", "phone Support Desk", "on James Street", "Green Valley"]
+    texts = [f"We met {t} again, see page 12 34." for t in people + others] + ["see page 12 34, 12 35, 12 36"] * 50 + more
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r["text"] for r in personal_data.redacted(docs).orderBy("doc_id").collect()]
+    assert [t.split(" again")[0] for t in clean[:5]] == [
+        "We met Mr. <other>", "We met Name: <other>", "We met contact <other>", "We met Dr. <other>", "We met <other>"]
+    assert clean[5:60] == texts[5:60]
+
+
 def test_reliability_follows_agreement():
     share, outcomes, belief = personal_data.estimate_reliability({"22": 50, "11": 50, "21": 2})
     assert belief["22"] > 0.9 and belief["11"] < 0.1 and 0.3 < share < 0.7 and len(outcomes) == 2
