@@ -1,12 +1,12 @@
 """Finds licence notices in texts by an exact set-similarity join with templates.
 
-A text is read in overlapping blocks of words.  A block matches a template when
-it contains at least ``THRESHOLD`` of the template's distinct words.  Comparing
-every block with every template is avoided by the usual exact filters: words are
-ordered by how many texts hold them, rarest first, and a block can only match if
-it holds one of the template's few rarest words (prefix), has enough template
-words at all (length), and has enough of them left after the first common one
-(position).  Surviving pairs are compared in full, so no match is lost.
+A block is any ``BLOCK_WORDS`` words in a row.  It matches a template when it
+contains at least ``THRESHOLD`` of the template's distinct words.  Comparing every
+text with every template is avoided by exact filters: words are ordered by how
+many texts hold them, rarest first, and a text can only match if it holds one of
+the template's few rarest words (prefix) and enough template words at all
+(length).  In the texts that remain the block slides word by word, with running
+counts of the template's words, so no match is lost.
 
 Short set phrases that name a licence are found word for word as well.
 
@@ -29,7 +29,6 @@ from civicflow.llm.storage import without
 
 THRESHOLD = 0.8
 BLOCK_WORDS = 96
-BLOCK_STEP = 32
 
 PHRASES = {
     "under the mit license": "mit",
@@ -65,7 +64,7 @@ class Template(NamedTuple):
     label: str
     words: list[bytes]  # distinct, rarest first
     needed: int  # of them, for a match
-    rank: dict[bytes, int]
+    vocabulary: frozenset[bytes]  # the same words
 
 
 def ordered_templates(texts_with_word: dict[bytes, int], threshold: float = THRESHOLD) -> list[Template]:
@@ -73,7 +72,7 @@ def ordered_templates(texts_with_word: dict[bytes, int], threshold: float = THRE
     out = []
     for label, notice in TEMPLATES:
         words = sorted(set(words_of(notice)), key=lambda w: (texts_with_word.get(w, 0), w))
-        out.append(Template(label, words, math.ceil(threshold * len(words)), {w: i for i, w in enumerate(words)}))
+        out.append(Template(label, words, math.ceil(threshold * len(words)), frozenset(words)))
     return out
 
 
@@ -93,6 +92,23 @@ def word_frequencies(docs: DataFrame, text_col: str = "text") -> dict[bytes, int
     return {bytes(r["word"]): r["texts"] for r in rows}
 
 
+def most_shared(words: list[bytes], vocabulary: frozenset[bytes]) -> int:
+    """The largest number of distinct words of ``vocabulary`` that one block holds."""
+    places = [(at, word) for at, word in enumerate(words) if word in vocabulary]
+    inside: dict[bytes, int] = {}
+    first = most = 0
+    for at, word in places:
+        inside[word] = inside.get(word, 0) + 1
+        while places[first][0] <= at - BLOCK_WORDS:
+            left = places[first][1]
+            inside[left] -= 1
+            if not inside[left]:
+                del inside[left]
+            first += 1
+        most = max(most, len(inside))
+    return most
+
+
 class TemplateIndex:
     """The templates under each of the rare words that a matching block must share."""
 
@@ -104,26 +120,14 @@ class TemplateIndex:
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """Labels of all templates that some block contains, with the largest share contained."""
-        rare = self.by_word.keys() & set(words)
-        if not rare:
-            return {}
+        present = set(words)
         best: dict[str, float] = {}
-        last = max(0, -(-(len(words) - BLOCK_WORDS) // BLOCK_STEP)) * BLOCK_STEP
-        starts = {start for at, word in enumerate(words) if word in rare
-                  for start in range(max(0, at - BLOCK_WORDS + BLOCK_STEP) // BLOCK_STEP * BLOCK_STEP,
-                                     min(at, last) + 1, BLOCK_STEP)}
-        for start in starts:
-            block = set(words[start: start + BLOCK_WORDS])
-            for template in {t.label: t for w in rare & block for t in self.by_word[w]}.values():
-                if len(block) < template.needed:
-                    continue
-                first = min(template.rank[w] for w in rare & block if w in template.rank)
-                if len(template.words) - first < template.needed:
-                    continue
-                shared = len(block.intersection(template.words))
-                if shared >= template.needed:
-                    share = shared / len(template.words)
-                    best[template.label] = max(share, best.get(template.label, 0.0))
+        for template in {t.label: t for w in self.by_word.keys() & present for t in self.by_word[w]}.values():
+            if len(present & template.vocabulary) < template.needed:
+                continue
+            shared = most_shared(words, template.vocabulary)
+            if shared >= template.needed:
+                best[template.label] = shared / len(template.words)
         return best
 
 
