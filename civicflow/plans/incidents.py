@@ -386,7 +386,8 @@ def write_current_table(current: DataFrame, root: str) -> DataFrame:
     """
     spark = current.sparkSession
     version = (committed_version(spark, root) or 0) + 1
-    (current.repartition("year").write.mode("overwrite").partitionBy("year")
+    # A year's rows go to many tasks by their ids, as one task cannot write a large year.
+    (current.repartition("year", "id").write.mode("overwrite").partitionBy("year")
      .parquet(f"{root}/data/version={version}"))
     spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
         f"{root}/_commits/version={version}")
