@@ -18,7 +18,9 @@ from civicflow.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    secret_scan,
     simhash,
+    token_alignment,
     vector_search,
     web_archive,
 )
@@ -29,6 +31,8 @@ ACCEPTED_SCORE = 0.3
 #: A document's labels train the classifier unless its key falls in fold 0 of 5.
 FOLDS = 5
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 DOCUMENT_END = 2
 
 
@@ -112,3 +116,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_archive.read_captures(archive, wanted).select(
         F.col("record_key").cast(number).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(number).alias("refers_to"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: counts of the general kinds, a digest of their spans, and all spans."""
+    found = secret_scan.with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = [rule.kind for rule in secret_scan.GENERAL_RULES]
+    general = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(general), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def aligned_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how common its linked pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = token_alignment.align(docs, os.path.join(folder, BYTE_LEVEL_TOKENIZER), os.path.join(folder, PIECE_TOKENIZER))
+    return found.documents.drop("text")
