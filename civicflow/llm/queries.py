@@ -122,10 +122,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in each document: counts of the general kinds, a digest of their spans, and all spans."""
     found = secret_scan.with_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kinds = [rule.kind for rule in secret_scan.GENERAL_RULES]
-    general = F.filter("secrets", lambda s: s["kind"].isin(kinds))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in kinds]
-    return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(general), 256).alias("base_sha256"),
+
+    def of_kinds(*wanted: str):
+        return F.filter("secrets", lambda s: s["kind"].isin(*wanted))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(of_kinds(*kinds)), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("secrets")).alias("spans"))
 
 
