@@ -19,7 +19,8 @@ from civicflow.operators.dedup import latest_version
 from civicflow.operators.joins import checked_broadcast
 from civicflow.operators.ordered import top_n_per_group
 from civicflow.operators.spatial import point_in_polygon_join
-from civicflow.session import cut_lineage, output_dir, path_status
+from civicflow.session import cut_lineage, output_dir
+from civicflow.sources.parts import read_parts, replace_parts
 from civicflow.sources.tables import read_table
 
 DEMOGRAPHICS = ("total_population", "white_alone", "black_alone", "asian_alone", "hispanic_latino",
@@ -33,6 +34,14 @@ ENRICHMENT_INPUTS = ("location", "community_area", "block", "date", "description
 INGEST_COLUMNS = ("id", "case_number", "date", "year", "primary_type", "description", "location_description",
                   "arrest", "domestic", "district", "ward", "community_area", "community", "block",
                   "updated_on", "x", "y")
+CURRENT_SCHEMA = (
+    "id BIGINT, case_number STRING, date TIMESTAMP_NTZ, year INT, primary_type STRING, description STRING, "
+    "location_description STRING, arrest BOOLEAN, domestic BOOLEAN, district STRING, ward STRING, "
+    "community_area STRING, community STRING, block STRING, updated_on TIMESTAMP_NTZ, x DOUBLE, y DOUBLE")
+HISTORY_SCHEMA = (
+    "id BIGINT, version INT, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, date TIMESTAMP_NTZ, "
+    "primary_type STRING, description STRING, arrest BOOLEAN, community_area STRING")
+HISTORY_COLUMNS = tuple(part.split()[0] for part in HISTORY_SCHEMA.split(", "))
 
 
 # Building blocks.
@@ -350,48 +359,67 @@ def ingest(incidents: DataFrame, areas: DataFrame, start: dt.datetime = FEED_STA
     return with_community(cur, areas).select(*INGEST_COLUMNS)
 
 
-def merge_current(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge new current rows into an existing current table: the newer
-    ``updated_on`` wins per id."""
+def read_current_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current table as of its last finished merge, or None before the first one."""
+    return read_parts(spark, root, CURRENT_SCHEMA)
+
+
+def merge_into_current(updates: DataFrame, root: str) -> DataFrame:
+    """Merge new current rows into the table below ``root`` and return it.
+
+    Per id the newer ``updated_on`` wins.  Only the years that gain or lose a row
+    are written again; a feed without news writes nothing.
+    """
+    spark = updates.sparkSession
+    existing = read_current_table(spark, root)
+    updates = cut_lineage(updates)
     if existing is None:
-        return updates
-    return latest_version(existing.select(*updates.columns).unionByName(updates), "id", "updated_on")
+        replace_parts(updates, root, "year", "id")
+        return read_current_table(spark, root)
+    held = existing.select("id", F.col("updated_on").alias("_held"), F.col("year").alias("_held_year"))
+    news = cut_lineage(updates.join(held, "id", "left").where(
+        F.col("_held").isNull() | (F.col("updated_on") > F.col("_held"))))
+    changed = [r["part"] for r in news.select(F.explode(F.array(
+        F.coalesce("year", F.lit(-1)), F.when(F.col("_held").isNotNull(), F.coalesce("_held_year", F.lit(-1))))).alias(
+        "part")).where("part IS NOT NULL").distinct().collect()]
+    if changed:
+        kept = read_parts(spark, root, CURRENT_SCHEMA, changed).join(news.select("id"), "id", "left_anti")
+        replace_parts(kept.select(*INGEST_COLUMNS).unionByName(news.select(*INGEST_COLUMNS)), root, "year", "id", changed)
+    return read_current_table(spark, root)
+
 
+def validity_intervals(versions: DataFrame) -> DataFrame:
+    """Numbers the versions of each incident and ends each one where the next begins.
 
-def committed_version(spark: SparkSession, root: str) -> int | None:
-    """Newest version of the current table whose write finished (see
-    ``write_current_table``), or None before the first one."""
-    if path_status(spark, f"{root}/_commits") is None:
-        return None
-    return spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()[0]
+    Needs one row per ``id`` and ``valid_from``.
+    """
+    order = Window.partitionBy("id").orderBy("valid_from")
+    return versions.withColumn("version", F.row_number().over(order)).withColumn(
+        "valid_to", F.lead("valid_from").over(order)).select(*HISTORY_COLUMNS)
 
 
-def read_current_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current table as of its newest committed version (partitioned by year)."""
-    version = committed_version(spark, root)
-    if version is None:
-        return None
-    back = spark.read.parquet(f"{root}/data/version={version}")
-    return back.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in INGEST_COLUMNS])
-
-
-def write_current_table(current: DataFrame, root: str) -> DataFrame:
-    """Write ``current`` as the next version of the current table and return it.
-
-    Each version goes to its own folder, partitioned by year, and is recorded
-    in a commit folder only after the data write succeeds.  A stop in the
-    middle leaves the previous committed version as the table, so a rerun
-    neither loses versions nor sees a half-written one; nothing is
-    overwritten that a reader may be using.
+def merge_into_history(incidents: DataFrame, root: str, ids_per_part: int = 1_000_000) -> DataFrame:
+    """Add every version in ``incidents`` to the history table below ``root`` and return it.
+
+    Versions may arrive in any order: a later one closes the one it replaces, and
+    one that arrives late takes its place between its neighbours.  The table is
+    written in ranges of ids; feeds mostly touch recent ids, and only the ranges
+    they touch are written again.
     """
-    spark = current.sparkSession
-    version = (committed_version(spark, root) or 0) + 1
-    # A year's rows go to many tasks by their ids, as one task cannot write a large year.
-    (current.repartition("year", "id").write.mode("overwrite").partitionBy("year")
-     .parquet(f"{root}/data/version={version}"))
-    spark.createDataFrame([(version,)], "version int").write.mode("overwrite").parquet(
-        f"{root}/_commits/version={version}")
-    return read_current_table(spark, root)
+    spark = incidents.sparkSession
+    copied = [c for c in HISTORY_COLUMNS if c not in ("id", "version", "valid_from", "valid_to")]
+    arrived = incidents.select("id", F.col("updated_on").alias("valid_from"), *copied).dropDuplicates(["id", "valid_from"])
+    part = F.floor(F.col("id") / ids_per_part)
+    existing = read_parts(spark, root, HISTORY_SCHEMA)
+    if existing is None:
+        replace_parts(validity_intervals(arrived).withColumn("_range", part), root, "_range", "id")
+        return read_parts(spark, root, HISTORY_SCHEMA)
+    news = cut_lineage(arrived.join(existing.select("id", "valid_from"), ["id", "valid_from"], "left_anti"))
+    changed = [r["part"] for r in news.select(part.alias("part")).distinct().collect()]
+    if changed:
+        kept = read_parts(spark, root, HISTORY_SCHEMA, changed).select("id", "valid_from", *copied)
+        replace_parts(validity_intervals(kept.unionByName(news)).withColumn("_range", part), root, "_range", "id", changed)
+    return read_parts(spark, root, HISTORY_SCHEMA)
 
 
 # Jobs over a folder of input tables.
@@ -543,12 +571,21 @@ def approx_demographic_profile_job(spark, data_dir):
     return demographic_median_profile(_enriched(spark, data_dir), approximate=True)
 
 
+def _kept_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of a table that later runs over the same input folder continue."""
+    return output_dir(spark, f"{name}-{hashlib.sha1(data_dir.encode()).hexdigest()[:10]}")
+
+
 def incident_ingest_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the feed into the current-incident table (partitioned by year)."""
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
-    path = table_path or output_dir(spark, f"incident_current/v2-{tag}")
     updates = ingest(read_table(spark, data_dir, "incidents"), _areas(spark, data_dir))
-    return write_current_table(merge_current(read_current_table(spark, path), updates), path)
+    return merge_into_current(updates, table_path or _kept_table(spark, data_dir, "current-incidents"))
+
+
+def incident_history_job(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every version of each incident with the time it was valid."""
+    return merge_into_history(read_table(spark, data_dir, "incidents"),
+                              table_path or _kept_table(spark, data_dir, "incident-history"))
 
 
 # Reference SQL (DuckDB, one view per input table).
@@ -755,3 +792,10 @@ SELECT c.id, c.case_number, c.date, c.year, c.primary_type, c.description, c.loc
        CASE WHEN len(c.location.coordinates) >= 2 THEN c.location.coordinates[2] END AS y
 FROM c LEFT JOIN community_areas a ON c.community_area = a.area_numbe
 """
+
+INCIDENT_HISTORY_SQL = """
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, updated_on AS valid_from,
+       lead(updated_on) OVER w AS valid_to, date, primary_type, description, arrest, community_area
+FROM (SELECT DISTINCT ON (id, updated_on) * FROM incidents)
+WINDOW w AS (PARTITION BY id ORDER BY updated_on)
+"""

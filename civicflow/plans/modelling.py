@@ -1,94 +1,125 @@
 """Model search over the prepared project folds.
 
-The Spark driver enumerates (family, parameters, fold) configurations; each fit is
-a distributed MLlib job over the fold's cached training rows, and the test
-scores of every configuration are evaluated together in one grouped job (the
-configuration and fold are group keys of the metric operators).
+Tree ensembles and logistic regressions of all folds and settings are fitted
+together; nearest neighbours share one search per fold.  The test scores of every
+configuration are evaluated in one grouped job (the configuration and fold are
+group keys of the metric operators).
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.functions.columns import flag_not_equal
 from civicflow.operators import metrics as M
-from civicflow.operators.classifiers import assemble, fit_and_score, settings_used
-from civicflow.operators.features import column_medians
+from civicflow.operators.binned import Rows, binned_rows
+from civicflow.operators.classifiers import SCORE_SCHEMA, assemble, fitted, linear_svm, planned_fits, scores
+from civicflow.operators.features import column_medians, indicator_names, levels_of, one_hot
 from civicflow.operators.knn import knn_scores, nearest_neighbours, vote
+from civicflow.operators.trees import impurity_removed
 from civicflow.plans.projects import (FILLED_CATEGORIES, FLAG_COLUMNS, NUMERIC_FEATURES, PRICE, STUDENTS,
-                                      assign_folds, distinct_projects, filled_projects, funding_label, temporal_folds,
-                                      training_sets)
-from civicflow.functions.columns import flag_not_equal
+                                      assign_folds, distinct_projects, filled_projects, funding_label, temporal_folds)
 from civicflow.session import cut_lineage
 from civicflow.sources.tables import read_table
 
-# Parameter grids per family (kept small; widen them for a full search).
-GRIDS: dict[str, list[dict]] = {
-    "logistic_regression": [{"penalty": "l1", "C": 0.1}, {"penalty": "l2", "C": 10.0}],
-    "decision_tree": [{"criterion": "gini", "max_depth": 3, "min_samples_split": 2},
-                      {"criterion": "entropy", "max_depth": 100, "min_samples_split": 50}],
-    "random_forest": [{"n_estimators": 20, "max_depth": 5, "max_features": "sqrt", "min_samples_split": 2}],
-    "gradient_boosting": [{"n_estimators": 10, "learning_rate": 0.1, "subsample": 0.5, "max_depth": 3}],
-    "adaboost": [{"algorithm": "SAMME", "n_estimators": 5}, {"algorithm": "SAMME.R", "n_estimators": 5}],
-    "bagging": [{"n_estimators": 10, "max_samples": 1000}],
-    "linear_svm": [{"C": 1.0}],
+
+def choices(**values: tuple) -> list[dict]:
+    """Every combination of the parameters' values."""
+    return [dict(zip(values, combination)) for combination in product(*values.values())]
+
+
+#: Settings of the single-family jobs.
+FAMILY_SETTINGS: dict[str, list[dict]] = {
+    "logistic_regression": choices(penalty=("l1", "l2"), C=(0.1, 10.0)),
+    "decision_tree": choices(criterion=("gini", "entropy"), max_depth=(3, 10), min_samples_split=(2, 50)),
+    "random_forest": choices(n_estimators=(10, 100), max_depth=(5, 10), max_features=("sqrt",), min_samples_split=(2,)),
+    "gradient_boosting": choices(n_estimators=(1, 10), max_depth=(3,), learning_rate=(0.1,), subsample=(0.5,)),
+    "adaboost": choices(algorithm=("SAMME", "SAMME.R"), n_estimators=(1, 10)),
+    "bagging": choices(n_estimators=(10,), max_samples=(32, 1000)),
+    "linear_svm": choices(C=(1.0,)),
+}
+#: The search that is evaluated at score cutoffs.
+CUTOFF_SEARCH: dict[str, list[dict]] = {
+    "random_forest": choices(n_estimators=(1, 10), max_depth=(1, 5, 10), max_features=("sqrt",), min_samples_split=(5, 10)),
+    "logistic_regression": choices(penalty=("l1",), C=(0.01, 0.1, 1.0)),
+    "adaboost": choices(algorithm=("SAMME",), n_estimators=(1, 10)),
+    "gradient_boosting": choices(n_estimators=(1, 10), learning_rate=(0.1,), subsample=(0.5,), max_depth=(1,)),
+    "decision_tree": choices(criterion=("gini",), max_depth=(1, 5, 10), min_samples_split=(10,)),
+    "linear_svm": choices(C=(0.01,)),
+    "nearest_neighbours": choices(n_neighbors=(3, 5, 10), weights=("uniform",)),
+    "bagging": choices(n_estimators=(1, 10, 100), max_samples=(2, 4, 8, 16, 32)),
+}
+#: The search that is evaluated at the top percents of the scores.
+TOP_SEARCH: dict[str, list[dict]] = {
+    "random_forest": choices(n_estimators=(10, 100, 1000), max_depth=(1, 5, 10), min_samples_split=(2, 5, 10)),
+    "logistic_regression": choices(penalty=("l2",), C=(0.01, 0.1, 1.0, 10.0)),
+    "decision_tree": choices(criterion=("gini", "entropy"), max_depth=(1, 5, 10), min_samples_split=(2, 5, 50)),
+    "nearest_neighbours": choices(n_neighbors=(5, 10, 25, 50), weights=("uniform", "distance")),
+    "adaboost": choices(algorithm=("SAMME.R",), n_estimators=(1, 10, 100, 1000)),
+    "gradient_boosting": choices(n_estimators=(10, 100), max_depth=(3, 5, 10), learning_rate=(0.05,), subsample=(0.5,)),
+    "linear_svm": choices(C=(0.01,)),
+    "bagging": choices(n_estimators=(10, 100)),
+}
+#: One setting per tree family for feature importance.
+EXPLAINED: dict[str, dict] = {
+    "decision_tree": {"criterion": "gini", "max_depth": 5},
+    "random_forest": {"n_estimators": 100, "max_depth": 10},
+    "gradient_boosting": {"n_estimators": 20, "max_depth": 3, "learning_rate": 0.1},
+    "bagging": {"n_estimators": 10, "max_depth": 10},
+    "adaboost": {"algorithm": "SAMME.R", "n_estimators": 50},
 }
-ROWS_PER_PARTITION = 200_000
-SEARCH_FAMILIES = ("logistic_regression", "decision_tree", "random_forest", "gradient_boosting")
 NEIGHBOUR_COUNTS = (5, 10, 25, 50)
 VOTE_WEIGHTS = ("uniform", "distance")
+NUMBERS = [*NUMERIC_FEATURES, *FLAG_COLUMNS]
+
+
+def prepared_rows(projects: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Filled rows of every fold, written once, and the levels of their text columns."""
+    return (cut_lineage(filled_projects(projects, temporal_folds())),
+            levels_of(distinct_projects(projects), list(FILLED_CATEGORIES)))
 
 
-def prepared_folds(spark: SparkSession, data_dir: str) -> tuple[dict[int, tuple[DataFrame, DataFrame, int]], list[str]]:
-    """Per fold: cached (train, test, train rows) with a ``features`` vector."""
-    prepared, features = training_sets(read_table(spark, data_dir, "projects"), temporal_folds())
-    assembled = assemble(prepared, features).select("fold", "role", "projectid", "target", "features").persist()
-    sizes = {(r["fold"], r["role"]): r["n"] for r in assembled.groupBy("fold", "role").agg(
-        F.count(F.lit(1)).alias("n")).collect()}
-    folds = {}
-    for f in sorted({fold for fold, _ in sizes}):
-        n_train, n_test = sizes.get((f, "train"), 0), sizes.get((f, "test"), 0)
-        # Iterative fitters pay a task per partition per pass: size partitions by rows.
-        train = assembled.filter((F.col("fold") == f) & (F.col("role") == "train")).coalesce(
-            max(1, -(-n_train // ROWS_PER_PARTITION)))
-        test = assembled.filter((F.col("fold") == f) & (F.col("role") == "test")).coalesce(
-            max(1, -(-n_test // ROWS_PER_PARTITION)))
-        folds[f] = (train, test, n_train)
-    return folds, features
-
-
-def score_configs(folds, families, grids=GRIDS, parallelism: int = 4) -> DataFrame:
-    """Test scores of every family x parameters x fold, as one DataFrame.
-
-    Fits are independent distributed jobs; up to ``parallelism`` of them are
-    submitted at once (as MLlib's own tuning does) so small models do not
-    leave the cluster idle.
-    """
-    configs = []
-    for family in families:
-        for params in grids[family]:
-            for f, (train, test, n) in folds.items():
-                if n > 0:
-                    configs.append((family, params, f, train, test, n))
-
-    def run(config):
-        family, params, f, train, test, n = config
-        scored = fit_and_score(family, params, train, test, "target", n)
-        return scored.select(F.lit(f).alias("fold"), F.lit(family).alias("model"),
-                             F.lit(json.dumps(settings_used(family, params), sort_keys=True)).alias("params"),
-                             "projectid",
-                             F.col("target").alias("label"), F.col("score").cast("double"))
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(run, configs))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def binned(filled: DataFrame, levels: dict[str, list[str]]) -> Rows:
+    return binned_rows(filled, NUMBERS, levels, "projectid", "target")
+
+
+def search_scores(filled: DataFrame, levels: dict[str, list[str]], search: dict[str, list[dict]]) -> DataFrame:
+    """Test scores of every family, setting and fold: (fold, model, params, projectid, label, score)."""
+    together = {family: settings for family, settings in search.items()
+                if family not in ("linear_svm", "nearest_neighbours")}
+    parts = [scores(binned(filled, levels), together)] if together else []
+    if "nearest_neighbours" in search:
+        wanted = search["nearest_neighbours"]
+        found = neighbour_scores(filled, tuple({s["n_neighbors"] for s in wanted}), tuple({s["weights"] for s in wanted}))
+        params = F.create_map(*[F.lit(x) for s in wanted for x in (
+            f"{s['n_neighbors']} {s['weights']}", json.dumps(s, sort_keys=True))])
+        parts.append(found.select("fold", F.lit("nearest_neighbours").alias("model"), F.element_at(
+            params, F.concat_ws(" ", "neighbours", "weights")).alias("params"), "projectid",
+            F.col("label").cast("int").alias("label"), "score"))
+    if "linear_svm" in search:
+        parts += svm_scores(filled, levels, search["linear_svm"])
+    return cut_lineage(reduce(DataFrame.unionByName, parts)) if parts else filled.sparkSession.createDataFrame([], SCORE_SCHEMA)
+
+
+def svm_scores(filled: DataFrame, levels: dict[str, list[str]], settings: list[dict]) -> list[DataFrame]:
+    features = [*NUMBERS, *[name for c in levels for name in indicator_names(c, levels[c])]]
+    vectors = cut_lineage(assemble(one_hot(filled, levels, drop_source=True), features).select(
+        "fold", "role", "projectid", "target", "features"))
+    parts = []
+    for row in vectors.where("role = 'train'").groupBy("fold").agg(F.countDistinct("target").alias("labels")).collect():
+        if row["labels"] < 2:
+            continue  # nothing to separate
+        train, test = (vectors.where((F.col("fold") == row["fold"]) & (F.col("role") == role)) for role in ("train", "test"))
+        for setting in settings:
+            found, used = linear_svm(setting, train, test)
+            parts.append(found.select("fold", F.lit("linear_svm").alias("model"), F.lit(
+                json.dumps(used, sort_keys=True)).alias("params"), "projectid", F.col("target").alias("label"), "score"))
+    return parts
 
 
 def neighbour_scores(filled: DataFrame, counts=NEIGHBOUR_COUNTS, weights=VOTE_WEIGHTS) -> DataFrame:
@@ -124,8 +155,21 @@ def neighbour_search(scores: DataFrame) -> DataFrame:
 
 
 def family_scores(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    folds, _ = prepared_folds(spark, data_dir)
-    return score_configs(folds, [family])
+    return search_scores(*prepared_rows(read_table(spark, data_dir, "projects")), {family: FAMILY_SETTINGS[family]})
+
+
+def feature_importance(rows: Rows, explained: dict[str, dict] = EXPLAINED) -> DataFrame:
+    """Share of the removed impurity by fold, family and feature: (fold, family, column, level, importance, parameters)."""
+    settings = {family: [setting] for family, setting in explained.items()}
+    fits, out = planned_fits(settings), []
+    for (fold, number), model in fitted(rows, settings).items():
+        removed = impurity_removed(model, rows.layout)
+        shares = removed / removed.sum() if removed.sum() > 0 else removed
+        family = fits[number].family
+        out += [(fold, family, column, level, float(share), json.dumps(explained[family], sort_keys=True))
+                for (column, level), share in zip(rows.layout.features, shares)]
+    return rows.packed.sparkSession.createDataFrame(
+        out, "fold int, family string, column string, level string, importance double, parameters string")
 
 
 def threshold_search(scores: DataFrame) -> DataFrame:
@@ -145,20 +189,18 @@ def search_at_k(scores: DataFrame) -> DataFrame:
     return at_k.join(auc, keys, "left").select(*keys, F.col("k").cast("int"), "auc", "precision", "recall", "f1")
 
 
-def refit_best(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def refit_best(filled: DataFrame, levels: dict[str, list[str]], search: dict[str, list[dict]] = TOP_SEARCH,
+               k: int = 5) -> DataFrame:
     """Best configuration at k percent (precision, then AUC, then names), refit
     on the last fold's training rows and scored on its test rows."""
-    folds, _ = prepared_folds(spark, data_dir)
-    results = search_at_k(score_configs(folds, SEARCH_FAMILIES))
+    results = search_at_k(search_scores(filled, levels, search))
     best = results.filter(F.col("k") == k).orderBy(
         F.desc("precision"), F.desc_nulls_last("auc"), "model", "params", "fold").first()
-    last = max(folds)
-    train, test, n = folds[last]
-    params = {k: v for k, v in json.loads(best["params"]).items() if k != "max_depth_used"}
-    scored = fit_and_score(best["model"], params, train, test, "target", n)
-    return scored.select(F.lit(last).alias("fold"), F.lit(best["model"]).alias("model"),
-                         F.lit(best["params"]).alias("params"), "projectid",
-                         F.col("target").alias("label"), F.col("score").cast("double"))
+    if best is None:
+        return filled.sparkSession.createDataFrame([], SCORE_SCHEMA)
+    last = filled.agg(F.max("fold")).first()[0]
+    setting = {name: value for name, value in json.loads(best["params"]).items() if name != "stopped_after"}
+    return search_scores(filled.where(F.col("fold") == last), levels, {best["model"]: [setting]})
 
 
 def knn_fold_one(spark: SparkSession, data_dir: str, k: int = 5, approximate: bool = False,
@@ -215,21 +257,24 @@ def project_linear_svm_job(spark, data_dir):
     return family_scores(spark, data_dir, "linear_svm")
 
 
+def project_feature_importance_job(spark, data_dir):
+    """Per fold and tree family, the share of each feature in what the splits achieve."""
+    return feature_importance(binned(*prepared_rows(read_table(spark, data_dir, "projects"))))
+
+
 def threshold_search_job(spark, data_dir):
-    """Grid search over families, parameters and folds, evaluated at seven score cutoffs."""
-    folds, _ = prepared_folds(spark, data_dir)
-    return threshold_search(score_configs(folds, SEARCH_FAMILIES))
+    """Grid search over all eight families, their parameters and folds, evaluated at seven score cutoffs."""
+    return threshold_search(search_scores(*prepared_rows(read_table(spark, data_dir, "projects")), CUTOFF_SEARCH))
 
 
 def search_at_k_job(spark, data_dir):
-    """Grid search over families, parameters and folds, evaluated at the top 1 to 50 percent."""
-    folds, _ = prepared_folds(spark, data_dir)
-    return search_at_k(score_configs(folds, SEARCH_FAMILIES))
+    """Grid search over all eight families, their parameters and folds, evaluated at the top 1 to 50 percent."""
+    return search_at_k(search_scores(*prepared_rows(read_table(spark, data_dir, "projects")), TOP_SEARCH))
 
 
 def refit_best_job(spark, data_dir):
     """The best configuration at five percent, refit on the last fold and scored on its test rows."""
-    return refit_best(spark, data_dir)
+    return refit_best(*prepared_rows(read_table(spark, data_dir, "projects")))
 
 
 def project_knn_job(spark, data_dir):

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from civicflow.functions.columns import flag_not_equal, whole_days_between
 from civicflow.operators.features import (column_medians, column_modes, indicator_names, levels_of, one_hot,
                                           vocabulary)
+from civicflow.operators.ordered import global_running_sums
 from civicflow.operators.profile import (box_plot_stats, correlation_matrix, missing_patterns, null_counts,
                                          summary_stats)
-from civicflow.session import output_dir
+from civicflow.session import cut_lineage, output_dir
 from civicflow.sources.tables import SCHEMAS, read_table
 
 PRICE, STUDENTS = "total_price_including_optional_support", "students_reached"
@@ -189,6 +190,41 @@ def approx_quantiles(projects: DataFrame, column: str = PRICE, quantiles=(0.0, 0
     return projects.sparkSession.createDataFrame(out, "q double, edge double")
 
 
+def earlier_outcomes(projects: DataFrame, key: str, name: str) -> DataFrame:
+    """(key, time, <name>_projects, <name>_late_rate): what was known about a key's projects at each posting time.
+
+    A project's outcome is known ``LATE_AFTER_DAYS`` + 1 days after its posting.
+    Postings and known outcomes are counted by key and time, merged in time order
+    and summed up by range-sorted running sums, so a key with very many projects
+    never collects in one task.
+    """
+    known = F.col("date_posted") + F.expr(f"INTERVAL {LATE_AFTER_DAYS + 1} DAYS")
+    events = projects.select(key, F.inline(F.array(
+        F.struct(F.col("date_posted").alias("time"), F.lit(0).alias("known"), F.lit(0).alias("late")),
+        F.struct(known.alias("time"), F.lit(1).alias("known"), F.col("target").alias("late")))))
+    counts = events.groupBy(key, "time").agg(F.sum("known").alias("known"), F.sum("late").alias("late"))
+    # Outcomes that become known at the time of a posting count for it, so each time is summed up whole.
+    running = global_running_sums(counts, [F.col(key).asc_nulls_first(), F.col("time")],
+                                  {"_known": "known", "_late": "late"})
+    before = running.groupBy(key).agg(F.min(F.col("_known") - F.col("known")).alias("_known_before"),
+                                      F.min(F.col("_late") - F.col("late")).alias("_late_before"))
+    total, late = F.col("_known") - F.col("_known_before"), F.col("_late") - F.col("_late_before")
+    return running.join(before, key).select(key, "time", total.cast("long").alias(f"{name}_projects"),
+                                            F.try_divide(late, total).alias(f"{name}_late_rate"))
+
+
+def history_features(projects: DataFrame) -> DataFrame:
+    """For every project, how many earlier projects of its teacher and of its school have a known
+    outcome at its posting, and which share of them was funded late."""
+    rows = cut_lineage(funding_label(distinct_projects(
+        projects.select("projectid", "teacher_acctid", "schoolid", "date_posted", "datefullyfunded"))))
+    out = rows.select("projectid", "teacher_acctid", "schoolid", F.col("date_posted").alias("time"))
+    for key, name in (("teacher_acctid", "teacher"), ("schoolid", "school")):
+        out = out.join(earlier_outcomes(rows, key, name), [key, "time"], "left")
+    return out.select("projectid", *[column for name in ("teacher", "school") for column in (
+        F.coalesce(f"{name}_projects", F.lit(0)).alias(f"{name}_projects"), f"{name}_late_rate")])
+
+
 def _projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "projects")
 
@@ -199,6 +235,11 @@ def funding_label_job(spark, data_dir):
         "projectid", "date_posted", "datefullyfunded", "target")
 
 
+def project_history_features_job(spark, data_dir):
+    """Earlier projects of each project's teacher and school, and how often they were funded late."""
+    return history_features(_projects(spark, data_dir))
+
+
 def project_folds_job(spark, data_dir):
     """Expanding-window temporal folds with their training and test project counts."""
     return fold_counts(_projects(spark, data_dir), temporal_folds())
@@ -267,6 +308,17 @@ SELECT projectid, date_posted, datefullyfunded,
 FROM ({DISTINCT_SQL})
 """
 
+PROJECT_HISTORY_FEATURES_SQL = f"""
+WITH l AS (SELECT d.projectid, d.teacher_acctid, d.schoolid, d.date_posted, t.target
+           FROM ({DISTINCT_SQL}) d JOIN ({FUNDING_LABEL_SQL}) t ON d.projectid = t.projectid),
+t AS (SELECT a.projectid, count(b.projectid) AS n, avg(b.target) AS late FROM l a LEFT JOIN l b
+      ON a.teacher_acctid = b.teacher_acctid AND b.date_posted + INTERVAL 61 DAY <= a.date_posted GROUP BY a.projectid),
+s AS (SELECT a.projectid, count(b.projectid) AS n, avg(b.target) AS late FROM l a LEFT JOIN l b
+      ON a.schoolid = b.schoolid AND b.date_posted + INTERVAL 61 DAY <= a.date_posted GROUP BY a.projectid)
+SELECT t.projectid, t.n AS teacher_projects, t.late AS teacher_late_rate, s.n AS school_projects, s.late AS school_late_rate
+FROM t JOIN s ON t.projectid = s.projectid
+"""
+
 _FOLDS_SQL = """
 SELECT * FROM (VALUES
   (1, DATE '2012-01-01', DATE '2012-04-30', DATE '2012-07-01', DATE '2012-10-31'),

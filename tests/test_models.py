@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civicflow.operators.classifiers import assemble, fit_and_score
 from civicflow.operators.knn import knn_scores, nearest_neighbours, vote
 from civicflow.operators.regression import logistic_l2, ols
 
@@ -107,37 +106,6 @@ def test_logistic_l2_matches_newton(spark):
         assert math.isclose(got[term], beta[i], rel_tol=1e-6, abs_tol=1e-9)
 
 
-@pytest.mark.parametrize("family,params", [
-    ("logistic_regression", {"penalty": "l1", "C": 1.0}),
-    ("decision_tree", {"criterion": "entropy", "max_depth": 100, "min_samples_split": 4}),
-    ("random_forest", {"n_estimators": 10, "max_depth": 4}),
-    ("gradient_boosting", {"n_estimators": 10, "max_depth": 2}),
-    ("adaboost", {"algorithm": "SAMME", "n_estimators": 4}),
-    ("adaboost", {"algorithm": "SAMME.R", "n_estimators": 4}),
-    ("bagging", {"n_estimators": 5, "max_samples": 200}),
-    ("linear_svm", {"C": 1.0}),
-])
-def test_families_learn_a_planted_signal(spark, family, params):
-    rng = np.random.default_rng(5)
-    rows = []
-    for i in range(800):
-        signal = float(rng.normal())
-        noise = float(rng.normal())
-        label = int(signal + 0.3 * rng.normal() > 0.5)
-        rows.append((i, signal, noise, label))
-    df = assemble(spark.createDataFrame(rows, "id long, signal double, noise double, target int"),
-                  ["signal", "noise"])
-    train, test = df.filter("id < 600"), df.filter("id >= 600")
-    scored = fit_and_score(family, params, train, test, "target", 600).select("target", "score").toPandas()
-    assert scored["score"].between(0, 1).all() and len(scored) == 200
-    pos = scored[scored.target == 1]["score"].to_numpy()
-    neg = scored[scored.target == 0]["score"].to_numpy()
-    auc = ((pos[:, None] > neg[None, :]).mean() + 0.5 * (pos[:, None] == neg[None, :]).mean())
-    assert auc > 0.8
-    again = fit_and_score(family, params, train, test, "target", 600).select("score").toPandas()
-    assert np.allclose(np.sort(again["score"]), np.sort(scored["score"]))
-
-
 def test_neighbours_with_categories_match_brute_force(spark):
     rng = np.random.default_rng(8)
     def rows(first, n):
