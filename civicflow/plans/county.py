@@ -13,6 +13,7 @@ from civicflow.plans import census as C
 from civicflow.plans import survey as S
 from civicflow.plans import votes as V
 from civicflow.plans.regions import region_hierarchy
+from civicflow.session import output_dir
 from civicflow.sources.tables import read_table
 
 # Election year -> census year whose estimates describe it.
@@ -236,6 +237,87 @@ def panel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def polling_regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counties whose polling locations changed between every two elections, with what may explain it:
+    (fips, region, black, hispanic, income, republican, and the percentage change of each period)."""
+    votes, census, regions = _inputs(spark, data_dir)
+    change = S.survey_change(S.survey_rollup(spark, data_dir)).filter(F.col("measure") == "polling_locations")
+    periods = [p for p, _, _ in S.PERIODS]
+    changes = change.groupBy("fips").agg(*[F.max(F.when(F.col("period") == p, F.col("pct"))).alias(p) for p in periods])
+    changed = changes.filter(" AND ".join(f"`{p}` <> 0" for p in periods))
+    people = C.demographics_by_year(census).select(
+        "fips", F.col("black_2012").alias("black"), F.col("hispanic_2012").alias("hispanic"),
+        null_if_negative("median_income_2012").alias("income"))
+    shares = V.vote_pct_wide(V.vote_share_pivot(V.vote_shares(votes))).groupBy("fips").agg(
+        F.avg("republican_2012").alias("republican"))
+    return S.with_region(changed.join(people, "fips").join(shares, "fips"), regions).na.drop()
+
+
+def polling_change_regression(rows: DataFrame) -> DataFrame:
+    """Percentage change of polling locations on race, income and party: nationwide for two
+    periods, with an indicator for every region but the first, and within each region for the later one."""
+    terms = ["black", "hispanic", "income", "republican"]
+    later = rows.withColumn("scope", F.col("region"))
+    coefs, fits = ols(later, terms, "2012_2016", ["scope"])
+    results = coefs.join(fits.select("scope", "n"), "scope").withColumn("period", F.lit("2012_2016"))
+    present = sorted(r["region"] for r in rows.select("region").distinct().collect())[1:]
+    nation = rows.select("*", *[(F.col("region") == r).cast("double").alias(f"region_{r}") for r in present],
+                         F.lit("nation").alias("scope"))
+    for period in ("2008_2012", "2012_2016"):
+        coefs, fits = ols(nation, [*terms, *[f"region_{r}" for r in present]], period, ["scope"])
+        results = results.unionByName(coefs.join(fits.select("scope", "n"), "scope").withColumn("period", F.lit(period)))
+    return results.select("scope", "period", "term", "n", "estimate", "std_error", "t_value", "p_value", "ci_low", "ci_high")
+
+
+PERCENT_CLASSES = (0.0, 20.0, 40.0, 60.0, 80.0, 100.0)
+#: Map layers of a yearly measure: where the colour classes begin.
+YEARLY_LAYERS = {
+    "democrat": PERCENT_CLASSES,
+    "voters_per_location": (0.0, 100.0, 250.0, 500.0, 1000.0, 2000.0),
+    "workers_per_location": (0.0, 2.0, 4.0, 6.0, 8.0, 10.0),
+    "provisional_percent": PERCENT_CLASSES,
+    "provisional_per_voters": (0.0, 0.2, 0.4, 0.6, 0.8, 5.0),
+}
+#: Map layers of the latest census; those without thresholds take the quantiles of their own values.
+CENSUS_LAYERS = {"black": None, "median_age": None, "hispanic": PERCENT_CLASSES,
+                 "median_income": (0.0, 20_000.0, 40_000.0, 60_000.0, 80_000.0, 100_000.0)}
+POLLING_CHANGE_CLASSES = (-100.0, -50.0, 0.0, 50.0, 100.0, 151.0)
+LAYER_CLASSES = {**CENSUS_LAYERS, **{f"polling_change_{p}": POLLING_CHANGE_CLASSES for p, _, _ in S.PERIODS},
+                 **{f"{m}_{y}": classes for m, classes in YEARLY_LAYERS.items() for y in S.YEARS}}
+
+
+def county_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value and colour class of every county in every published map.
+
+    Unknown values count as 0, so that no county is missing from a map.
+    """
+    votes, census, _ = _inputs(spark, data_dir)
+    rolled = S.survey_rollup(spark, data_dir)
+    people = C.demographics_by_year(census).select("fips", *[F.col(f"{m}_2016").alias(m) for m in CENSUS_LAYERS])
+    shares = V.vote_pct_wide(V.vote_share_pivot(V.vote_shares(votes))).groupBy("fips").agg(
+        *[F.avg(f"democrat_{y}").alias(f"democrat_{y}") for y in S.YEARS])
+    change = S.survey_change(rolled).filter(F.col("measure") == "polling_locations").groupBy("fips").agg(
+        *[F.max(F.when(F.col("period") == p, F.col("pct"))).alias(f"polling_change_{p}") for p, _, _ in S.PERIODS])
+    ratios = S.survey_ratios(rolled).groupBy("fips").agg(*[
+        F.max(F.when(F.col("year") == y, F.col(m))).alias(f"{m}_{y}")
+        for m in YEARLY_LAYERS if m != "democrat" for y in S.YEARS])
+    counties = S.complete_counties(census, rolled).select("fips")
+    for part in (people, shares, change, ratios):
+        counties = counties.join(part, "fips", "left")
+    counties = counties.withColumn("median_income", null_if_negative("median_income"))
+    values = counties.select("fips", F.inline(F.array(*[F.struct(
+        F.lit(layer).alias("layer"), F.coalesce(F.col(layer).cast("double"), F.lit(0.0)).alias("value"))
+        for layer in LAYER_CLASSES])))
+    own = [layer for layer, classes in LAYER_CLASSES.items() if classes is None]
+    quantiles = values.filter(F.col("layer").isin(own)).groupBy("layer").agg(
+        F.percentile("value", F.array(*map(F.lit, C.MAP_QUANTILES))).alias("_own"))
+    fixed = F.create_map(*[x for layer, classes in LAYER_CLASSES.items() if classes
+                           for x in (F.lit(layer), F.array(*map(F.lit, classes)))])
+    classes = F.coalesce(F.col("_own"), fixed[F.col("layer")])
+    return values.join(checked_broadcast(quantiles), "layer", "left").select(
+        "fips", "layer", "value", F.size(F.filter(classes, lambda t: t <= F.col("value"))).alias("class"))
+
+
 def _inputs(spark, data_dir):
     return (read_table(spark, data_dir, "county_votes"), read_table(spark, data_dir, "county_census"),
             region_hierarchy(read_table(spark, data_dir, "region_outline")))
@@ -282,6 +364,18 @@ def county_panel_changes_job(spark, data_dir):
     return county_panel_changes(spark, data_dir)
 
 
+def polling_change_regression_job(spark, data_dir):
+    """Whether changes in polling locations go with race, income, party or region; keeps the counties that take part."""
+    counties = S.write_table(polling_regression_rows(spark, data_dir),
+                             output_dir(spark, "polling-regression-counties", fresh=True))
+    return polling_change_regression(counties)
+
+
+def county_map_layers_job(spark, data_dir):
+    """The data behind every published county map."""
+    return county_map_layers(spark, data_dir)
+
+
 def county_source_coverage_job(spark, data_dir):
     """Which counties each source covers in each year, to trace those that joins lose."""
     return county_source_coverage(spark, data_dir)
@@ -329,3 +423,21 @@ SELECT fips, {", ".join(f"{flag} AS {name}" for name, flag in _COVERED.items())}
        {" AND ".join(_COVERED.values())} AS complete
 FROM rows WHERE fips IS NOT NULL GROUP BY fips
 """
+
+_LAYER_VALUES = " UNION ALL ".join([
+    *[f"SELECT fips, '{m}' AS layer, {m}_2016 AS value FROM ({C.DEMOGRAPHICS_BY_YEAR_SQL})" for m in CENSUS_LAYERS],
+    *[f"SELECT fips, 'democrat_{y}', avg(democrat_{y}) FROM ({V.VOTE_PCT_WIDE_SQL}) GROUP BY fips" for y in S.YEARS],
+    f"SELECT fips, 'polling_change_' || period, pct FROM ({S.SURVEY_CHANGE_SQL}) WHERE measure = 'polling_locations'",
+    *[f"SELECT fips, '{m}_' || year, {m} FROM ({S.SURVEY_RATIOS_SQL})" for m in YEARLY_LAYERS if m != "democrat"]])
+
+COUNTY_MAP_LAYERS_SQL = f"""
+WITH known AS ({_LAYER_VALUES}),
+classes AS (SELECT * FROM (VALUES {", ".join(f"('{name}', {list(c) if c else 'NULL'})" for name, c in LAYER_CLASSES.items())})
+            t(layer, fixed)),
+filled AS (SELECT c.fips, layer, fixed,
+             CASE WHEN value IS NULL OR layer = 'median_income' AND value < 0 THEN 0.0 ELSE value END AS value
+           FROM (SELECT DISTINCT fips FROM ({S.COMPLETE_COUNTIES_SQL})) c CROSS JOIN classes LEFT JOIN known USING (fips, layer)),
+own AS (SELECT layer, quantile_cont(value, {list(C.MAP_QUANTILES)}) AS quantiles FROM filled GROUP BY layer)
+SELECT fips, layer, value, CAST(len(list_filter(coalesce(fixed, quantiles), lambda t: t <= value)) AS INTEGER) AS class
+FROM filled JOIN own USING (layer)
+"""
