@@ -94,11 +94,6 @@ def flag_not_equal(c: str | Column, value: str) -> Column:
     return (~col_(c).eqNullSafe(F.lit(value))).cast("int")
 
 
-def flag_equal(c: str | Column, value: str) -> Column:
-    """1 when the value equals ``value``, otherwise 0 (NULL gives 0)."""
-    return col_(c).eqNullSafe(F.lit(value)).cast("int")
-
-
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """Whole days from start to end, partial days rounded down."""
     return F.timestamp_diff("DAY", col_(start), col_(end))

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from civicflow.functions.columns import blank_to_null, parse_numeric
-
 
 def select_by_type(df: DataFrame, numeric: bool = True) -> DataFrame:
     """Keep the numeric (or the non-numeric) columns, in table order."""
@@ -41,21 +39,6 @@ def select_coded_columns(df: DataFrame, table: str, lower: int, upper: int, labe
     return df.select(*(keep or []), *[F.col(c).alias(n) for c, n in zip(codes, names)])
 
 
-def clean_text_columns(df: DataFrame, columns: list[str], numeric: list[str] | None = None) -> DataFrame:
-    """Whitespace-only text becomes NULL; ``numeric`` columns are parsed as
-    plain decimal numbers (anything else NULL)."""
-    numeric = set(numeric or [])
-    out = []
-    for c in df.columns:
-        if c in numeric:
-            out.append(parse_numeric(blank_to_null(c)).alias(c))
-        elif c in columns:
-            out.append(blank_to_null(c).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
 def drop_zero_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Keep rows where every listed column is non-zero (NULL survives)."""
     cond = reduce(lambda a, b: a & b, [~F.col(c).eqNullSafe(F.lit(0)) for c in columns], F.lit(True))

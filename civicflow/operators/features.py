@@ -13,7 +13,6 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.operators.joins import checked_broadcast
 from civicflow.operators.profile import exact_quantiles, long_values
 
 
@@ -81,34 +80,30 @@ def vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     return levels.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def encode_codes(df: DataFrame, vocab: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each categorical column by its code (-1 for NULL or unseen)."""
-    out = df
-    for c in columns:
-        v = vocab.filter(F.col("column") == c).select(F.col("level").alias(f"_l_{c}"), F.col("code").alias(f"_c_{c}"))
-        out = out.join(checked_broadcast(v), F.col(c) == F.col(f"_l_{c}"), "left").withColumn(
-            c, F.coalesce(F.col(f"_c_{c}"), F.lit(-1))).drop(f"_l_{c}", f"_c_{c}")
-    return out
-
-
 def indicator_name(column: str, level: str) -> str:
     """``<column>_<level>`` with characters other than letters, digits and '_'
     replaced by '_', so the name needs no quoting downstream."""
     return re.sub(r"[^0-9A-Za-z_]", "_", f"{column}_{level}")
 
 
-def indicator_names(column: str, levels: list[str]) -> list[str]:
-    """Indicator column of each level; levels whose names would be equal, letter case aside, are numbered."""
-    taken: set[str] = set()
-    names = []
-    for level in levels:
-        name = base = indicator_name(column, level)
-        n = 1
-        while name.lower() in taken:
-            n += 1
-            name = f"{base}_{n}"
-        taken.add(name.lower())
-        names.append(name)
+def indicator_names(levels: dict[str, list[str]], taken: list[str] = ()) -> dict[str, list[str]]:
+    """Indicator columns of each column's levels.
+
+    No name occurs twice, letter case aside, neither among all indicators nor
+    among the ``taken`` ones; names that would are numbered.
+    """
+    used = {name.lower() for name in taken}
+    names: dict[str, list[str]] = {}
+    for column, values in levels.items():
+        names[column] = []
+        for level in values:
+            name = base = indicator_name(column, level)
+            n = 1
+            while name.lower() in used:
+                n += 1
+                name = f"{base}_{n}"
+            used.add(name.lower())
+            names[column].append(name)
     return names
 
 
@@ -116,12 +111,12 @@ def one_hot(df: DataFrame, levels: dict[str, list[str]], drop_source: bool = Fal
     """One 0/1 column ``<column>_<level>`` per level; NULL gives all zeros.
 
     ``levels`` is a fitted vocabulary, fixed before any split so every fold
-    shares one schema.
+    shares one schema.  The names are those of ``indicator_names`` with the
+    columns of ``df`` taken.
     """
-    new_cols = []
-    for c, lv in levels.items():
-        new_cols += [F.col(c).eqNullSafe(F.lit(level)).cast("int").alias(name)
-                     for level, name in zip(lv, indicator_names(c, lv))]
+    names = indicator_names(levels, df.columns)
+    new_cols = [F.col(c).eqNullSafe(F.lit(level)).cast("int").alias(name)
+                for c, values in levels.items() for level, name in zip(values, names[c])]
     keep = [c for c in df.columns if not (drop_source and c in levels)]
     return df.select(*keep, *new_cols)
 

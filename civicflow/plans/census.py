@@ -28,10 +28,6 @@ def with_fips(census: DataFrame) -> DataFrame:
     return census.withColumn("fips", F.concat("state", "county"))
 
 
-def _age_count(b: int) -> Column:
-    return F.col(f"b01001_{2 + b:03d}e") + F.col(f"b01001_{26 + b:03d}e")
-
-
 def _share_groups() -> dict[str, list[str]]:
     """Band count expressions (SQL) of each group."""
     return {

@@ -126,7 +126,7 @@ def credit_model(credit: DataFrame, seed: int = 0) -> DataFrame:
     levels = levels_of(binned.filter(F.col("role") == "train"), ["zipcode"])
     encoded = one_hot(binned, levels)
     features = [c for c in NUMERIC if c not in (LABEL, "monthlyincome")] + ["income_bin"] + indicator_names(
-        "zipcode", levels["zipcode"])
+        levels, binned.columns)["zipcode"]
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(encoded)
     model = LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=100).fit(
         assembled.filter(F.col("role") == "train"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +107,7 @@ def search_scores(filled: DataFrame, levels: dict[str, list[str]], search: dict[
 
 
 def svm_scores(filled: DataFrame, levels: dict[str, list[str]], settings: list[dict]) -> list[DataFrame]:
-    features = [*NUMBERS, *[name for c in levels for name in indicator_names(c, levels[c])]]
+    features = [*NUMBERS, *chain.from_iterable(indicator_names(levels, filled.columns).values())]
     vectors = cut_lineage(assemble(one_hot(filled, levels, drop_source=True), features).select(
         "fold", "role", "projectid", "target", "features"))
     parts = []

@@ -105,12 +105,6 @@ def assign_folds(projects: DataFrame, folds: list[Fold]) -> DataFrame:
     return projects.select("*", F.inline(fold_roles(folds)))
 
 
-def fold_table(spark: SparkSession, folds: list[Fold]) -> DataFrame:
-    return spark.createDataFrame(
-        [(f.fold, f.train_start, f.train_end, f.test_start, f.test_end) for f in folds],
-        "fold int, train_start date, train_end date, test_start date, test_end date")
-
-
 def fold_counts(projects: DataFrame, folds: list[Fold]) -> DataFrame:
     """Fold bounds with their distinct-project counts, from one scan."""
     aggs = []
@@ -172,10 +166,10 @@ def training_sets(projects: DataFrame, folds: list[Fold]) -> tuple[DataFrame, li
     the feature column names.
     """
     levels = levels_of(distinct_projects(projects), list(FILLED_CATEGORIES))
-    encoded = one_hot(filled_projects(projects, folds), levels, drop_source=True)
-    features = [*NUMERIC_FEATURES, *FLAG_COLUMNS] + [name for c in FILLED_CATEGORIES
-                                                      for name in indicator_names(c, levels[c])]
-    return encoded, features
+    filled = filled_projects(projects, folds)
+    names = indicator_names(levels, filled.columns)
+    features = [*NUMERIC_FEATURES, *FLAG_COLUMNS, *[name for c in FILLED_CATEGORIES for name in names[c]]]
+    return one_hot(filled, levels, drop_source=True), features
 
 
 def approx_quantiles(projects: DataFrame, column: str = PRICE, quantiles=(0.0, 0.2, 0.4, 0.6, 0.8, 1.0),
