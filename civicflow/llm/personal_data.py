@@ -259,20 +259,20 @@ def fit(docs: DataFrame, text_col: str = "text") -> SpanModel:
     return SpanModel(_fit_kind(numbers, selected=False), _fit_kind(names, selected=True))
 
 
-def with_spans(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with column ``personal``: a struct holding the spans of each kind.
+def with_spans(docs: DataFrame, model: SpanModel, text_col: str = "text", into: str = "personal") -> DataFrame:
+    """``docs`` with column ``into``: a struct holding the spans of each kind.
 
     Kinds are those of ``PATTERNS`` and ``other`` for accepted candidates that
     do not overlap them.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = without(docs, "personal").withColumn("personal", F.struct(
+    rows = without(docs, into).withColumn(into, F.struct(
         *[spans.alias(kind) for kind, spans in base_spans(text).items()],
         F.filter(candidates(text), lambda c: model.accepts(c["features"])).alias("other")))
-    fixed = F.concat(*[F.col(f"personal.{kind}") for kind in PATTERNS])
-    apart = F.filter("personal.other", lambda c: ~F.exists(
+    fixed = F.concat(*[F.col(f"{into}.{kind}") for kind in PATTERNS])
+    apart = F.filter(f"{into}.other", lambda c: ~F.exists(
         fixed, lambda span: (span["start"] < c["end"]) & (c["start"] < span["end"])))
-    return rows.withColumn("personal", F.col("personal").withField("other", apart))
+    return rows.withColumn(into, F.col(into).withField("other", apart))
 
 
 def span_list(kinds: tuple[str, ...]) -> Column:
@@ -290,11 +290,12 @@ def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Texts without personal data, null ones included, stay as they are.
     Overlapping spans are replaced once, by the kind of the first.
     """
-    rows = with_spans(docs, fit(docs, text_col), text_col)
+    # Columns of any other name, ``personal`` too, come back as they were.
+    rows = with_spans(docs, fit(docs, text_col), text_col, into="__personal_spans")
     text = F.col(text_col)
 
     def marked(kind: str) -> Column:
-        return F.transform(f"personal.{kind}", lambda span: F.struct(
+        return F.transform(f"__personal_spans.{kind}", lambda span: F.struct(
             span["start"].alias("start"), span["end"].alias("end"), F.lit(f"<{kind}>").alias("mark")))
 
     spans = F.array_sort(F.concat(*map(marked, (*PATTERNS, "other"))))
