@@ -1,24 +1,33 @@
 """Finds licence notices in texts by an exact set-similarity join with templates.
 
 A block is any ``BLOCK_WORDS`` words in a row.  It matches a template when it
-contains at least ``THRESHOLD`` of the template's distinct words.  Comparing every
-text with every template is avoided by exact filters: words are ordered by how
-many texts hold them, rarest first, and a text can only match if it holds one of
-the template's few rarest words (prefix) and enough template words at all
-(length).  In the texts that remain the block slides word by word, with running
-counts of the template's words, so no match is lost.
+contains at least ``THRESHOLD`` of the template's distinct words and, where
+licences differ by a word or a number only, the wording that tells them apart
+starts in it.  Comparing every block with every template is avoided by exact
+filters on the template's words, ordered by how many texts hold them, rarest first:
+
+* prefix: a match holds one of the template's few rarest words, so only templates
+  listed under a word of the text are looked at, and only near such words;
+* position: the words found so far and those still to come must be enough, so
+  most templates are given up after their first, rarest words;
+* length: what is found in the whole text must be enough for one block.
+
+In what remains the block slides word by word, with running counts of the
+template's words, so no match is lost.
 
 Short set phrases that name a licence are found word for word as well.
 
-Null texts count as empty and have neither words nor labels.  Texts are read one
-by one, so repeated rows and nulls elsewhere change nothing.
+Null texts count as empty and have neither words nor labels; an empty table gives
+an empty result.  Texts are read one by one, so repeated rows and nulls elsewhere
+change nothing.  Time grows in proportion to the length of a text.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -36,19 +45,58 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Standard notices, as their licences ask for them to be written.
-TEMPLATES = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
-                 "with the License"),
-    ("gpl-3", "under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution International License"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+
+class Notice(NamedTuple):
+    label: str
+    text: str
+    telling: str = ""  # pattern of the words, joined by spaces, that only this licence uses
+
+
+def _gnu_notices() -> Iterator[Notice]:
+    """Notices of the GNU licences, with and without a version."""
+    for label, name, versions in (("gpl", "GNU General Public License", ("2", "3")),
+                                  ("lgpl", "GNU Lesser General Public License", ("2.1", "3")),
+                                  ("agpl", "GNU Affero General Public License", ("3",))):
+        yield Notice(label, "This program is free software: you can redistribute it and/or modify it under the terms "
+                            f"of the {name} as published by the Free Software Foundation", name.lower())
+        for version in versions:
+            number = version.replace(".", " ")
+            yield Notice(f"{label}-{version}", f"{name} version {version}",
+                         f"{name.lower()} (?:as published by the free software foundation )?(?:either )?"
+                         f"version {number}")
+
+
+def _creative_commons_notices() -> Iterator[Notice]:
+    """Notices of the Creative Commons licences that ask for attribution."""
+    terms = {"nc": ("NonCommercial", "non ?commercial"), "nd": ("NoDerivatives", "no ?deriv[a-z]*"),
+             "sa": ("ShareAlike", "share ?alike")}
+    further = "|".join(pattern for _, pattern in terms.values())
+    for chosen in ((), ("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa")):
+        name = "-".join(["Attribution", *(terms[t][0] for t in chosen)])
+        words = " ".join(["creative commons attribution", *(terms[t][1] for t in chosen)])
+        yield Notice("-".join(["cc-by", *chosen]),
+                     f"This work is licensed under a Creative Commons {name} International License",
+                     f"{words}(?! (?:{further}))")
+
+
+# Standard notices, as their licences ask for them to be written, and the sentences by which full texts are known.
+NOTICES = (
+    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                  "associated documentation files, to deal in the Software without restriction"),
+    Notice("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in "
+                       "compliance with the License", "apache license version 2"),
+    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                  "provided that the following conditions are met"),
+    Notice("bsd-3", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                    "or promote products derived from this software without specific prior written permission"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                  "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+                  "in all copies"),
+    Notice("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+           "mozilla public license (?:v|version) 2"),
+    Notice("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
 )
 
 # Lower-cases A-Z; ASCII characters other than letters and digits separate words.
@@ -64,21 +112,26 @@ class Template(NamedTuple):
     label: str
     words: list[bytes]  # distinct, rarest first
     needed: int  # of them, for a match
-    vocabulary: frozenset[bytes]  # the same words
+    telling: re.Pattern | None
+
+    def rare_words(self) -> list[bytes]:
+        """The words of which a matching block holds at least one."""
+        return self.words[: len(self.words) - self.needed + 1]
 
 
 def ordered_templates(texts_with_word: dict[bytes, int], threshold: float = THRESHOLD) -> list[Template]:
     """Templates with their words in the corpus's order of frequency, rarest first."""
     out = []
-    for label, notice in TEMPLATES:
-        words = sorted(set(words_of(notice)), key=lambda w: (texts_with_word.get(w, 0), w))
-        out.append(Template(label, words, math.ceil(threshold * len(words)), frozenset(words)))
+    for label, text, telling in NOTICES:
+        words = sorted(set(words_of(text)), key=lambda w: (texts_with_word.get(w, 0), w))
+        pattern = re.compile(f"(?<= ){telling}(?= )".encode()) if telling else None
+        out.append(Template(label, words, math.ceil(threshold * len(words)), pattern))
     return out
 
 
 def word_frequencies(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
     """How many texts of the whole table hold each word of the templates."""
-    vocabulary = {w for _, notice in TEMPLATES for w in words_of(notice)}
+    vocabulary = {w for notice in NOTICES for w in words_of(notice.text)}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[bytes] = Counter()
@@ -92,20 +145,41 @@ def word_frequencies(docs: DataFrame, text_col: str = "text") -> dict[bytes, int
     return {bytes(r["word"]): r["texts"] for r in rows}
 
 
-def most_shared(words: list[bytes], vocabulary: frozenset[bytes]) -> int:
-    """The largest number of distinct words of ``vocabulary`` that one block holds."""
-    places = [(at, word) for at, word in enumerate(words) if word in vocabulary]
+def word_numbers(line: bytes, starts: Iterable[int]) -> Iterator[int]:
+    """Numbers of the words that begin at ``starts``, in ascending order, in a line with a space before each word."""
+    counted = number = 0
+    for start in starts:
+        number += line.count(b" ", counted, start)
+        counted = start
+        yield number - 1
+
+
+def most_shared(places: dict[bytes, list[int]], template: Template, telling: list[int] | None) -> int:
+    """The largest number of the template's words that one block holds, counting only blocks in which one
+    of the ``telling`` places lies, if these are given.
+
+    ``places`` lists where each word stands.  Only blocks with a rare word of the
+    template are looked at, as no others can match.
+    """
+    rare = sorted(at for word in template.rare_words() for at in places.get(word, ()))
+    events = [(at, word) for word in template.words for at in places.get(word, ())]
+    events = sorted(events + [(at, b"") for at in telling or ()])
     inside: dict[bytes, int] = {}
-    first = most = 0
-    for at, word in places:
+    first = most = near = 0
+    for at, word in events:
         inside[word] = inside.get(word, 0) + 1
-        while places[first][0] <= at - BLOCK_WORDS:
-            left = places[first][1]
+        while events[first][0] <= at - BLOCK_WORDS:
+            left = events[first][1]
             inside[left] -= 1
             if not inside[left]:
                 del inside[left]
             first += 1
-        most = max(most, len(inside))
+        while near < len(rare) and rare[near] <= at - BLOCK_WORDS:
+            near += 1
+        if near == len(rare):
+            break
+        if rare[near] <= at and (telling is None or b"" in inside):
+            most = max(most, len(inside) - (b"" in inside))
     return most
 
 
@@ -114,34 +188,57 @@ class TemplateIndex:
 
     def __init__(self, templates: list[Template]):
         self.by_word: dict[bytes, list[Template]] = {}
+        self.vocabulary = {word for template in templates for word in template.words}
         for template in templates:
-            for word in template.words[: len(template.words) - template.needed + 1]:
+            for word in template.rare_words():
                 self.by_word.setdefault(word, []).append(template)
 
-    def matches(self, words: list[bytes]) -> dict[str, float]:
-        """Labels of all templates that some block contains, with the largest share contained."""
-        present = set(words)
+    def matches(self, words: list[bytes], line: bytes) -> dict[str, float]:
+        """Labels of all templates that some block contains, with the largest share contained.
+
+        ``line`` holds the same words with a space before and after each."""
+        present = self.vocabulary.intersection(words)
+        likely = {t.label: t for word in self.by_word.keys() & present for t in self.by_word[word]
+                  if self.enough(t, present)}
+        if not likely:
+            return {}
+        places: dict[bytes, list[int]] = {}
+        for at, word in enumerate(words):
+            if word in present:
+                places.setdefault(word, []).append(at)
         best: dict[str, float] = {}
-        for template in {t.label: t for w in self.by_word.keys() & present for t in self.by_word[w]}.values():
-            if len(present & template.vocabulary) < template.needed:
-                continue
-            shared = most_shared(words, template.vocabulary)
+        for template in likely.values():
+            telling = None
+            if template.telling:
+                telling = list(word_numbers(line, (m.start() for m in template.telling.finditer(line))))
+                if not telling:
+                    continue
+            shared = most_shared(places, template, telling)
             if shared >= template.needed:
                 best[template.label] = shared / len(template.words)
         return best
 
+    @staticmethod
+    def enough(template: Template, present: set[bytes]) -> bool:
+        """Whether the text holds enough of the template's words, given up at the first place where it cannot."""
+        spare = len(template.words) - template.needed
+        for word in template.words:
+            spare -= word not in present
+            if spare < 0:
+                return False
+        return True
 
-def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
+
+def phrase_places(line: bytes) -> list[tuple[int, str]]:
     """Word number and label of every place where a set phrase stands."""
-    line = b" " + b" ".join(words) + b" "
-    places = []
-    for phrase, label in PHRASES.items():
-        sought = f" {phrase} ".encode()
+    def starts(sought: bytes) -> Iterator[int]:
         at = line.find(sought)
         while at >= 0:
-            places.append((line.count(b" ", 0, at), label))
+            yield at + 1
             at = line.find(sought, at + 1)
-    return places
+
+    return [(number, label) for phrase, label in PHRASES.items()
+            for number in word_numbers(line, starts(f" {phrase} ".encode()))]
 
 
 COLUMNS = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -164,8 +261,9 @@ def with_licenses(docs: DataFrame, text_col: str = "text", threshold: float = TH
         rows = []
         for text in texts:
             words = words_of(text)
-            places = phrase_places(words)
-            quoted = index.matches(words)
+            line = b" " + b" ".join(words) + b" "
+            places = phrase_places(line)
+            quoted = index.matches(words, line)
             named = {label for _, label in places}
             starts = [at for at, _ in places]
             rows.append((len(words), len(places), min(starts, default=None), max(starts, default=None),

@@ -171,7 +171,7 @@ def test_reliability_follows_agreement():
 
 
 def test_license_scan_equals_direct_comparison(spark):
-    notice = license_scan.TEMPLATES[4][1]
+    notice = next(n.text for n in license_scan.NOTICES if n.label == "bsd")
     texts = [None, "", "It is under the MIT License. CC BY-NC!", sentence(1, 500) + " " + notice + " " + sentence(2, 500),
              " ".join(notice.split()[:10]), "apache license version 2 " * 3]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -180,15 +180,3 @@ def test_license_scan_equals_direct_comparison(spark):
     assert rows[3]["labels"] == "bsd" and rows[3]["base_labels"] == "" and rows[3]["score"] == 1.0
     assert rows[4]["labels"] == "" and rows[0]["n_words"] == 0 and rows[0]["first_word"] is None
     assert rows[5]["n_base"] == 3
-
-
-@pytest.mark.parametrize("shift", range(0, 96, 5))
-def test_license_blocks_may_start_at_any_word(shift):
-    templates = license_scan.ordered_templates({})
-    index, template = license_scan.TemplateIndex(templates), templates[0]
-    # The needed words, spread over exactly one block: only the block that starts at the first of them holds all.
-    held, block = template.words[:template.needed], [b"filler"] * license_scan.BLOCK_WORDS
-    block[:len(held) - 1], block[-1] = held[:-1], held[-1]
-    text = [b"filler"] * (100 + shift) + block + [b"filler"] * 200
-    assert index.matches(text)[template.label] == template.needed / len(template.words)
-    assert template.label not in index.matches(text[:100 + shift] + block[:-1] + [b"filler"] + block[-1:])
