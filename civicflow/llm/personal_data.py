@@ -16,12 +16,16 @@ number of candidates per vote and feature pattern, a table of bounded size.
 
 Null texts count as empty and have no spans.  Rows are read one by one, so
 repeated rows and nulls elsewhere change nothing; without candidates the
-classifier accepts none.  Starts and ends count code points; ends are exclusive.
+classifier accepts none, and an empty table gives an empty result.  Starts and
+ends count code points; ends are exclusive.  Array functions never copy what they
+have built so far once for each match, so a text with very many matches takes time
+nearly in proportion to them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.storage import without
 
-SPAN = "array<struct<start: int, end: int, text: string>>"
+SPAN = "array<struct<start: int, end: int, text: string, before: string>>"
 
 LOCAL = "[A-Za-z0-9._%+-]"
 # The patterns take whole runs of characters without backtracking, so their time
@@ -79,24 +83,43 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item of an array combined with all before it.
+
+    Combines items 1, 2, 4, ... places apart, so the passes over the array grow
+    with the logarithm of its size.
+    """
+    def scan(values: Column) -> Column:
+        distances = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda far: far < F.size(values))
+        return F.aggregate(distances, values, lambda done, far: F.transform(
+            done, lambda item, i: F.when(i >= far, combine(F.get(done, i - far), item)).otherwise(item)))
+
+    return _let(items, scan)
+
+
 def find_spans(text: Column, pattern: str, needed: str | None = None) -> Column:
-    """All leftmost, non-overlapping matches of ``pattern``, with their places in the text."""
+    """All leftmost, non-overlapping matches of ``pattern``, with their places in the text and the
+    characters before them, as far as the last match."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    parts = F.zip_with(matches, gaps, lambda m, gap: F.struct(m.alias("text"), F.length(gap).alias("gap")))
+    # There is one gap more than matches; its part has no text and is left out.
+    parts = F.filter(F.zip_with(matches, gaps, lambda m, gap: F.struct(
+        m.alias("text"), F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"))),
+        lambda part: part["text"].isNotNull())
 
-    def place(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.length(part["text"])
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), part["text"].alias("text")))).alias("found"))
+    def place(found: Column) -> Column:
+        ends = running(F.transform(found, lambda part: part["gap"] + F.length(part["text"])), lambda a, b: a + b)
+        return F.zip_with(found, ends, lambda part, end: F.struct(
+            (end - F.length(part["text"])).alias("start"), end.alias("end"), part["text"].alias("text"),
+            part["before"].alias("before")))
 
-    # There is one gap more than matches; its part has no text and is left out.
-    placed = F.aggregate(
-        F.filter(parts, lambda part: part["text"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")), place, lambda done: done["found"])
     possible = text.rlike(pattern) if needed is None else F.contains(text, F.lit(needed))
-    return F.when(possible, placed).otherwise(F.array().cast(SPAN))
+    return F.when(possible, _let(parts, place)).otherwise(F.array().cast(SPAN))
 
 
 def base_spans(text: Column) -> dict[str, Column]:
@@ -148,8 +171,7 @@ def _features(span: Column, before: Column) -> list[Column]:
 def candidates(text: Column) -> Column:
     """Candidate spans with their votes and features, as short strings of digits."""
     def describe(span: Column) -> Column:
-        reach = F.least(span["start"], F.lit(CONTEXT_CHARS))
-        before = F.substring(text, span["start"] - reach + 1, reach)
+        before = span["before"]
         return F.struct(
             span["start"].alias("start"), span["end"].alias("end"),
             F.concat(*[(v + 1).cast("string") for v in _labelers(span, before)]).alias("votes"),
@@ -190,11 +212,13 @@ def estimate_reliability(counts: dict[str, int], rounds: int = 100,
 
     Gives the share of personal candidates, each labeler's vote probabilities
     under both truths, and the probability that each pattern is personal.
+    Labelers are expected to be right rather than wrong; this weighs as much as
+    a few votes.
 
     ``selected`` candidates were found by the very words that labelers look for.
     An abstention then tells how a candidate was found, not whether it is
-    personal: only votes count, the share stays at one half, and the expectation
-    that labelers are right weighs as much as their votes.
+    personal, and nearly all may be personal.  So only votes count, the share stays
+    at one half, and each labeler has one rate of being right for both truths.
     """
     # Start from the vote of the majority; a tie is a coin toss.
     belief = {p: (1 + p.count("2")) / (2 + p.count("2") + p.count("1")) for p in counts}
@@ -204,20 +228,19 @@ def estimate_reliability(counts: dict[str, int], rounds: int = 100,
             share = (1 + sum(n * belief[p] for p, n in counts.items())) / (2 + total)
         outcomes = []
         for labeler in range(len(next(iter(counts)))):
-            voted = {p: n for p, n in counts.items() if not selected or p[labeler] != "0"}
-            trust = max(1.0, sum(voted.values())) if selected else 1.0
-            # Labelers are expected to be right rather than wrong.
-            tallies = [[trust, 4 * trust, trust], [trust, trust, 4 * trust]]
-            for p, n in voted.items():
+            tallies = [[1.0, 4.0, 1.0], [1.0, 1.0, 4.0]]
+            for p, n in counts.items():
                 tallies[0][int(p[labeler])] += n * (1 - belief[p])
                 tallies[1][int(p[labeler])] += n * belief[p]
+            if selected:
+                right, wrong = tallies[0][1] + tallies[1][2], tallies[0][2] + tallies[1][1]
+                tallies = [[0.0, right, wrong], [0.0, wrong, right]]
             outcomes.append([[x / sum(row) for x in row] for row in tallies])
         for p in counts:
             odds = share / (1 - share)
             for labeler, vote in enumerate(p):
-                if selected and vote == "0":
-                    continue
-                odds *= outcomes[labeler][1][int(vote)] / outcomes[labeler][0][int(vote)]
+                if not selected or vote != "0":
+                    odds *= outcomes[labeler][1][int(vote)] / outcomes[labeler][0][int(vote)]
             belief[p] = odds / (1 + odds)
     return share, outcomes, belief
 
@@ -270,9 +293,30 @@ def with_spans(docs: DataFrame, model: SpanModel, text_col: str = "text", into:
         *[spans.alias(kind) for kind, spans in base_spans(text).items()],
         F.filter(candidates(text), lambda c: model.accepts(c["features"])).alias("other")))
     fixed = F.concat(*[F.col(f"{into}.{kind}") for kind in PATTERNS])
-    apart = F.filter(f"{into}.other", lambda c: ~F.exists(
-        fixed, lambda span: (span["start"] < c["end"]) & (c["start"] < span["end"])))
-    return rows.withColumn(into, F.col(into).withField("other", apart))
+    other = F.col(f"{into}.other")
+    return rows.withColumn(into, F.col(into).withField("other", F.when(
+        (F.size(fixed) > 0) & (F.size(other) > 0), _apart(other, fixed)).otherwise(_places(other))))
+
+
+def _places(spans: Column) -> Column:
+    return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end")))
+
+
+def _apart(spans: Column, taken: Column) -> Column:
+    """The places of those ``spans`` that overlap none that is ``taken``."""
+    def marked(items: Column, is_taken: bool) -> Column:
+        return F.transform(items, lambda span: F.struct(
+            span["start"].alias("start"), span["end"].alias("end"), F.lit(is_taken).alias("taken")))
+
+    def choose(line: Column) -> Column:
+        last_end = running(F.transform(line, lambda s: F.when(s["taken"], s["end"]).otherwise(0)), F.greatest)
+        next_start = F.reverse(running(F.reverse(F.transform(
+            line, lambda s: F.when(s["taken"], s["start"]).otherwise(2**31 - 1))), F.least))
+        return _let(F.struct(last_end.alias("last_end"), next_start.alias("next_start")), lambda near: F.filter(
+            line, lambda s, i: ~s["taken"] & (F.get(near["last_end"], i) <= s["start"])
+            & (F.get(near["next_start"], i) >= s["end"])))
+
+    return _places(_let(F.array_sort(F.concat(marked(spans, False), marked(taken, True))), choose))
 
 
 def span_list(kinds: tuple[str, ...]) -> Column:
@@ -300,12 +344,22 @@ def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     spans = F.array_sort(F.concat(*map(marked, (*PATTERNS, "other"))))
 
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(span["start"] >= done["at"], F.struct(
-            span["end"].alias("at"), F.concat(done["text"], gap, span["mark"]).alias("text"))).otherwise(
-            F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text")))
+    def replace(found: Column, wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            # The mark of byte order, put first, keeps the decoder from taking one out of the text.
+            return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), F.substring(wide, 4 * start + 1, 4 * (end - start))),
+                            "UTF-32")
+
+        def join(reached: Column) -> Column:
+            def part(span: Column, i: Column) -> Column:
+                done = F.coalesce(F.get(reached, i - 1), F.lit(0))
+                return F.when(span["start"] >= done, F.concat(piece(done, span["start"]), span["mark"])).otherwise("")
+
+            return F.concat(F.array_join(F.transform(found, part), ""),
+                            piece(F.element_at(reached, -1), F.floor(F.length(wide) / 4).cast("int")))
+
+        return _let(running(F.transform(found, lambda span: span["end"]), F.greatest), join)
 
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), replace,
-                        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    # With four bytes for every character, a piece is cut out without reading the text before it.
+    clean = _let(spans, lambda found: _let(F.encode(text, "UTF-32"), lambda wide: replace(found, wide)))
     return rows.withColumn(text_col, F.when(F.size(spans) > 0, clean).otherwise(text)).select(docs.columns)
