@@ -337,15 +337,21 @@ def demographic_median_profile(enriched: DataFrame, approximate: bool = False,
                                accuracy: int = 100_000) -> DataFrame:
     """Median of each demographic per offence type and year.
 
-    The values come from the block-group census, a fixed-size dimension, so a
-    group has at most as many distinct values as there are block groups: the
-    exact median (which keeps a count per distinct value, merged map-side) is
-    bounded however many incidents there are.  ``approximate`` uses a
-    fixed-size quantile sketch per group instead.
+    Incidents are counted per type, year and set of demographics first.  These
+    come from the block-group census, so at most as many counts as there are
+    block groups go into one exact median, weighted by frequency, however many
+    incidents there are.  ``approximate`` feeds every incident to a fixed-size
+    quantile sketch per group instead.
     """
-    long = enriched.select("primary_type", event_year().alias("year"), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("demographic"), F.col(c).cast("double").alias("value")) for c in DEMOGRAPHICS])))
-    median = F.percentile_approx("value", 0.5, accuracy) if approximate else F.median("value")
+    group = ["primary_type", event_year().alias("year")]
+    measures = F.inline(F.array(*[
+        F.struct(F.lit(c).alias("demographic"), F.col(c).cast("double").alias("value")) for c in DEMOGRAPHICS]))
+    if approximate:
+        long, median = enriched.select(*group, measures), F.percentile_approx("value", 0.5, accuracy)
+    else:
+        counts = enriched.groupBy(*group, *DEMOGRAPHICS).agg(F.count(F.lit(1)).alias("incidents"))
+        long = counts.select("primary_type", "year", "incidents", measures)
+        median = F.percentile("value", 0.5, F.col("incidents"))
     return long.groupBy("primary_type", "year", "demographic").agg(median.cast("double").alias("median"))
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civicflow.operators.knn import knn_scores, nearest_neighbours, vote
+from civicflow.operators.knn import cells_within, knn_scores, nearest_neighbours, vote
 from civicflow.operators.regression import logistic_l2, ols
 
 
@@ -128,3 +128,22 @@ def test_neighbours_with_categories_match_brute_force(spark):
         pull = [1 / math.sqrt(apart(t)) for t in best if apart(t)]
         expected = sum(same) / len(same) if same else sum(p * t[4] for p, t in zip(pull, best)) / sum(pull)
         assert math.isclose(got[i]["weighted"], expected, abs_tol=1e-12)
+
+
+def test_far_outlier_reads_few_cells(spark):
+    rng = np.random.default_rng(5)
+    train = [(f"t{i:04d}", float(x), float(y), int(x > 0)) for i, (x, y) in enumerate(rng.normal(size=(2000, 2)))]
+    test = [("far", 1e6, 3.0), ("near", 0.0, 0.0), ("corner", -50.0, -70.0)]
+    tdf = spark.createDataFrame(train, "id string, a double, b double, y int")
+    near = nearest_neighbours(tdf, spark.createDataFrame(test, "id string, a double, b double"), ["a", "b"], "id", "y", 5)
+    for r in near.collect():
+        a, b = next(t[1:] for t in test if t[0] == r["id"])
+        best = sorted(((a - t[1]) ** 2 + (b - t[2]) ** 2, t[0]) for t in train)[:5]
+        assert [n["id"] for n in r["neighbours"]] == [i for _, i in best]
+    # Cells of 1 x 1; the bound is the true fifth distance.
+    celled = tdf.withColumn("_ix", F.floor(F.col("a") + 8)).withColumn("_iy", F.floor(F.col("b") + 8))
+    fifth = sorted((1e6 - t[1]) ** 2 + (3.0 - t[2]) ** 2 for t in train)[4]
+    far = spark.createDataFrame([(1e6, 3.0, fifth)], "a double, b double, _kth double")
+    read = cells_within(far, celled, ["a", "b"], 4).select("_cx", "_cy").collect()
+    holding = {(int(np.floor(t[1] + 8)), int(np.floor(t[2] + 8))) for t in train if (1e6 - t[1]) ** 2 + (3.0 - t[2]) ** 2 <= fifth}
+    assert holding <= {tuple(r) for r in read} and len(read) <= 5
