@@ -8,26 +8,36 @@ from pyspark.sql import functions as F
 from civicflow.llm.storage import stored
 
 
+def _followed(step: DataFrame) -> DataFrame:
+    """``step`` (node, root) with every chain of roots followed to its end, twice as far with each join."""
+    while True:
+        hop = step.select(F.col("node").alias("root"), F.col("root").alias("__next"))
+        jumped = stored(step.join(hop, "root").select(
+            "node", F.col("__next").alias("root"), (F.col("__next") != F.col("root")).alias("__moved")), "steps")
+        step = jumped.select("node", "root")
+        if jumped.where("__moved").isEmpty():
+            return step
+
+
 def _points_to(links: DataFrame) -> DataFrame:
-    """For each node of ``links`` the smallest node among itself and its neighbours."""
-    nearest = (links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("b"))
-               .select(F.col("a").alias("node"), F.least("a", "b").alias("root")))
-    hop = nearest.select(F.col("node").alias("root"), F.col("root").alias("__next"))
-    return nearest.join(hop, "root").select("node", F.col("__next").alias("root"))
+    """For each node of ``links`` the end of the way that leads from each node to its smallest neighbour, as
+    long as that is smaller than the node itself."""
+    nearest = links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("b"))
+    return _followed(nearest.select(F.col("a").alias("node"), F.least("a", "b").alias("root")))
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of ``links`` (columns a and b): one row (node, root).
 
-    Every pass merges each group of nodes into its smallest neighbour and keeps
-    only the links between groups, so the number of groups at least halves and
-    the passes grow with the logarithm of the longest chain.  Links with a null
+    Every pass merges each node into the end of its way down and keeps only the
+    links between groups.  A node that stays alone borders on a group with a smaller
+    root and is merged by the next pass, so two passes at least halve the groups.  Links with a null
     end, loops and repeats are ignored; nodes without links are not listed.
     """
     links = stored(links.toDF("a", "b").where("a < b or a > b").distinct(), "links")
     roots = None
     while not links.isEmpty():
-        step = stored(_points_to(links), "steps")
+        step = _points_to(links)
         moved = step.select(F.col("node").alias("root"), F.col("root").alias("__next"))
         roots = step if roots is None else stored(
             roots.join(moved, "root", "left")

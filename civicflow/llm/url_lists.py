@@ -22,6 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.storage import without
+from civicflow.operators.joins import checked_broadcast
+
+# Up to this many different domains are sent to every task, to drop unlisted ones before the shuffle.
+LISTED_DOMAINS = 500_000
 
 
 def host_of(url: Column) -> Column:
@@ -65,7 +69,9 @@ def with_active_lists(captures: DataFrame, entries: DataFrame, url_col: str = "u
                 .withColumn("month", F.explode(F.sequence(_month(F.col("start")), _month(F.col("end")),
                                                           F.expr("interval 1 month"))))
                 .select("list", "domain", "valid_from", "valid_to", "month"))
-    covered = (lookups.withColumn("domain", F.explode(parent_domains(F.col("__host"))))
+    # Top-level domains are shared by a large part of the captures but hardly ever listed.
+    listed = checked_broadcast(by_month.select("domain").distinct(), LISTED_DOMAINS)
+    covered = (lookups.withColumn("domain", F.explode(parent_domains(F.col("__host")))).join(listed, "domain", "left_semi")
                .withColumn("month", _month(F.col("__at"))).join(by_month, ["domain", "month"])
                .where((F.col("valid_from") <= F.col("__at"))
                       & (F.col("valid_to").isNull() | (F.col("__at") < F.col("valid_to"))))
