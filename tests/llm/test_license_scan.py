@@ -62,7 +62,7 @@ def test_every_notice_is_found_by_its_own_text():
         assert labels(notice.text).get(notice.label) == 1.0
 
 
-@pytest.mark.parametrize("shift", range(0, 96, 19))
+@pytest.mark.parametrize("shift", range(0, 96, 5))
 def test_blocks_may_start_at_any_word(shift):
     template = next(t for t in scan.ordered_templates({}) if t.label == "mit")
     # The needed words, spread over exactly one block: only the block that starts at the first of them holds all.
@@ -70,7 +70,7 @@ def test_blocks_may_start_at_any_word(shift):
     block[:len(held) - 1], block[-1] = held[:-1], held[-1]
     text = b" ".join([b"filler"] * (100 + shift) + block + [b"filler"] * 200).decode()
     assert labels(text)["mit"] == template.needed / len(template.words)
-    longer = b" ".join(block[:-1] + [b"filler"] + block[-1:]).decode()
+    longer = b" ".join([b"filler"] * (100 + shift) + block[:-1] + [b"filler"] + block[-1:]).decode()
     assert "mit" not in labels(longer)
 
 
