@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators.knn import cells_within, knn_scores, nearest_neighbours, vote
+from civicflow.operators.logistic import _shrunk
 from civicflow.operators.regression import logistic_l2, ols
 
 
@@ -147,3 +148,17 @@ def test_far_outlier_reads_few_cells(spark):
     read = cells_within(far, celled, ["a", "b"], 4).select("_cx", "_cy").collect()
     holding = {(int(np.floor(t[1] + 8)), int(np.floor(t[2] + 8))) for t in train if (1e6 - t[1]) ** 2 + (3.0 - t[2]) ** 2 <= fifth}
     assert holding <= {tuple(r) for r in read} and len(read) <= 5
+
+
+def test_absolute_penalty_is_solved_with_levels_that_add_up_to_a_constant():
+    draw = np.random.default_rng(0)
+    x = np.concatenate([np.ones((5000, 1)), draw.random((5000, 3)), *[
+        np.eye(size)[draw.integers(0, size, 5000)] for size in (3, 14, 7, 4)]], axis=1)
+    labels = draw.random(5000) < 1 / (1 + np.exp(-x @ draw.normal(size=x.shape[1])))
+    price = np.r_[0.0, np.full(x.shape[1] - 1, 0.1)]
+    curvature = x.T @ x / 4 + 1e-6 * np.eye(len(price))
+    gradient = x.T @ (labels - 0.5)
+    found = _shrunk(np.zeros(len(price)), gradient, curvature, price)
+    slope = gradient - curvature @ found
+    assert np.allclose(slope[found != 0], (price * np.sign(found))[found != 0], atol=1e-5)
+    assert (np.abs(slope) <= price + 1e-5).all()
