@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civicflow.operators.knn import cells_within, knn_scores, nearest_neighbours, vote
 from civicflow.operators.logistic import _shrunk
 from civicflow.operators.regression import logistic_l2, ols
+from civicflow.operators.trees import Trees
 
 
 def _brute_knn(train, test, k, weights="uniform"):
@@ -162,3 +163,13 @@ def test_absolute_penalty_is_solved_with_levels_that_add_up_to_a_constant():
     slope = gradient - curvature @ found
     assert np.allclose(slope[found != 0], (price * np.sign(found))[found != 0], atol=1e-5)
     assert (np.abs(slope) <= price + 1e-5).all()
+
+
+def test_rows_are_followed_only_in_the_trees_that_hold_the_asked_nodes():
+    trees = Trees.planted(3)
+    sums = np.ones((3, 3))
+    children = trees.split(np.arange(3), np.zeros(3, int), np.array([1, 2, 3]), np.ones(3), np.zeros(3, int), sums, sums)
+    sent, nodes = trees.holding(children[2:4])  # the second tree
+    assert sent.tree.tolist() == [1, 1, 1] and nodes.tolist() == [1, 2]
+    values = np.arange(6)[:, None]
+    assert sent.reached(values, np.array([True])).tolist() == [[1, 1, 1, 2, 2, 2]]
