@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civicflow.operators import knn
 from civicflow.operators.knn import cells_within, knn_scores, nearest_neighbours, vote
 from civicflow.operators.logistic import _shrunk
 from civicflow.operators.regression import logistic_l2, ols
@@ -51,6 +52,35 @@ def test_knn_matches_brute_force_with_ties_and_outliers(spark, approximate):
         assert same == 1.0
 
 
+@pytest.mark.parametrize("target", [60, 5000])
+def test_neighbours_across_many_cells_match_brute_force(spark, monkeypatch, target):
+    monkeypatch.setattr(knn, "ROWS_AT_ONCE", 20)
+    rng = np.random.default_rng(11)
+    # The second number follows the first, and most of them are equal, so some cells hold very few vectors.
+    def numbers(n):
+        x = rng.gamma(2, 40, n).round(1)
+        return [(float(a), float(b)) for a, b in zip(x, np.where(rng.random(n) < 0.6, 30, x + rng.integers(9, size=n)))]
+    train = [(f"t{i:04d}", i % 3 // 2, a, b) for i, (a, b) in enumerate(numbers(2000))]
+    test = [(f"q{i % 290}", a, b) for i, (a, b) in enumerate([*numbers(290), (9e4, 1.0), (-5.0, 2e4)])]
+    test += [("none", None, 3.0)]
+    near = nearest_neighbours(spark.createDataFrame(train, "id string, y int, a double, b double"),
+                              spark.createDataFrame(test, "id string, a double, b double"), ["a", "b"], "id", "y", 7,
+                              target_per_cell=target)
+    got = sorted((r["id"], [n["id"] for n in r["neighbours"] or []]) for r in near.collect())
+    assert got == sorted((i, [] if a is None else [t[0] for t in sorted(
+        train, key=lambda t: ((a - t[2]) ** 2 + (b - t[3]) ** 2, t[0]))[:7]]) for i, a, b in test)
+
+
+def test_pairs_of_rows_are_not_shuffled(spark):
+    """What is sent between tasks grows with the rows, not with the pairs that are compared."""
+    rows = spark.range(4000).select(F.col("id").cast("string").alias("id"), (F.col("id") % 2).alias("y"),
+                                    F.rand(1).alias("a"), F.rand(2).alias("b"))
+    near = nearest_neighbours(rows, rows.drop("y"), ["a", "b"], "id", "y", 5)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "CoGroup" in plan and "SortMergeJoin" not in plan
+    assert near.count() == 4000
+
+
 def test_distance_weighted_knn(spark):
     rng = np.random.default_rng(9)
     train = [(f"t{i:03d}", int(rng.random() < 0.4), float(rng.integers(0, 20)), float(rng.integers(0, 20)))
