@@ -71,6 +71,17 @@ def test_neighbours_across_many_cells_match_brute_force(spark, monkeypatch, targ
         train, key=lambda t: ((a - t[2]) ** 2 + (b - t[3]) ** 2, t[0]))[:7]]) for i, a, b in test)
 
 
+def test_approximate_neighbours_come_from_one_cell_each(spark):
+    train = [(f"t{i:04d}", i % 3 // 2, float(a), float(b)) for i, (a, b) in enumerate(np.random.default_rng(2).random((4000, 2)))]
+    test = [(f"q{i:03d}", float(a), float(b)) for i, (a, b) in enumerate(np.random.default_rng(3).random((400, 2)))]
+    near = nearest_neighbours(spark.createDataFrame(train, "id string, y int, a double, b double"),
+                              spark.createDataFrame(test, "id string, a double, b double"), ["a", "b"], "id", "y", 5,
+                              approximate=True, target_per_cell=1000)
+    got = {r["id"]: sum(n["label"] for n in r["neighbours"]) / 5 for r in near.collect()}
+    expected = _brute_knn(train, test, 5)
+    assert got.keys() == expected.keys() and np.mean([math.isclose(got[i], expected[i]) for i in expected]) >= 0.95
+
+
 def test_pairs_of_rows_are_not_shuffled(spark):
     """What is sent between tasks grows with the rows, not with the pairs that are compared."""
     rows = spark.range(4000).select(F.col("id").cast("string").alias("id"), (F.col("id") % 2).alias("y"),
