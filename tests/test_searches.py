@@ -8,7 +8,8 @@ import pytest
 
 from civicflow.operators import classifiers, metrics
 from civicflow.operators.binned import binned_rows, fit_together
-from civicflow.operators.trees import boosted, boosted_stumps, forest, impurity_removed
+from civicflow.operators.trees import (DrawnRows, boosted, boosted_stumps, forest, impurity_removed,
+                                       sampled_forest)
 from civicflow.plans import modelling
 
 SCHEMA = "fold int, role string, projectid string, target int, size double, count double, kind string"
@@ -89,6 +90,16 @@ def test_impurity_removed_equals_a_plain_tree(rows):
         assert impurity_removed(trees[fold], rows.layout) == pytest.approx(plain_tree(x, y, 4, 2, "gini")[1], abs=1e-6)
 
 
+def test_small_bootstrap_samples_are_fetched_once(rows):
+    (fit,) = classifiers.planned_fits({"bagging": modelling.choices(n_estimators=(1, 5), max_samples=(20,))})
+    assert isinstance(next(fit.learner(1, rows)), DrawnRows)
+    found = fit_together(rows, {"fetched": sampled_forest(1, rows.layout, 5, 6, 20, 0.15),
+                                "counted": forest(1, rows.layout, 5, 6, rate=0.15)})
+    assert len(found["counted"].left) > 20
+    for name, expected in vars(found["counted"]).items():
+        assert np.array_equal(getattr(found["fetched"], name), expected), name
+
+
 def plain_stumps(x, y, rounds, real):
     """Votes of boosted stumps on the training rows after all rounds."""
     weight, votes = np.full(len(y), 1 / len(y)), np.zeros(len(y))
