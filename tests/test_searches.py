@@ -8,7 +8,7 @@ import pytest
 
 from civicflow.operators import classifiers, metrics
 from civicflow.operators.binned import binned_rows, fit_together
-from civicflow.operators.trees import (DrawnRows, boosted, boosted_stumps, forest, impurity_removed,
+from civicflow.operators.trees import (DrawnRows, boosted, boosted_stumps, forest, forest_scores, impurity_removed,
                                        sampled_forest)
 from civicflow.plans import modelling
 
@@ -100,6 +100,34 @@ def test_small_bootstrap_samples_are_fetched_once(rows):
         assert np.array_equal(getattr(found["fetched"], name), expected), name
 
 
+def test_large_models_are_fitted_one_by_one_and_handed_over(rows):
+    growing = set()
+
+    def learner(name):
+        growing.add(name)
+        assert len(growing & set("abc")) <= 1
+        yield from forest(1, rows.layout, 2, 3)
+        growing.remove(name)
+        return name
+
+    found = fit_together(rows, {name: learner(name) for name in "abxyc"}, keep=str.upper, one_by_one="abc")
+    assert found == {name: name.upper() for name in "abxyc"}
+    sizes = [fit.large for fit in classifiers.planned_fits(
+        {"random_forest": modelling.TOP_SEARCH["random_forest"], "bagging": modelling.TOP_SEARCH["bagging"]})]
+    assert sizes == [True, False]
+
+
+def test_trees_for_scores_are_small_and_score_alike(rows):
+    trees = fit_together(rows, {1: forest(1, rows.layout, 8, 6, rate=1.0)})[1]
+    small = trees.for_scores()
+    assert 2 * sum(part.nbytes for part in vars(small).values()) < sum(part.nbytes for part in vars(trees).values())
+    values = np.random.default_rng(5).integers(0, 4, (50, 3)).astype(np.int32)
+    settings = [(8, None, 2), (3, 2, 2), (5, 6, 30)]
+    for expected, got in zip(forest_scores(trees, rows.layout, values, settings),
+                             forest_scores(small, rows.layout, values, settings)):
+        assert np.array_equal(expected, got)
+
+
 def plain_stumps(x, y, rounds, real):
     """Votes of boosted stumps on the training rows after all rounds."""
     weight, votes = np.full(len(y), 1 / len(y)), np.zeros(len(y))
