@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from civicflow.operators import classifiers, metrics
-from civicflow.operators.binned import binned_rows, fit_together
-from civicflow.operators.trees import (DrawnRows, boosted, boosted_stumps, forest, forest_scores, impurity_removed,
-                                       sampled_forest)
+from civicflow.operators.binned import binned_rows, fit_together, unpack
+from civicflow.operators.trees import (DrawnRows, NodeSums, Trees, boosted, boosted_stumps, forest, forest_scores,
+                                       impurity_removed, possible, sampled_forest)
 from civicflow.plans import modelling
 
 SCHEMA = "fold int, role string, projectid string, target int, size double, count double, kind string"
@@ -90,6 +90,16 @@ def test_impurity_removed_equals_a_plain_tree(rows):
         assert impurity_removed(trees[fold], rows.layout) == pytest.approx(plain_tree(x, y, 4, 2, "gini")[1], abs=1e-6)
 
 
+def test_only_splits_that_a_node_may_make_are_counted(rows):
+    block = unpack(rows.packed.where("fold = 1 and role = 'train'").first(), rows.layout)
+    trees, nodes = Trees.planted(9), np.arange(9)
+    every, some = (NodeSums(1, rows.layout, trees, nodes, wanted, 4, 1.0).answer(block) for wanted in (None, 1))
+    sums = np.zeros((9, len(rows.layout.feature_of), 3))
+    sums[possible(rows.layout, 9, None, 4)] = every[0]
+    assert 0 < len(some[0]) < len(every[0])
+    assert np.array_equal(sums[possible(rows.layout, 9, 1, 4)], some[0]) and np.array_equal(every[1], some[1])
+
+
 def test_small_bootstrap_samples_are_fetched_once(rows):
     (fit,) = classifiers.planned_fits({"bagging": modelling.choices(n_estimators=(1, 5), max_samples=(20,))})
     assert isinstance(next(fit.learner(1, rows)), DrawnRows)
